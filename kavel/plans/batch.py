@@ -515,3 +515,30 @@ def pages_to_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-page
     table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
     _load(spark, typed, table, out, batch_id, worker, ("scraped_at", "url", "msg_id"))
     return table.read()
+
+
+# ---------------------------------------------------------------- homes and model
+def relist_chains(spark, base):
+    from kavel.operators.homes import relist_chains as chains
+    return chains(C.stored_listings(spark, base))
+
+
+def price_model(spark, base):
+    """Predicted asking price of every sale from 2024 on, learnt from earlier sales."""
+    from kavel.operators.model import price_model as fit_and_predict
+    from kavel.operators.reports import qualifies
+    return fit_and_predict(qualifies(C.stored_listings(spark, base)))
+
+
+def loaded_price_trend(spark, base):
+    """Mean asking price per sale month and city after loading the record queue.
+
+    The whole path in one plan, with nothing written: decode and clean the
+    queue, keep the first valid record of each id that is not stored yet,
+    add those rows to the stored listings, then build the report base and
+    the price trend.
+    """
+    stored = C.stored_listings(spark, base)
+    new = load.insert_new_listings(C.valid_records(spark, base), stored)
+    merged = stored.unionByName(load.to_stored(new))
+    return reports.price_trend(reports.market_periods(merged))
