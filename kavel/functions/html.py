@@ -17,7 +17,7 @@ found among them in document order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -53,13 +53,30 @@ class PageLayout:
 DEFAULT_LAYOUT = PageLayout()
 
 
-@dataclass
+# Context flags an element passes on to everything inside it.
+IN_RESULT = 1        # inside the result block of a search page
+IN_ABOUT = 2         # inside the header box
+IN_H1 = 4            # inside an h1 (within the header box)
+IN_HISTORY = 8       # inside the sale-history section
+IN_HISTORY_DL = 16   # inside a dl of the sale-history section
+IN_FEATURES = 32     # inside the features section
+IN_FEATURES_DIV = 64 # inside a div of the features section
+IN_DD = 128          # inside a dd
+
+
 class _El:
-    tag: str
-    classes: frozenset
-    id: str | None
-    texts: list = field(default_factory=list)   # direct text nodes
-    pair: dict | None = None                      # open history/feature pair
+    __slots__ = ("tag", "classes", "ctx", "pair", "texts")
+
+    def __init__(self, tag, classes, ctx):
+        self.tag = tag
+        self.classes = classes
+        self.ctx = ctx
+        self.pair = None      # open history/feature pair held by this element
+        self.texts = 0        # direct text nodes seen so far
+
+
+class _StopReading(Exception):
+    """Raised to end a read once every wanted part is known."""
 
 
 class PageReader(HTMLParser):
@@ -70,41 +87,69 @@ class PageReader(HTMLParser):
         self.layout = layout
         self.title_only = title_only
         self.stack: list[_El] = []
+        self.holders: list[_El] = []
         self.title: str | None = None
         self._title_seen = False
         self.hrefs: list[str] = []
         self.about: dict[str, str | None] = {"Titel": None, "Postcode": None, "Buurt": None}
         self.history: list[tuple[str, str | None]] = []
         self.features: list[tuple[str, str | None]] = []
-        self.done = False
 
     # -- element stack -------------------------------------------------
-    def _inside(self, pred) -> bool:
-        return any(pred(e) for e in self.stack)
-
     def _pop_to(self, index: int) -> None:
-        while len(self.stack) > index:
-            self._close(self.stack.pop())
+        stack = self.stack
+        while len(stack) > index:
+            self._close(stack.pop())
 
     def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        closes = AUTO_CLOSE.get(tag)
-        if closes and self.stack and self.stack[-1].tag in closes:
-            self._pop_to(len(self.stack) - 1)
-        if tag in BLOCKS_CLOSING_P and self.stack and self.stack[-1].tag == "p":
-            self._pop_to(len(self.stack) - 1)
-        a = dict(attrs)
-        el = _El(tag, frozenset((a.get("class") or "").split()), a.get("id"))
-        if tag == "a" and "href" in a and a["href"] is not None:
-            lay = self.layout
-            if self._inside(lambda e: e.tag == "div" and lay.result_block <= e.classes):
-                self.hrefs.append(a["href"])
-        self._open(el)
-        if tag not in VOID:
-            self.stack.append(el)
-        else:
+        stack = self.stack
+        if stack:
+            top = stack[-1].tag
+            closes = AUTO_CLOSE.get(tag)
+            if (closes and top in closes) or (top == "p" and tag in BLOCKS_CLOSING_P):
+                self._pop_to(len(stack) - 1)
+        classes = _EMPTY
+        el_id = None
+        href = None
+        for name, value in attrs:
+            if name == "class" and value:
+                classes = frozenset(value.split())
+            elif name == "id":
+                el_id = value
+            elif name == "href" and tag == "a":
+                href = value
+        ctx = stack[-1].ctx if stack else 0
+        el = _El(tag, classes, self._context(tag, classes, el_id, ctx))
+        if href is not None and ctx & IN_RESULT:
+            self.hrefs.append(href)
+        self._open(el, ctx)
+        if tag in VOID:
             self._close(el)
+        else:
+            stack.append(el)
+
+    def _context(self, tag, classes, el_id, ctx):
+        lay = self.layout
+        if tag == "div":
+            if lay.result_block <= classes:
+                ctx |= IN_RESULT
+            if ctx & IN_FEATURES:
+                ctx |= IN_FEATURES_DIV
+        elif tag == "section":
+            if lay.history_section <= classes:
+                ctx |= IN_HISTORY
+            if el_id == lay.features_id:
+                ctx |= IN_FEATURES
+        elif tag == "dl":
+            if ctx & IN_HISTORY:
+                ctx |= IN_HISTORY_DL
+        elif tag == "h1":
+            ctx |= IN_H1
+        elif tag == "dd":
+            ctx |= IN_DD
+        if el_id == lay.about_id:
+            ctx |= IN_ABOUT
+        return ctx
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -112,54 +157,43 @@ class PageReader(HTMLParser):
             self._pop_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
-        if self.done:
-            return
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
+        stack = self.stack
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i].tag == tag:
                 self._pop_to(i)
                 return
 
     def handle_data(self, data):
-        if self.done or not data or not self.stack:
+        if not data or not self.stack:
             return
         top = self.stack[-1]
-        top.texts.append(data)
-        if top.tag == "title" and not self._title_seen:
+        top.texts += 1
+        if top.tag == "title" and not self._title_seen and self.title is None:
             self.title = data
-        self._text_of(top, data)
+        if not self.title_only:
+            self._text_of(top, data)
 
     # -- parts ---------------------------------------------------------
-    def _find(self, pred):
-        for e in reversed(self.stack):
-            if pred(e):
-                return e
-        return None
-
-    def _open(self, el: _El) -> None:
-        lay = self.layout
-        if el.tag == "div" and any(e.tag == "dl" for e in self.stack):
-            dl_i = max(i for i, e in enumerate(self.stack) if e.tag == "dl")
-            if any(e.tag == "section" and lay.history_section <= e.classes
-                   for e in self.stack[:dl_i]):
-                el.pair = {"kind": "history", "key": None, "value": None,
-                           "dt": None, "dd": None}
-        if el.tag == "dl":
-            div_i = [i for i, e in enumerate(self.stack) if e.tag == "div"]
-            if div_i and any(e.tag == "section" and e.id == lay.features_id
-                             for e in self.stack[:div_i[-1]]):
-                el.pair = {"kind": "features", "key": None, "value": None,
-                           "dt": None, "dd": None}
-        if el.tag in ("dt", "dd"):
-            for holder in self.stack:
-                if holder.pair is not None and holder.pair[el.tag] is None:
-                    holder.pair[el.tag] = el
+    def _open(self, el: _El, parent_ctx: int) -> None:
+        tag = el.tag
+        if tag == "div" and parent_ctx & IN_HISTORY_DL:
+            el.pair = {"kind": "history", "key": None, "value": None, "dt": None, "dd": None}
+            self.holders.append(el)
+        elif tag == "dl" and parent_ctx & IN_FEATURES_DIV:
+            el.pair = {"kind": "features", "key": None, "value": None, "dt": None, "dd": None}
+            self.holders.append(el)
+        elif (tag == "dt" or tag == "dd") and self.holders:
+            for holder in self.holders:
+                if holder.pair[tag] is None:
+                    holder.pair[tag] = el
 
     def _close(self, el: _El) -> None:
         if el.tag == "title":
             self._title_seen = True
             if self.title_only:
-                self.done = True
+                raise _StopReading
         if el.pair is not None:
+            self.holders.remove(el)
             key, value = el.pair["key"], el.pair["value"]
             if key:
                 target = self.history if el.pair["kind"] == "history" else self.features
@@ -167,44 +201,44 @@ class PageReader(HTMLParser):
 
     def _text_of(self, top: _El, data: str) -> None:
         """Route a direct text node of ``top`` to the parts it belongs to."""
-        if self.title_only:
-            return
-        lay = self.layout
-        if top.tag == "span" or top.tag == "a":
-            if self._inside(lambda e: e.id == lay.about_id):
+        tag = top.tag
+        if tag == "span" or tag == "a":
+            if top.ctx & IN_ABOUT:
                 about = self.about
-                if top.tag == "span" and about["Titel"] is None and \
-                        self._inside(lambda e: e.tag == "h1"):
-                    about["Titel"] = data
-                if top.tag == "span" and about["Postcode"] is None and \
-                        lay.postcode_class <= top.classes:
-                    about["Postcode"] = data
-                if top.tag == "a" and about["Buurt"] is None and \
-                        lay.neighbourhood_class <= top.classes:
+                lay = self.layout
+                if tag == "span":
+                    if about["Titel"] is None and top.ctx & IN_H1:
+                        about["Titel"] = data
+                    if about["Postcode"] is None and lay.postcode_class <= top.classes:
+                        about["Postcode"] = data
+                elif about["Buurt"] is None and lay.neighbourhood_class <= top.classes:
                     about["Buurt"] = data
-        if top.tag not in ("dt", "dd", "span"):
+        if not self.holders or tag not in ("dt", "dd", "span"):
             return
-        for holder in self.stack:
+        for holder in self.holders:
             pair = holder.pair
-            if pair is None:
-                continue
             if top is pair["dt"] and pair["key"] is None:
                 pair["key"] = data
             if pair["kind"] == "history":
                 if top is pair["dd"] and pair["value"] is None:
                     pair["value"] = data
-            elif top.tag == "span" and pair["value"] is None and \
-                    self._inside(lambda e: e.tag == "dd"):
+            elif tag == "span" and pair["value"] is None and top.ctx & IN_DD:
                 pair["value"] = data
 
 
+_EMPTY = frozenset()
+
+
 def read_page(html: str | None, layout: PageLayout = DEFAULT_LAYOUT,
               title_only: bool = False) -> PageReader | None:
     if html is None:
         return None
     reader = PageReader(layout, title_only)
-    reader.feed(html)
-    reader.close()
+    try:
+        reader.feed(html)
+        reader.close()
+    except _StopReading:
+        pass
     return reader
 
 
@@ -241,6 +275,19 @@ def _values(reader: PageReader | None, name: str):
     return reader.about[name]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    Reading a page costs far more than moving it, so a small input that
+    arrives as one or two file splits is spread before the pages are read;
+    an input that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_pages(df: DataFrame, parts: list[str], html_col: str = "html",
                layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add the page ``parts`` (names of ``PAGE_FIELDS``) read from ``html_col``.
@@ -249,6 +296,7 @@ def read_pages(df: DataFrame, parts: list[str], html_col: str = "html",
     page is parsed once per call, inside the executors, an Arrow batch at a
     time.  A null page yields null texts and empty lists.
     """
+    df = spread(df)
     keep = [f for f in df.schema.fields if f.name != html_col]
     out_schema = StructType(keep + [StructField(p, PAGE_FIELDS[p]) for p in parts])
     title_only = parts == ["title"]

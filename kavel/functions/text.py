@@ -59,13 +59,23 @@ def _valid_date(y: Column, m: Column, d: Column) -> Column:
     return F.when(y.between(1, 9999), ts.cast("date"))
 
 
+def date_tokens(text) -> Column:
+    """Tokens of the lower-cased date text."""
+    return tokens(F.lower(col(text)))
+
+
 def dutch_date(text) -> Column:
     """``3 maart 2025`` as a date: day, full month name in any case, year.
 
     Exactly three tokens are required; day and year are ASCII digits and the
     date must exist with a year from 1 to 9999.  Otherwise null.
     """
-    parts = tokens(F.lower(col(text)))
+    return dutch_date_of_tokens(date_tokens(text))
+
+
+def dutch_date_of_tokens(parts) -> Column:
+    """``dutch_date`` over an already split, lower-cased token array."""
+    parts = col(parts)
     day, month_name, year = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
     month = F.array_position(F.array(*[F.lit(m) for m in DUTCH_MONTHS]), month_name)
     ok = (F.size(parts) == 3) & day.rlike("^[0-9]+$") & year.rlike("^[0-9]+$") & (month > 0)
@@ -74,14 +84,22 @@ def dutch_date(text) -> Column:
 
 def postcode(text) -> Column:
     """Tokens 1 and 2 joined by one space, when there are three or more tokens."""
-    parts = tokens(text)
+    return postcode_of_tokens(tokens(text))
+
+
+def postcode_of_tokens(parts) -> Column:
+    parts = col(parts)
     return F.when(F.size(parts) >= 3,
                   F.concat_ws(" ", F.element_at(parts, 1), F.element_at(parts, 2)))
 
 
 def city(text) -> Column:
     """Token 3 of the postcode text (so ``Den Haag`` gives ``Den``)."""
-    parts = tokens(text)
+    return city_of_tokens(tokens(text))
+
+
+def city_of_tokens(parts) -> Column:
+    parts = col(parts)
     return F.when(F.size(parts) >= 3, F.element_at(parts, 3))
 
 

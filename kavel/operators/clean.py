@@ -102,21 +102,30 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     ``record`` columns (the output of ``decode_record_messages``); other
     columns pass through.
     """
+    # Each step is its own projection so that every costly expression (JSON
+    # decode, regex splits) is computed once and then referenced.
     fields = decoded.select("*", *record_fields())
-    parsed = fields.select(
+    split = fields.select(
+        "*",
+        T.date_tokens("sell_text").alias("_sell_tokens"),
+        T.date_tokens("offer_text").alias("_offer_tokens"),
+        T.tokens("postcode_text").alias("_postcode_tokens"),
+    )
+    parsed = split.select(
         "*",
         T.amount_int("price_text").alias("last_asking_price"),
         T.amount_long("area_text").alias("surface_area"),
         T.total_rooms("rooms_text").alias("total_rooms"),
         T.bedrooms("rooms_text").alias("bedrooms"),
-        T.dutch_date("sell_text").alias("sell_date"),
-        T.dutch_date("offer_text").alias("offer_since"),
-        T.postcode("postcode_text").alias("postcode"),
-        T.city("postcode_text").alias("city"),
+        T.dutch_date_of_tokens("_sell_tokens").alias("sell_date"),
+        T.dutch_date_of_tokens("_offer_tokens").alias("offer_since"),
+        T.postcode_of_tokens("_postcode_tokens").alias("postcode"),
+        T.city_of_tokens("_postcode_tokens").alias("city"),
         T.building_year("building_year_text").alias("building_year"),
         T.scrape_time("scraped_at_text").alias("scraped_at"),
         misc_data().alias("misc_data"),
-    ).withColumn("sell_duration", F.datediff("sell_date", "offer_since"))
+    ).drop("_sell_tokens", "_offer_tokens", "_postcode_tokens") \
+        .withColumn("sell_duration", F.datediff("sell_date", "offer_since"))
 
     input_missing = F.coalesce(*[
         F.when(_m(k).isNull(), F.lit(k)) for k in REQUIRED_INPUT])
@@ -149,7 +158,19 @@ def typed_records(decoded: DataFrame) -> DataFrame:
         transform_reason.isNull().alias("transform_passed"),
         first_failure.alias("first_failure"),
     )
-    return staged
+    return settled(staged)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed before any later filter is applied.
+
+    Catalyst pushes a filter below the projections it reads and inlines
+    their expressions into the condition; for the stage filter that would
+    decode and parse every record again inside the filter.  Passing each row
+    through a one-element ``inline`` ends the pushdown here, so the filter
+    reads the finished columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def typed_queue(queue: DataFrame) -> DataFrame:
