@@ -282,6 +282,8 @@ def spread(df: DataFrame) -> DataFrame:
     arrives as one or two file splits is spread before the pages are read;
     an input that already has enough partitions is left as it is.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
