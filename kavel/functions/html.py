@@ -22,6 +22,8 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+
+from kavel.sources.partitions import spread
 from pyspark.sql.types import (
     ArrayType, StringType, StructField, StructType,
 )
@@ -275,21 +277,6 @@ def _values(reader: PageReader | None, name: str):
     return reader.about[name]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
-
-    Reading a page costs far more than moving it, so a small input that
-    arrives as one or two file splits is spread before the pages are read;
-    an input that already has enough partitions is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_pages(df: DataFrame, parts: list[str], html_col: str = "html",
                layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add the page ``parts`` (names of ``PAGE_FIELDS``) read from ``html_col``.

@@ -125,8 +125,9 @@ def duration_histogram(selected: DataFrame, bins: int = 200) -> DataFrame:
     The bounds are one global min/max, evaluated as a scalar subquery; the
     width is ``ceil((hi - lo + 1) / bins)`` days starting at the minimum.
     """
-    lo = selected.select(F.min("sell_duration")).scalar()
-    hi = selected.select(F.max("sell_duration")).scalar()
+    bounds = selected.select(
+        F.struct(F.min("sell_duration").alias("lo"), F.max("sell_duration").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = F.ceil((hi - lo + F.lit(1)) / F.lit(bins)).cast("int")
     counted = selected.groupBy(
         F.floor((F.col("sell_duration") - lo) / width).cast("int").alias("bin"), "city"

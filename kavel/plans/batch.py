@@ -218,7 +218,10 @@ def export_market_base(spark, base, out_dir=None):
     out = _out(spark, "export_market_base", out_dir)
     periods = C.periods(spark, base)
     path = f"{out}/market_base"
-    periods.repartition("city", "sell_month").write.mode("overwrite") \
+    # Range partitioning on (city, month, id) gives every task a contiguous
+    # run of partition values, so each folder gets few files, and splits a
+    # city that holds a large share of the rows over several tasks.
+    periods.repartitionByRange("city", "sell_month", "funda_id").write.mode("overwrite") \
         .partitionBy("city", "sell_month").parquet(path)
     back = spark.read.schema(periods.schema).parquet(path)
     return back.select(*periods.columns)

@@ -9,6 +9,7 @@ from kavel.operators import clean, extract
 from kavel.operators.reports import market_periods
 from kavel.session import configure
 from kavel.sources import tables
+from kavel.sources.partitions import spread
 from kavel.sources.messages import decode_link_messages, decode_record_messages
 
 
@@ -30,7 +31,7 @@ def flagged_captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decoded_records(spark: SparkSession, base: str) -> DataFrame:
-    return decode_record_messages(tables.read_table(session(spark), base, "record_queue"))
+    return decode_record_messages(spread(tables.read_table(session(spark), base, "record_queue")))
 
 
 def typed_records(spark: SparkSession, base: str) -> DataFrame:
