@@ -321,7 +321,7 @@ def approx_top_rescraped(spark, base):
 # ---------------------------------------------------------------- health
 def flag_blocked_pages(spark, base):
     caps = C.captures(spark, base).select("capture_id", "kind", "html")
-    return extract.flag_blocked_pages(caps)
+    return extract.flag_blocked_pages(caps).select("capture_id", "title", "is_captcha", "is_outage")
 
 
 def status_code_counts(spark, base):
