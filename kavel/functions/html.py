@@ -8,7 +8,8 @@ browsers do for the common cases) and collects, in document order:
 * the first ``<title>`` text;
 * anchor ``href`` values inside the result block of a search page;
 * the header box (address, postcode text, neighbourhood) of a detail page;
-* the label/value pairs of the sale-history and the features sections.
+* the label/value pairs of the sale-history and the features sections (the
+  first pair of each feature list, or optionally every pair).
 
 "Text" of an element is its first direct child text node, entities decoded
 and untrimmed; a selector matching several elements yields the first text
@@ -96,6 +97,7 @@ class PageReader(HTMLParser):
         self.about: dict[str, str | None] = {"Titel": None, "Postcode": None, "Buurt": None}
         self.history: list[tuple[str, str | None]] = []
         self.features: list[tuple[str, str | None]] = []
+        self.features_all: list[tuple[str, str | None]] = []
 
     # -- element stack -------------------------------------------------
     def _pop_to(self, index: int) -> None:
@@ -188,6 +190,8 @@ class PageReader(HTMLParser):
             for holder in self.holders:
                 if holder.pair[tag] is None:
                     holder.pair[tag] = el
+                if tag == "dt" and holder.pair["kind"] == "features":
+                    holder.pair.setdefault("all", []).append({"dt": el, "key": None, "value": None})
 
     def _close(self, el: _El) -> None:
         if el.tag == "title":
@@ -200,6 +204,9 @@ class PageReader(HTMLParser):
             if key:
                 target = self.history if el.pair["kind"] == "history" else self.features
                 target.append((key, value))
+            for each in el.pair.get("all", ()):
+                if each["key"]:
+                    self.features_all.append((each["key"], each["value"]))
 
     def _text_of(self, top: _El, data: str) -> None:
         """Route a direct text node of ``top`` to the parts it belongs to."""
@@ -224,8 +231,16 @@ class PageReader(HTMLParser):
             if pair["kind"] == "history":
                 if top is pair["dd"] and pair["value"] is None:
                     pair["value"] = data
-            elif tag == "span" and pair["value"] is None and top.ctx & IN_DD:
-                pair["value"] = data
+            else:
+                if tag == "span" and pair["value"] is None and top.ctx & IN_DD:
+                    pair["value"] = data
+                pairs = pair.get("all")
+                if pairs:
+                    last = pairs[-1]
+                    if top is last["dt"] and last["key"] is None:
+                        last["key"] = data
+                    elif tag == "span" and last["value"] is None and top.ctx & IN_DD:
+                        last["value"] = data
 
 
 _EMPTY = frozenset()
@@ -255,6 +270,7 @@ PAGE_FIELDS = {
     "Buurt": StringType(),
     "history": ArrayType(PAIR),
     "features": ArrayType(PAIR),
+    "features_all": ArrayType(PAIR),
 }
 
 _ARROW = {
@@ -262,17 +278,18 @@ _ARROW = {
     "hrefs": pa.list_(pa.string()),
     "history": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
     "features": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
+    "features_all": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
 }
 
 
 def _values(reader: PageReader | None, name: str):
     if reader is None:
-        return [] if name in ("hrefs", "history", "features") else None
+        return [] if name in ("hrefs", "history", "features", "features_all") else None
     if name == "title":
         return reader.title
     if name == "hrefs":
         return reader.hrefs
-    if name in ("history", "features"):
+    if name in ("history", "features", "features_all"):
         return [{"key": k, "value": v} for k, v in getattr(reader, name)]
     return reader.about[name]
 

@@ -105,7 +105,11 @@ def city_of_tokens(parts) -> Column:
 
 def full_city(text) -> Column:
     """Every token after the postcode, joined by single spaces."""
-    parts = tokens(text)
+    return full_city_of_tokens(tokens(text))
+
+
+def full_city_of_tokens(parts) -> Column:
+    parts = col(parts)
     return F.when(F.size(parts) >= 3, F.array_join(F.slice(parts, 3, F.size(parts) - 2), " "))
 
 

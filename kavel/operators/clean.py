@@ -95,9 +95,13 @@ def _first_null(names: list[str]) -> Column:
     return F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names])
 
 
-def typed_records(decoded: DataFrame) -> DataFrame:
+def typed_records(decoded: DataFrame, full_city: bool = False) -> DataFrame:
     """Every decoded message with all parsed columns, ``stage`` and ``reason``.
 
+    ``city`` is the third token of the postcode text (``Den Haag`` gives
+    ``Den``, which the reports rely on); ``full_city`` keeps every token
+    after the postcode instead.
+
     ``stage`` is null for a valid message.  Expects ``msg_id``, ``value`` and
     ``record`` columns (the output of ``decode_record_messages``); other
     columns pass through.
@@ -120,7 +124,8 @@ def typed_records(decoded: DataFrame) -> DataFrame:
         T.dutch_date_of_tokens("_sell_tokens").alias("sell_date"),
         T.dutch_date_of_tokens("_offer_tokens").alias("offer_since"),
         T.postcode_of_tokens("_postcode_tokens").alias("postcode"),
-        T.city_of_tokens("_postcode_tokens").alias("city"),
+        (T.full_city_of_tokens("_postcode_tokens") if full_city
+         else T.city_of_tokens("_postcode_tokens")).alias("city"),
         T.building_year("building_year_text").alias("building_year"),
         T.scrape_time("scraped_at_text").alias("scraped_at"),
         misc_data().alias("misc_data"),

@@ -100,8 +100,9 @@ def extract_sale_history(captures: DataFrame) -> DataFrame:
     return _pairs(captures, "history")
 
 
-def extract_features(captures: DataFrame) -> DataFrame:
-    return _pairs(captures, "features")
+def extract_features(captures: DataFrame, all_pairs: bool = False) -> DataFrame:
+    """Feature pairs; only the first pair of each list unless ``all_pairs``."""
+    return _pairs(captures, "features_all" if all_pairs else "features")
 
 
 def _entry(key, value):
@@ -125,7 +126,7 @@ def last_value_map(entries) -> "F.Column":
     return F.map_from_entries(F.transform(firsts, lambda e: F.struct(e["key"], e["value"])))
 
 
-def assemble_records(captures: DataFrame) -> DataFrame:
+def assemble_records(captures: DataFrame, all_pairs: bool = False) -> DataFrame:
     """One open-schema raw record per detail page with HTML.
 
     Keys are set in this order, a later one replacing an earlier one even
@@ -138,16 +139,17 @@ def assemble_records(captures: DataFrame) -> DataFrame:
         url_id("url").alias("_fid"),
         F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("_at"),
     )
-    read = read_pages(ident, ["Titel", "Postcode", "Buurt", "history", "features"])
+    features = "features_all" if all_pairs else "features"
+    read = read_pages(ident, ["Titel", "Postcode", "Buurt", "history", features])
     head = F.array(
         _entry("funda_id", F.col("_fid")), _entry("url", F.col("url")),
         _entry("scraped_at", F.col("_at")), _entry("Titel", F.col("Titel")),
         _entry("Postcode", F.col("Postcode")), _entry("Buurt", F.col("Buurt")),
     )
-    entries = F.concat(head, F.col("history"), F.col("features"))
+    entries = F.concat(head, F.col("history"), F.col(features))
     return read.select("capture_id", last_value_map(entries).alias("record"))
 
 
-def scrape_records(captures: DataFrame) -> DataFrame:
-    records = assemble_records(captures)
+def scrape_records(captures: DataFrame, all_pairs: bool = False) -> DataFrame:
+    records = assemble_records(captures, all_pairs)
     return records.select("capture_id", F.col("record")["funda_id"].alias("funda_id"), "record")

@@ -153,3 +153,23 @@ def test_links_flags_and_frontier(spark):
     assert set(out) == {a, b}
     assert out[b]["first_capture_id"] == 2 and out[b]["sender"] == "Crawler-2"
     assert out[a]["area"] == "den-haag"
+
+
+def test_all_pairs_option_reads_every_feature_pair(spark):
+    page = detail_page(SEEDS[0])
+    caps = captures_df(spark, [(1, f"{ORIGIN}/detail/a/b/3/", "detail", None, "s", 200, at(1), page)])
+    first = {r["key"] for r in extract.extract_features(caps).collect()}
+    every = {(r["key"], r["value"]) for r in extract.extract_features(caps, all_pairs=True).collect()}
+    assert "Tuin" not in first and ("Tuin", "Achtertuin") in every and ("Ligging", "Aan park") in every
+    rec = extract.assemble_records(caps, all_pairs=True).collect()[0]["record"]
+    assert rec["Tuin"] == "Achtertuin"
+
+
+def test_full_city_option(spark):
+    from helpers import typed, variant
+    from kavel.sources.messages import decode_record_messages
+    from helpers import queue
+    t = clean.typed_records(decode_record_messages(queue(spark, [variant(Postcode="2511 AB Den Haag")])),
+                            full_city=True)
+    assert t.select("city").collect()[0][0] == "Den Haag"
+    assert typed(spark, [variant(Postcode="2511 AB Den Haag")]).select("city").collect()[0][0] == "Den"
