@@ -58,6 +58,10 @@ CLEAN_COLUMNS = [
     "scraped_at", "url", "misc_data",
 ]
 
+# Columns kept when typed messages are written once for several later steps
+# (the reject log, the valid rows and the first-wins order need no more).
+STAGED_COLUMNS = ["enqueued_at", "worker", "value", "stage", "reason"] + CLEAN_COLUMNS
+
 FIELD_COLUMNS = [
     "msg_id", "funda_id", "url", "scraped_at_text", "title", "price_text", "area_text",
     "rooms_text", "has_rooms", "listing_type", "sell_text", "offer_text", "neighborhood",

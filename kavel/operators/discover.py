@@ -43,13 +43,13 @@ def absolute(col: str, origin: str = SITE_ORIGIN):
 
 def drop_stored_links(links: DataFrame, listings: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """Links whose absolute URL is not the url of a stored listing."""
-    stored = listings.select(F.col("url").alias("_stored_url"))
+    stored = listings.select(F.col("url").alias("_stored_url")).distinct()
     return links.join(stored, absolute("href", origin) == F.col("_stored_url"), "left_anti")
 
 
 def drop_seen(links: DataFrame, seen: DataFrame, col: str = "href") -> DataFrame:
-    return links.join(seen.select(F.col("url").alias("_seen")), F.col(col) == F.col("_seen"),
-                      "left_anti")
+    known = seen.select(F.col("url").alias("_seen")).distinct()
+    return links.join(known, F.col(col) == F.col("_seen"), "left_anti")
 
 
 def first_carrier(links: DataFrame, carried=("capture_id", "fetched_at", "worker", "area")) -> DataFrame:

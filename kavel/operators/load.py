@@ -49,15 +49,22 @@ def first_valid_per_id(valid: DataFrame, order=FIRST_WINS_ORDER) -> DataFrame:
 
 
 def insert_new_listings(valid: DataFrame, stored_ids: DataFrame,
-                        order=FIRST_WINS_ORDER) -> DataFrame:
+                        order=FIRST_WINS_ORDER, small_batch: bool = False) -> DataFrame:
     """Rows to append: the first valid row of each id that is not stored.
 
     ``valid`` are clean records with the ordering columns; ``stored_ids`` has
     the stored ``funda_id`` values.  Returns listing columns with ``id``.
+
+    With ``small_batch`` (a micro-batch against a large table) the stored ids
+    are first semi-joined with the batch's ids, a join in which AQE can
+    broadcast the batch side, so the table is scanned but not shuffled.
     """
     firsts = first_valid_per_id(valid.select(*LISTING_VALUE_COLUMNS, *[
         c for c in order if c not in LISTING_VALUE_COLUMNS]), order)
-    new = firsts.join(stored_ids.select("funda_id"), "funda_id", "left_anti")
+    stored = stored_ids.select("funda_id")
+    if small_batch:
+        stored = stored.join(firsts.select("funda_id"), "funda_id", "left_semi")
+    new = firsts.join(stored, "funda_id", "left_anti")
     with_id = assign_listing_ids(new)
     return with_id.select("id", *LISTING_VALUE_COLUMNS)
 

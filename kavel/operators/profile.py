@@ -54,8 +54,11 @@ def frontier_backlog(links: DataFrame, captures: DataFrame, listings: DataFrame,
     per_url = links.where("valid").groupBy("url").agg(
         F.count(F.lit(1)).alias("n_messages"), F.min("enqueued_at").alias("first_enqueued_at"))
     keyed = per_url.withColumn("_abs", absolute("url", origin))
-    fetched = captures.where(F.col("kind") == "detail").select(F.col("url").alias("_abs"))
-    stored = listings.select(F.col("url").alias("_abs"))
+    # The probe sides repeat urls (re-fetches), so they are de-duplicated
+    # first: partial aggregation collapses a hot url before the shuffle, and
+    # the aggregation's partitioning is reused by the anti-join.
+    fetched = captures.where(F.col("kind") == "detail").select(F.col("url").alias("_abs")).distinct()
+    stored = listings.select(F.col("url").alias("_abs")).distinct()
     return keyed.join(fetched, "_abs", "left_anti").join(stored, "_abs", "left_anti") \
         .select("url", "n_messages", "first_enqueued_at")
 
@@ -169,8 +172,10 @@ def lost_blocked_urls(flagged: DataFrame, listings: DataFrame, valid: DataFrame)
         F.bool_and(blocked).alias("_all_blocked"),
         F.max("fetched_at").alias("last_fetched_at"))
     lost = per_url.where("_all_blocked")
-    return lost.join(listings.select("url"), "url", "left_anti") \
-        .join(valid.select("url"), "url", "left_anti") \
+    # A listing re-queued very often repeats its url in ``valid``; the probe
+    # sides are de-duplicated (map-side) before the anti-joins.
+    return lost.join(listings.select("url").distinct(), "url", "left_anti") \
+        .join(valid.select("url").distinct(), "url", "left_anti") \
         .select("url", "n_captures", "last_fetched_at")
 
 

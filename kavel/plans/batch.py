@@ -457,7 +457,7 @@ def encode_record_messages_job(spark, base, out_dir=None):
 def _load(spark, typed: DataFrame, table: load.ListingsTable, out: str, batch_id: int,
           worker: str, order) -> dict:
     """Clean, reject-log and insert one batch of typed messages into ``table``."""
-    staged = _stage(typed, f"{out}/typed/batch_id={batch_id}")
+    staged = _stage(typed.select(*clean.STAGED_COLUMNS), f"{out}/typed/batch_id={batch_id}")
     clean.reject_log(staged).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
     valid = clean.valid_records(staged, ("value",))
     stored = table.read_stored(before_batch=batch_id)
@@ -512,6 +512,8 @@ def pages_to_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-page
     records = extract.scrape_records(C.captures(spark, base))
     messages = records.select(
         F.col("capture_id").alias("msg_id"),
+        F.lit(None).cast("timestamp_ntz").alias("enqueued_at"),
+        F.lit(worker).alias("worker"),
         F.to_json("record", {"ignoreNullFields": "false"}).alias("value"),
         "record")
     typed = clean.typed_records(messages)

@@ -31,11 +31,12 @@ def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_d
     spark = batch.sparkSession
     typed = clean.typed_records(decode_record_messages(batch))
     staged_path = batch_path(out_dir, "typed", batch_id)
-    typed.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(typed.schema).parquet(staged_path)
+    kept = typed.select(*clean.STAGED_COLUMNS)
+    kept.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.schema(kept.schema).parquet(staged_path)
     clean.reject_log(staged).write.mode("overwrite").parquet(batch_path(out_dir, "rejects", batch_id))
     valid = clean.valid_records(staged, ("value",))
-    new = load.insert_new_listings(valid, table.read_stored(before_batch=batch_id))
+    new = load.insert_new_listings(valid, table.read_stored(before_batch=batch_id), small_batch=True)
     log_path = batch_path(out_dir, "load_log", batch_id)
     try:
         n_rows = table.append(new, batch_id)
