@@ -1,8 +1,10 @@
 """One-pass reader of the parts of a captured page that the jobs use.
 
 Spark has no HTML parser and the pages are not well-formed XML, so each page
-is read once by the standard library's ``html.parser`` inside ``mapInArrow``.
-The reader keeps a stack of open elements (closing unclosed ones the way
+is read once inside ``mapInArrow``: one regular expression walks the markup
+(comments, declarations, tags with quoted attributes, raw script and style
+text) and entities are decoded as in ``html.unescape``.  The reader keeps a
+stack of open elements (closing unclosed ones the way
 browsers do for the common cases) and collects, in document order:
 
 * the first ``<title>`` text;
@@ -19,7 +21,8 @@ found among them in document order.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,11 +85,10 @@ class _StopReading(Exception):
     """Raised to end a read once every wanted part is known."""
 
 
-class PageReader(HTMLParser):
+class PageReader:
     """Collects the page parts in a single pass over ``html``."""
 
     def __init__(self, layout: PageLayout = DEFAULT_LAYOUT, title_only: bool = False):
-        super().__init__(convert_charrefs=True)
         self.layout = layout
         self.title_only = title_only
         self.stack: list[_El] = []
@@ -246,14 +248,85 @@ class PageReader(HTMLParser):
 _EMPTY = frozenset()
 
 
+# One pass over the markup: comments, declarations, end tags and start tags;
+# the text between them is character data.
+_TOKEN = re.compile(r"""
+    <!--.*?(?:--!?>|\Z)
+  | <[!?][^>]*>?
+  | </(?P<end>[a-zA-Z][^\t\n\f\r />]*)[^>]*>
+  | <(?P<start>[a-zA-Z][^\t\n\f\r />]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
+""", re.S | re.X)
+_ATTR = re.compile(r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+_RAW_TEXT = ("script", "style")
+# A final "/" closes the tag only after whitespace, a quote or the tag name;
+# in "href=/a/" it belongs to the unquoted value.
+_SELF_CLOSING = re.compile(r"""(^|[\s"'])/\s*$""")
+
+
+def _attributes(text: str):
+    out = []
+    for m in _ATTR.finditer(" " + text):
+        name, rest, value = m.group(1), m.group(2), m.group(3)
+        if not rest:
+            value = None
+        elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+            value = value[1:-1]
+        if value and "&" in value:
+            value = unescape(value)
+        out.append((name.lower(), value))
+    return out
+
+
+def _feed(reader: "PageReader", html: str) -> None:
+    """Drive ``reader``'s handlers over ``html``."""
+    pos = 0
+    n = len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            break
+        if m.start() > pos:
+            text = html[pos:m.start()]
+            reader.handle_data(unescape(text) if "&" in text else text)
+        pos = m.end()
+        tag = m.group("start")
+        if tag is not None:
+            tag = tag.lower()
+            attrs = m.group("attrs")
+            closing = _SELF_CLOSING.search(attrs)
+            if closing:
+                attrs = attrs[:closing.start() + len(closing.group(1))]
+            parsed = _attributes(attrs) if attrs.strip() else []
+            if closing:
+                reader.handle_startendtag(tag, parsed)
+            else:
+                reader.handle_starttag(tag, parsed)
+                if tag in _RAW_TEXT:
+                    end = re.compile(r"</%s\s*>" % tag, re.I).search(html, pos)
+                    stop = end.start() if end else n
+                    if stop > pos:
+                        reader.handle_data(html[pos:stop])
+                    if end is None:
+                        return
+                    reader.handle_endtag(tag)
+                    pos = end.end()
+            continue
+        tag = m.group("end")
+        if tag is not None:
+            reader.handle_endtag(tag.lower())
+    if pos < n:
+        text = html[pos:]
+        reader.handle_data(unescape(text) if "&" in text else text)
+
+
 def read_page(html: str | None, layout: PageLayout = DEFAULT_LAYOUT,
               title_only: bool = False) -> PageReader | None:
     if html is None:
         return None
     reader = PageReader(layout, title_only)
     try:
-        reader.feed(html)
-        reader.close()
+        _feed(reader, html)
     except _StopReading:
         pass
     return reader

@@ -173,3 +173,30 @@ def test_full_city_option(spark):
                             full_city=True)
     assert t.select("city").collect()[0][0] == "Den Haag"
     assert typed(spark, [variant(Postcode="2511 AB Den Haag")]).select("city").collect()[0][0] == "Den"
+
+
+def test_reader_on_tricky_markup():
+    block = '<DIV CLASS="mt-4 gap-3 flex-col flex extra">'
+    page = (
+        "<!DOCTYPE html><html><head><TITLE>Prijs &euro; 5 &amp; meer</TITLE>"
+        "<script>var s = '<a href=\"/detail/in-script/1/\">';</script></head><body>"
+        '<!-- <div class="flex flex-col gap-3 mt-4"><a href="/detail/in-comment/2/"></a></div> -->'
+        f'{block}<a href=/detail/unquoted/3/>x</a><a href="/detail/a&amp;b/4/">y</a>'
+        "<a name=top>no href</a><br/><img src=x.png/></DIV>"
+        '<a href="/detail/outside/5/">z</a></body></html>'
+    )
+    r = read_page(page)
+    assert r.title == "Prijs € 5 & meer"
+    assert r.hrefs == ["/detail/unquoted/3/", "/detail/a&b/4/"]
+
+
+def test_reader_text_is_first_direct_text_node():
+    page = ('<div id="about"><h1><span><b>vet</b> na</span><span>tweede</span></h1>'
+            '<span class="text-neutral-40"> 5011 AB Tilburg </span></div>'
+            '<section class="mt-6 border-b border-neutral-20"><dl>'
+            '<div><dt> </dt><dd>spatie als sleutel</dd></div>'
+            '<div><dt><i>geen</i></dt><dd>x</dd></div></dl></section>')
+    r = read_page(page)
+    assert r.about["Titel"] == " na"
+    assert r.about["Postcode"] == " 5011 AB Tilburg "
+    assert r.history == [(" ", "spatie als sleutel")]
