@@ -43,6 +43,13 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: StructType,
     return df
 
 
+def start(writer, checkpoint: str, processing_time: str | None = None):
+    """Start ``writer`` continuously (a micro-batch every ``processing_time``)."""
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
 def run_to_end(writer, checkpoint: str):
     """Start ``writer`` with ``availableNow`` and wait until it has read everything."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

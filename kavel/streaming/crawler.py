@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kavel.operators import discover, extract
 from kavel.schemas import CAPTURES
 from kavel.sources.messages import encode_link_messages
-from kavel.streaming.common import batch_path, read_batches, run_to_end, stream_files
+from kavel.streaming.common import batch_path, read_batches, run_to_end, start, stream_files
 
 EMITTED = "emitted"
 
@@ -48,13 +48,25 @@ def frontier_batch(pages: DataFrame, batch_id: int, listings: DataFrame, seen: D
     emitted.select("url").write.mode("overwrite").parquet(batch_path(out_dir, "seen_appended", batch_id))
 
 
-def run_crawler(spark: SparkSession, captures_path: str, listings: DataFrame, seen: DataFrame,
-                out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the crawler stream over everything at ``captures_path``; return all emitted links."""
+def _crawler(spark, captures_path, listings, seen, out_dir, max_files_per_trigger):
     source = stream_files(spark, captures_path, CAPTURES, max_files_per_trigger)
     pages = source.where((F.col("kind") == "search") & F.col("html").isNotNull())
-    writer = pages.writeStream.foreachBatch(
+    return pages.writeStream.foreachBatch(
         lambda df, bid: frontier_batch(df, bid, listings, seen, out_dir))
+
+
+def start_crawler(spark: SparkSession, captures_path: str, listings: DataFrame, seen: DataFrame,
+                  out_dir: str, processing_time: str = "1 minute",
+                  max_files_per_trigger: int | None = None):
+    """Start the crawler as a continuous query; returns the ``StreamingQuery``."""
+    writer = _crawler(spark, captures_path, listings, seen, out_dir, max_files_per_trigger)
+    return start(writer, f"{out_dir}/checkpoint", processing_time)
+
+
+def run_crawler(spark: SparkSession, captures_path: str, listings: DataFrame, seen: DataFrame,
+                out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the crawler stream over everything at ``captures_path``; return all emitted links."""
+    writer = _crawler(spark, captures_path, listings, seen, out_dir, max_files_per_trigger)
     run_to_end(writer, f"{out_dir}/checkpoint")
     emitted = read_batches(spark, out_dir, EMITTED, _emitted_schema())
     if emitted is None:

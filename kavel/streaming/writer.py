@@ -20,7 +20,7 @@ from kavel import schemas
 from kavel.operators import clean, load, reports
 from kavel.schemas import RECORD_QUEUE
 from kavel.sources.messages import decode_record_messages
-from kavel.streaming.common import batch_path, read_batches, run_to_end, stream_files
+from kavel.streaming.common import batch_path, read_batches, run_to_end, start, stream_files
 
 SALES_SCHEMA = "sell_month date, city string, n bigint"
 
@@ -69,11 +69,7 @@ def update_monthly_sales(spark: SparkSession, batch_id: int, table: load.Listing
     snapshot.write.mode("overwrite").parquet(batch_path(out_dir, "monthly_sales", batch_id))
 
 
-def run_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir: str,
-               worker: str = "Writer-stream", max_files_per_trigger: int | None = None,
-               with_sales: bool = False) -> load.ListingsTable:
-    """Run the writer stream over everything at ``queue_path``."""
-    table = load.ListingsTable(spark, listings_path, f"{out_dir}/table")
+def _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales):
     source = stream_files(spark, queue_path, RECORD_QUEUE, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -81,10 +77,32 @@ def run_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir
         if with_sales:
             update_monthly_sales(spark, batch_id, table, out_dir)
 
-    run_to_end(source.writeStream.foreachBatch(each), f"{out_dir}/checkpoint")
+    return source.writeStream.foreachBatch(each)
+
+
+def run_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir: str,
+               worker: str = "Writer-stream", max_files_per_trigger: int | None = None,
+               with_sales: bool = False) -> load.ListingsTable:
+    """Run the writer stream over everything at ``queue_path``."""
+    table = load.ListingsTable(spark, listings_path, f"{out_dir}/table")
+    writer = _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales)
+    run_to_end(writer, f"{out_dir}/checkpoint")
     return table
 
 
+def start_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir: str,
+                 processing_time: str = "20 seconds", worker: str = "Writer-stream",
+                 max_files_per_trigger: int | None = None, with_sales: bool = True):
+    """Start the writer as a continuous query, one micro-batch per ``processing_time``.
+
+    Returns the running ``StreamingQuery``; the table, reject log, batch log
+    and monthly sales snapshots are read from ``out_dir`` while it runs.
+    """
+    table = load.ListingsTable(spark, listings_path, f"{out_dir}/table")
+    writer = _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales)
+    return start(writer, f"{out_dir}/checkpoint", processing_time)
+
+
 def latest_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     from pyspark.sql.types import StructType
     snaps = read_batches(spark, out_dir, "monthly_sales", StructType.fromDDL(SALES_SCHEMA))

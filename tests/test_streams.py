@@ -93,3 +93,27 @@ def test_windowed_status_counts_count_late_rows(spark, staged, tmp_path):
     expected = hourly_status_counts(spark.read.parquet(f"{SOURCE}/captures.parquet"))
     assert sorted(map(tuple, got.select("window_start", "worker", "code", "n").collect())) == \
         sorted(map(tuple, expected.collect()))
+
+
+def test_continuous_writer_processes_arriving_files(spark, staged, tmp_path):
+    from kavel.streaming.writer import latest_monthly_sales, start_writer
+    base, caps, queue = staged
+    fresh = str(tmp_path / "tables")
+    shutil.copytree(base, fresh, ignore=shutil.ignore_patterns("_staging_*", "captures.parquet",
+                                                                "record_queue.parquet"))
+    arrive(queue, fresh, "record_queue", [0])
+    out = str(tmp_path / "work")
+    query = start_writer(spark, f"{fresh}/record_queue.parquet", f"{fresh}/listings.parquet", out,
+                         processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(queue, fresh, "record_queue", [1, 2, 3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from kavel.operators import load
+    table = load.ListingsTable(spark, f"{fresh}/listings.parquet", f"{out}/table").read()
+    expected = {r["funda_id"] for r in batch.write_listings(spark, SOURCE, out_dir=str(tmp_path / "b")).collect()}
+    ids = [r["funda_id"] for r in table.collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == expected
+    assert latest_monthly_sales(spark, out).count() > 0
