@@ -196,3 +196,34 @@ def approx_top_rescraped(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("funda_id").agg(F.count(F.lit(1)).alias("n_messages"))
     return counts.where(F.col("n_messages") >= F.lit(share) * total)
+
+
+def rescrape_price_drift(valid: DataFrame) -> DataFrame:
+    """Per city: listings scraped validly more than once, and how many changed price.
+
+    A listing's city is that of its first valid record.  Distinct prices
+    are counted per listing with a two-level aggregation (id and price
+    first), so a listing re-scraped very often is combined map-side.
+    """
+    first = F.struct("scraped_at", "url", "value", "msg_id")
+    per_id = valid.groupBy("funda_id").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.count_distinct("last_asking_price").alias("n_prices"),
+        F.min_by("city", first).alias("city"))
+    rescraped = per_id.where(F.col("n_valid") >= 2)
+    out = rescraped.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_rescraped"),
+        F.count_if(F.col("n_prices") >= 2).alias("n_price_changed"))
+    return out.withColumn("share_changed", F.col("n_price_changed") / F.col("n_rescraped"))
+
+
+def queue_throughput_hourly(typed: DataFrame) -> DataFrame:
+    """Messages per arrival hour and scraper, split by cleaning outcome."""
+    stage = F.col("stage")
+    return typed.groupBy(F.date_trunc("hour", F.col("enqueued_at")).cast("timestamp_ntz").alias("hour"),
+                         "worker").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(stage.isNull()).alias("n_accepted"),
+        F.count_if(stage == "decode").alias("n_undecodable"),
+        F.count_if(stage == "input").alias("n_incomplete"),
+        F.count_if(stage.isin("transform", "output")).alias("n_unparsed"))

@@ -237,3 +237,16 @@ def approx_duration_quantiles(periods: DataFrame, accuracy: int = 10000) -> Data
     agg = periods.groupBy("city").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("city", "n", *[F.col("q")[i].cast("int").alias(n)
                                      for i, n in enumerate(["p10", "p50", "p90"])])
+
+
+def days_on_market_by_type(periods: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days on the market per city and simplified property type.
+
+    ``n``, the mean and an approximate median (rank error 1/accuracy) of the
+    days; the median is a mergeable sketch, so a large group is never
+    gathered in one task.
+    """
+    return _typed(periods).groupBy("city", "listing_type_clean").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("sell_duration_days").alias("avg_days"),
+        F.percentile_approx("sell_duration", 0.5, accuracy).cast("int").alias("median_days"))

@@ -547,3 +547,15 @@ def loaded_price_trend(spark, base):
     new = load.insert_new_listings(C.valid_records(spark, base), stored)
     merged = stored.unionByName(load.to_stored(new))
     return reports.price_trend(reports.market_periods(merged))
+
+
+def days_on_market_by_type(spark, base):
+    return reports.days_on_market_by_type(C.periods(spark, base))
+
+
+def rescrape_price_drift(spark, base):
+    return profile.rescrape_price_drift(C.valid_records(spark, base))
+
+
+def queue_throughput_hourly(spark, base):
+    return profile.queue_throughput_hourly(_typed(spark, base))

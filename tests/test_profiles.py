@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against brute-force versions in Python."""
 
+import re
 from collections import defaultdict
 
 import duckdb
@@ -200,3 +201,46 @@ def test_discovery_counts_roll_up_the_frontier(spark, folder, tmp_path):
     assert got == expected
     again = batch.crawl_frontier(spark, folder, out_dir=str(tmp_path / "crawl"))
     assert again.count() == 0
+
+
+def test_rescrape_price_drift(spark, folder):
+    rows = batch.clean_records(spark, folder).select("funda_id", "msg_id", "scraped_at", "url", "city",
+                                                     "last_asking_price").collect()
+    values = dict(table(folder, "record_queue", "msg_id, value"))
+    per = defaultdict(list)
+    for r in rows:
+        per[r["funda_id"]].append(((r["scraped_at"], r["url"], values[r["msg_id"]], r["msg_id"]),
+                                   r["city"], r["last_asking_price"]))
+    agg = defaultdict(lambda: [0, 0])
+    for recs in per.values():
+        if len(recs) >= 2:
+            city = min(recs)[1]
+            agg[city][0] += 1
+            agg[city][1] += len({p for _, _, p in recs}) >= 2
+    expected = {(c, a, b, b / a) for c, (a, b) in agg.items()}
+    got = {tuple(r) for r in batch.rescrape_price_drift(spark, folder).collect()}
+    assert got == expected
+
+
+def test_queue_throughput_adds_up(spark, folder):
+    got = batch.queue_throughput_hourly(spark, folder).collect()
+    summary = {r["stage"]: r["n"] for r in batch.reject_reasons_summary(spark, folder).collect()}
+    assert sum(r["n_messages"] for r in got) == len(table(folder, "record_queue", "msg_id"))
+    assert sum(r["n_accepted"] for r in got) == summary.get("accepted", 0)
+    assert sum(r["n_undecodable"] for r in got) == summary.get("decode", 0)
+    assert all(r["n_messages"] == r["n_accepted"] + r["n_undecodable"] + r["n_incomplete"] + r["n_unparsed"]
+               for r in got)
+
+
+def test_days_on_market_by_type(spark, folder):
+    rows = batch.market_periods(spark, folder).where("listing_type IS NOT NULL").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        clean_type = re.split(r"[(,]", r["listing_type"], maxsplit=1)[0].strip()
+        groups[(r["city"], clean_type)].append(r["sell_duration"])
+    got = batch.days_on_market_by_type(spark, folder).collect()
+    assert {(r["city"], r["listing_type_clean"]) for r in got} == set(groups)
+    for r in got:
+        g = groups[(r["city"], r["listing_type_clean"])]
+        assert r["n"] == len(g) and abs(r["avg_days"] - sum(g) / len(g)) < 1e-9
+        assert _rank_ok(r["median_days"], g, 0.5)
