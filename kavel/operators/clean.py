@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavel.functions import text as T
-from kavel.sources.messages import decode_record_messages
+from kavel.sources.messages import decode_record_messages, settled
 
 # Page label of each mapped column.
 FIELD_LABELS = {
@@ -170,18 +170,6 @@ def typed_records(decoded: DataFrame, full_city: bool = False) -> DataFrame:
     return settled(staged)
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` with its columns computed before any later filter is applied.
-
-    Catalyst pushes a filter below the projections it reads and inlines
-    their expressions into the condition; for the stage filter that would
-    decode and parse every record again inside the filter.  Passing each row
-    through a one-element ``inline`` ends the pushdown here, so the filter
-    reads the finished columns.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def typed_queue(queue: DataFrame) -> DataFrame:
     """``typed_records`` of a record-queue table."""
     return typed_records(decode_record_messages(queue))

@@ -45,11 +45,26 @@ def decode_record_messages(queue: DataFrame) -> DataFrame:
 
     JSON null values are kept as null map values and absent keys stay
     absent; a value that is not a JSON object gives a null ``record``.
+    Later filters on ``record`` read the decoded map instead of decoding the
+    message a second time inside the filter.
     """
-    return queue.select(
+    decoded = queue.select(
         "msg_id", "enqueued_at", "worker", "value",
         F.from_json("value", RAW_MAP).alias("record"),
     )
+    return settled(decoded)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed before any later filter is applied.
+
+    Catalyst pushes a filter below the projections it reads and inlines
+    their expressions into the condition, which would evaluate a costly
+    expression (a JSON decode, a full parse) once in the filter and again in
+    the projection.  Passing each row through a one-element ``inline`` ends
+    the pushdown here, so the filter reads the finished columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def encode_link_messages(links: DataFrame) -> DataFrame:
