@@ -12,6 +12,7 @@ from helpers import queue, variant
 
 
 def stored_row(funda_id, price, rid=1):
+    """A stored listing row made up for the test."""
     return (rid, funda_id, "Oud 1", price, 50, 1, 2, "Villa", dt.date(2020, 1, 1), dt.date(2019, 12, 1),
             31, "Tilburg", "5011 AB", "Centrum", "A", None, dt.datetime(2024, 7, 1, 0, 0, 0),
             f"https://www.woonsite.example/detail/koop/tilburg/oud-1/{funda_id}/", '{"Tuin": "ja"}')
@@ -21,6 +22,7 @@ def stored_row(funda_id, price, rid=1):
 def tables_dir(spark, tmp_path):
     base = str(tmp_path / "tables")
     spark.createDataFrame([stored_row("1", 100)], LISTINGS).write.parquet(f"{base}/listings.parquet")
+    # Queue messages made up for the test, one rule each.
     records = [
         variant(funda_id="1", **{"Laatste vraagprijs": "€ 1"}),                        # stored id
         variant(funda_id="2", scraped_at="2025-08-02 10:00:00", **{"Laatste vraagprijs": "€ 200"}),
