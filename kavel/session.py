@@ -29,15 +29,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per application.
+    """Make this package importable by the Python workers of a local session.
 
-    Page reading runs Python code of this package inside the executors, so
-    its modules must be importable there; ``addPyFile`` distributes a zip of
-    the package with the application.
+    Page reading runs Python code of this package inside the executors.  In
+    a local session the package is zipped and added with ``addPyFile``; on a
+    cluster it must be deployed with the application (``--py-files`` or an
+    installed package), so nothing is built in a machine-local folder there.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="run-"), "kavel.zip")
