@@ -1,6 +1,7 @@
 -- Link messages with their string members and a validity flag.
 WITH parsed AS (
-    SELECT enqueued_at, value, json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+    SELECT enqueued_at, value,
+           CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
     FROM link_queue
 )
 SELECT enqueued_at, value,
