@@ -8,7 +8,6 @@ checkpoint and changes nothing when there is no new input.
 
 from __future__ import annotations
 
-from kavel.operators import reports
 from kavel.plans import common as C
 from kavel.session import new_work_dir
 from kavel.sources import tables
@@ -58,6 +57,3 @@ def status_counts_windowed(spark, base, out_dir=None, max_files_per_trigger=None
     C.session(spark)
     return run_status_counts(spark, tables.table_path(base, "captures"), out, max_files_per_trigger)
 
-
-__all__ = ["crawl_frontier_stream", "scrape_records_stream", "write_listings_stream",
-           "monthly_sales_stream", "status_counts_windowed", "reports"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kavel.schemas import LINK_MESSAGE, RAW_MAP
+from kavel.schemas import RAW_MAP
 
 
 def _string_member(doc, name: str):
@@ -37,7 +37,7 @@ def decode_link_messages(links: DataFrame) -> DataFrame:
         _string_member(F.col("_doc"), "area"),
         is_object.alias("_obj"),
     )
-    return out.withColumn("valid", F.col("_obj") & F.col("url").isNotNull()).drop("_obj")
+    return settled(out.withColumn("valid", F.col("_obj") & F.col("url").isNotNull()).drop("_obj"))
 
 
 def decode_record_messages(queue: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ def write_text_messages(messages: DataFrame, path: str, mode: str = "overwrite")
 
 
 __all__ = [
-    "LINK_MESSAGE", "decode_link_messages", "decode_record_messages",
+    "decode_link_messages", "decode_record_messages",
     "encode_link_messages", "encode_record_messages", "write_text_messages",
 ]
