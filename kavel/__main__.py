@@ -1,6 +1,6 @@
 """Run one job from the command line and keep its result as a Parquet table.
 
-    spark-submit --py-files kavel.zip -m kavel JOB TABLES OUT [--out-dir DIR] [--param k=v ...]
+    spark-submit --py-files kavel.zip kavel/__main__.py JOB TABLES OUT [--out-dir DIR] [--param k=v ...]
     python -m kavel price_trend /data/tables /data/reports/price_trend --param city=Alle
 
 ``JOB`` names a public function of ``kavel.plans.batch`` or
