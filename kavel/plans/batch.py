@@ -106,8 +106,16 @@ def check_typed_output(spark, base):
     return clean.check_typed_output(_typed(spark, base))
 
 
-def clean_records(spark, base):
-    return clean.valid_records(_typed(spark, base))
+def clean_records(spark, base, out_dir=None):
+    """Typed rows of the valid messages; every other message goes to the reject log.
+
+    The typed messages are written once below ``out_dir`` and both outputs
+    are read from that copy, so each message is decoded and parsed once.
+    """
+    out = _out(spark, "clean_records", out_dir)
+    staged = _stage(_typed(spark, base).select(*clean.STAGED_COLUMNS), f"{out}/typed")
+    clean.reject_log(staged).write.mode("overwrite").parquet(f"{out}/rejects")
+    return clean.valid_records(staged)
 
 
 def reject_log(spark, base, out_dir=None):
