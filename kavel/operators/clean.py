@@ -237,6 +237,11 @@ def reject_log(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("stage").isNotNull()).select("msg_id", "stage", "reason", "value")
 
 
+def quarantine(typed: DataFrame) -> DataFrame:
+    """Messages that are not JSON objects, exactly as they arrived."""
+    return typed.where(F.col("stage") == "decode").select("msg_id", "enqueued_at", "worker", "value")
+
+
 def reject_reasons_summary(typed: DataFrame) -> DataFrame:
     """Count and share of messages per outcome (``accepted`` or a reject stage)."""
     per_stage = typed.groupBy(F.coalesce("stage", F.lit("accepted")).alias("stage")) \

@@ -467,6 +467,7 @@ def _load(spark, typed: DataFrame, table: load.ListingsTable, out: str, batch_id
     """Clean, reject-log and insert one batch of typed messages into ``table``."""
     staged = _stage(typed.select(*clean.STAGED_COLUMNS), f"{out}/typed/batch_id={batch_id}")
     clean.reject_log(staged).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+    clean.quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
     valid = clean.valid_records(staged, ("value",))
     stored = table.read_stored(before_batch=batch_id)
     new = load.insert_new_listings(valid, stored, order)
@@ -486,7 +487,7 @@ def write_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-batch")
     """The writer job over the whole record queue; returns the table after the load.
 
     Side outputs below ``out_dir``: ``table`` (appended loads), ``rejects``,
-    ``load_log``.  Replaying the same batch leaves the table unchanged.
+    ``quarantine`` (undecodable messages as received), ``load_log``.  Replaying the same batch leaves the table unchanged.
     """
     out = _out(spark, "write_listings", out_dir)
     table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")

@@ -35,6 +35,7 @@ def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_d
     kept.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(kept.schema).parquet(staged_path)
     clean.reject_log(staged).write.mode("overwrite").parquet(batch_path(out_dir, "rejects", batch_id))
+    clean.quarantine(staged).write.mode("overwrite").parquet(batch_path(out_dir, "quarantine", batch_id))
     valid = clean.valid_records(staged, ("value",))
     new = load.insert_new_listings(valid, table.read_stored(before_batch=batch_id), small_batch=True)
     log_path = batch_path(out_dir, "load_log", batch_id)

@@ -47,6 +47,7 @@ def test_first_valid_record_wins_and_stored_rows_win(spark, tables_dir, tmp_path
     assert table["3"]["last_asking_price"] == 300
     rejects = spark.read.parquet(f"{out}/rejects").collect()
     assert sorted(r["stage"] for r in rejects) == ["decode", "input", "transform"]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
     log = spark.read.parquet(f"{out}/load_log").collect()
     assert [(r["outcome"], r["n_rows"]) for r in log] == [("success", 3)]
 
