@@ -117,3 +117,14 @@ def test_continuous_writer_processes_arriving_files(spark, staged, tmp_path):
     ids = [r["funda_id"] for r in table.collect()]
     assert len(ids) == len(set(ids)) and set(ids) == expected
     assert latest_monthly_sales(spark, out).count() > 0
+
+
+def test_writer_stream_with_many_id_buckets(spark, staged, tmp_path, monkeypatch):
+    import kavel.streaming.writer as writer
+    monkeypatch.setattr(writer, "IDS_PER_BUCKET", 20)
+    got, fresh = run_twice(streams.write_listings_stream, spark, staged, "record_queue", tmp_path)
+    ids = [r["funda_id"] for r in got.collect()]
+    expected = {r["funda_id"] for r in batch.write_listings(spark, SOURCE, out_dir=str(tmp_path / "b")).collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == expected
+    folders = os.listdir(str(tmp_path / "work" / "id_index"))
+    assert folders == ["buckets=10"]
