@@ -6,8 +6,8 @@ url without its last two ``/`` pieces).  Homes are the connected groups.
 
 The groups are found by minimum-label propagation on the bipartite graph of
 listings and keys.  Each round is two map-side combined ``min`` aggregations
-and two equi-joins; rounds repeat until no label changes, which takes about
-as many rounds as the longest chain.  Every round's labels are written to
+and three equi-joins (the last one a pointer-jumping step); rounds repeat
+until no label changes, in about log2 of the longest chain.  Every round's labels are written to
 the checkpoint folder, so lineage stays short and a lost executor only
 recomputes one round.  Keys held by a single listing are dropped first.
 """
@@ -47,8 +47,16 @@ def connected_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFra
     rounds = 0
     while True:
         key_min = edges.join(labels, "funda_id").groupBy("key").agg(F.min("label").alias("kl"))
-        fresh = edges.join(key_min, "key").groupBy("funda_id").agg(F.min("kl").alias("label"))
-        fresh = fresh.checkpoint()
+        spread_labels = edges.join(key_min, "key").groupBy("funda_id").agg(F.min("kl").alias("label"))
+        # Pointer jumping: a label is itself a listing in the same group, so
+        # taking its label too halves the distance still to travel; long
+        # chains settle in logarithmically many rounds.
+        jumped = spread_labels.alias("a").join(
+            spread_labels.alias("b"), F.col("a.label") == F.col("b.funda_id"), "left")
+        fresh = jumped.select(
+            F.col("a.funda_id").alias("funda_id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+        ).checkpoint()
         changed = fresh.alias("n").join(labels.alias("o"), "funda_id") \
             .where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = fresh

@@ -244,3 +244,12 @@ def test_days_on_market_by_type(spark, folder):
         g = groups[(r["city"], r["listing_type_clean"])]
         assert r["n"] == len(g) and abs(r["avg_days"] - sum(g) / len(g)) < 1e-9
         assert _rank_ok(r["median_days"], g, 0.5)
+
+
+def test_relist_chains_on_a_long_chain(spark):
+    from kavel.operators.homes import connected_labels
+    # A made-up chain of 40 listings, each linked to the next by one key.
+    edges = [(f"id{i:03d}", f"k{i}") for i in range(40)] + [(f"id{i + 1:03d}", f"k{i}") for i in range(40)]
+    df = spark.createDataFrame(edges, "funda_id string, key string")
+    labels = {r["funda_id"]: r["label"] for r in connected_labels(df).collect()}
+    assert len(labels) == 41 and set(labels.values()) == {"id000"}
