@@ -39,7 +39,6 @@ def features(listings: DataFrame) -> DataFrame:
         F.coalesce((year - 1900.0) / 100.0, F.lit(0.0)).alias("f_year"),
         F.col("building_year").isNull().cast("double").alias("f_no_year"),
         F.coalesce(label, F.lit(6.0)).alias("f_label"),
-        (F.datediff("sell_date", F.lit(SPLIT_DATE)) / 365.25).cast("double").alias("f_trend"),
         F.coalesce(F.col("city"), F.lit("")).alias("c_city"),
         F.coalesce(simplified_type("listing_type"), F.lit("")).alias("c_type"),
         F.log(F.col("last_asking_price").cast("double")).alias("label_log_price"),
