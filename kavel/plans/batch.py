@@ -249,9 +249,16 @@ DASHBOARD_VIEWS = {
 }
 
 
+# Views that exist only for a single-city choice.
+SINGLE_CITY_VIEWS = ("price_by_type", "price_by_neighborhood")
+
+
 def dashboard_views(spark, base, city="Amsterdam", out_dir=None):
     """Refresh the ten dashboard views for one city choice.
 
+    With the choice ``Alle`` the two single-city views (types and
+    neighbourhoods) are not refreshed, as the dashboard does not show them.
+
     The report base is written once and every view is computed from that
     copy and written beside it.  Returns one row per view with its folder and
     row count.
@@ -261,6 +268,8 @@ def dashboard_views(spark, base, city="Amsterdam", out_dir=None):
     selected = reports.city_filter(periods, city)
     rows = []
     for name, view in DASHBOARD_VIEWS.items():
+        if name in SINGLE_CITY_VIEWS and (city is None or city == reports.ALL_CITIES):
+            continue
         path = f"{out}/{name}"
         view(periods, selected).write.mode("overwrite").parquet(path)
         rows.append((name, city, path))

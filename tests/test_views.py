@@ -16,3 +16,13 @@ def test_views_answer_sql(spark):
     n_clean = spark.sql("SELECT count(*) FROM clean_records").collect()[0][0]
     n_reject = spark.sql("SELECT count(*) FROM reject_log").collect()[0][0]
     assert n_clean + n_reject == spark.sql("SELECT count(*) FROM record_queue").collect()[0][0]
+
+
+def test_dashboard_views_for_one_city_and_all(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    one = {r["view"]: r["n_rows"] for r in batch.dashboard_views(spark, folder, "Rotterdam",
+                                                                  out_dir=str(tmp_path / "a")).collect()}
+    assert len(one) == 10
+    assert one["monthly_sales"] == batch.monthly_sales(spark, folder, "Rotterdam").count()
+    every = {r["view"] for r in batch.dashboard_views(spark, folder, "Alle", out_dir=str(tmp_path / "b")).collect()}
+    assert every == set(one) - {"price_by_type", "price_by_neighborhood"}
