@@ -58,7 +58,7 @@ def price_pipeline() -> Pipeline:
                           handleInvalid="keep")
     reg = LinearRegression(featuresCol="features", labelCol="label_log_price",
                            predictionCol="log_pred", loss="huber", epsilon=1.35,
-                           regParam=0.001, elasticNetParam=0.0, maxIter=200)
+                           regParam=0.001, elasticNetParam=0.0, maxIter=200, tol=1e-4)
     return Pipeline(stages=[idx, hot, vec, reg])
 
 
