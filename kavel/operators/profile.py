@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kavel.functions.clock import truncate_ntz
 from kavel.operators.discover import SITE_ORIGIN, absolute
 
 
@@ -135,7 +136,7 @@ def price_history(valid: DataFrame, bucket: str = "minute") -> DataFrame:
     order = ["scraped_at", "url", "value", "msg_id"]
     collapsed = valid.groupBy("funda_id", "scraped_at", "url", "value").agg(
         F.min("msg_id").alias("msg_id"), F.first("last_asking_price").alias("price"))
-    bucketed = collapsed.withColumn("_b", F.date_trunc(bucket, F.col("scraped_at").cast("timestamp")))
+    bucketed = collapsed.withColumn("_b", truncate_ntz("scraped_at", bucket))
     inner = Window.partitionBy("funda_id", "_b").orderBy(*order)
     with_prev = bucketed.select(
         "*", F.lag("price").over(inner).alias("_prev_in"),
@@ -220,8 +221,7 @@ def rescrape_price_drift(valid: DataFrame) -> DataFrame:
 def queue_throughput_hourly(typed: DataFrame) -> DataFrame:
     """Messages per arrival hour and scraper, split by cleaning outcome."""
     stage = F.col("stage")
-    return typed.groupBy(F.date_trunc("hour", F.col("enqueued_at")).cast("timestamp_ntz").alias("hour"),
-                         "worker").agg(
+    return typed.groupBy(truncate_ntz("enqueued_at", "hour").alias("hour"), "worker").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(stage.isNull()).alias("n_accepted"),
         F.count_if(stage == "decode").alias("n_undecodable"),

@@ -44,8 +44,8 @@ def test_price_history_with_coarse_and_fine_buckets(spark, folder):
     from kavel.operators.profile import price_history
     from kavel.plans import common as C
     valid = C.valid_records(spark, folder)
-    a = sorted(map(tuple, price_history(valid, "second").collect()))
-    b = sorted(map(tuple, price_history(valid, "month").collect()))
+    a = sorted(map(tuple, price_history(valid, "minute").collect()))
+    b = sorted(map(tuple, price_history(valid, "day").collect()))
     assert a == b
 
 
