@@ -10,9 +10,11 @@ all of its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kavel.operators.extract import DETAIL_PREFIX
+
 # Origin of the listing site; relative detail paths are appended to it.
 SITE_ORIGIN = "https://www.woonsite.example"
 SEARCH_PATH = "/zoeken/koop"
@@ -87,3 +89,27 @@ def frontier(page_links: DataFrame, listings: DataFrame, seen: DataFrame,
         F.col("capture_id").alias("first_capture_id"),
         F.col("fetched_at").alias("first_seen_at"),
     )
+
+
+# Relative paths of estate-agent pages start with this.
+AGENT_PREFIX = "/makelaar/"
+
+
+def agent_listing_counts(result_links: DataFrame) -> DataFrame:
+    """Listings and pages per estate agent and city slug, from search pages.
+
+    ``result_links`` holds the result-block hrefs of each page with their
+    position.  A result lists its detail links and then its agent link, so
+    an agent link belongs to the latest detail link before it on the page;
+    the window runs over one page's links only.
+    """
+    page = Window.partitionBy("capture_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    detail = F.when(F.col("href").startswith(DETAIL_PREFIX), F.col("href"))
+    tagged = result_links.select(
+        "capture_id", "href", F.last(detail, ignorenulls=True).over(page).alias("listing"))
+    agents = tagged.where(F.col("href").startswith(AGENT_PREFIX) & F.col("listing").isNotNull())
+    agent_id = F.regexp_extract("href", r"^/makelaar/([^/]+)", 1)
+    city_slug = F.try_element_at(F.split("listing", "/"), F.lit(4))
+    return agents.groupBy(agent_id.alias("agent_id"), city_slug.alias("city_slug")).agg(
+        F.count_distinct("listing").alias("n_listings"),
+        F.count_distinct("capture_id").alias("n_pages"))

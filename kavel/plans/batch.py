@@ -577,3 +577,9 @@ def rescrape_price_drift(spark, base):
 
 def queue_throughput_hourly(spark, base):
     return profile.queue_throughput_hourly(_typed(spark, base))
+
+
+def agent_listing_counts(spark, base):
+    """Listings and search pages per estate agent and city slug."""
+    caps = C.captures(spark, base).select("capture_id", "kind", "html")
+    return discover.agent_listing_counts(extract.extract_result_links(caps))

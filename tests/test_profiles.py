@@ -253,3 +253,22 @@ def test_relist_chains_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "funda_id string, key string")
     labels = {r["funda_id"]: r["label"] for r in connected_labels(df).collect()}
     assert len(labels) == 41 and set(labels.values()) == {"id000"}
+
+
+def test_agent_listing_counts(spark, folder):
+    pages = table(folder, "captures", "capture_id, html", "kind = 'search' AND html IS NOT NULL")
+    listings, page_sets = defaultdict(set), defaultdict(set)
+    for cid, html in pages:
+        last = None
+        for href in read_page(html).hrefs:
+            if href.startswith("/detail/"):
+                last = href
+            elif href.startswith("/makelaar/") and last is not None:
+                agent = href[len("/makelaar/"):].split("/")[0]
+                parts = last.split("/")
+                city = parts[3] if len(parts) > 3 else None
+                listings[(agent, city)].add(last)
+                page_sets[(agent, city)].add(cid)
+    expected = {(a, c, len(v), len(page_sets[(a, c)])) for (a, c), v in listings.items()}
+    got = {tuple(r) for r in batch.agent_listing_counts(spark, folder).collect()}
+    assert got == expected
