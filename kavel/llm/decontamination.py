@@ -10,19 +10,20 @@ bands that reach the bound are aligned, and only within the band.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kavel.llm.characters import codes, gram_keys
 from kavel.llm.frames import documents, keyed, plain_id, text_slices
 from kavel.session import configure
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the table that tells most characters' q-grams apart from those of the benchmark.
 TABLE_BITS = 22
+#: Stands between texts; white space that normalised texts never hold.
+GAP = "\n"
 
 
 def normalised(text: str) -> str:
@@ -30,21 +31,6 @@ def normalised(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
-
-def gram_keys(chars: np.ndarray, q: int) -> np.ndarray:
-    """A 64-bit key for each run of ``q`` characters."""
-    if len(chars) < q:
-        return np.empty(0, np.uint64)
-    n, keys = len(chars) - q + 1, np.zeros(len(chars) - q + 1, np.uint64)
-    for i in range(q):
-        keys *= _STEP
-        keys += chars[i:i + n]
-    return keys ^ (keys >> np.uint64(31))
-
-
 def edits_within(passage: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int] | None:
     """Least edits that turn ``passage`` into a part of ``text`` on diagonals ``low`` to ``high``, and where it ends.
 
@@ -69,68 +55,82 @@ def edits_within(passage: np.ndarray, text: np.ndarray, low: int, high: int, bud
     return int(row[best]), int(diagonals[best]) + len(passage)
 
 
-@dataclass(frozen=True)
 class PassageIndex:
     """The q-grams of a block of benchmark passages with their places."""
 
-    items: np.ndarray
-    passages: list[np.ndarray]
-    q: int
-    edits: float
-    keys: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-    likely: np.ndarray
-
-    @staticmethod
-    def of(rows: list[tuple[int, str]], q: int, edits: float) -> PassageIndex:
-        passages = [codes(text) for _, text in rows]
+    def __init__(self, rows: list[tuple[int, str]], q: int, edits: float):
+        self.items, self.texts, self.q = [i for i, _ in rows], [t for _, t in rows], q
+        passages = [codes(t) for t in self.texts]
+        self.lengths = np.array([len(p) for p in passages])
+        self.budgets = (self.lengths * edits).astype(np.int64)
+        #: The least q-grams that a passage shares with any match.
+        self.bounds = np.maximum(1, self.lengths - q + 1 - self.budgets * q)
         grams = [gram_keys(p, q) for p in passages]
         keys = np.concatenate(grams)
-        owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        places = np.concatenate([np.arange(len(g)) for g in grams])
         order = np.argsort(keys, kind="stable")
-        likely = np.zeros(1 << TABLE_BITS, bool)
-        likely[keys >> np.uint64(64 - TABLE_BITS)] = True
-        return PassageIndex(np.array([i for i, _ in rows]), passages, q, edits, keys[order], owners[order],
-                            places[order], likely)
-
-    def budget(self, length):
-        return (length * self.edits).astype(np.int64) if isinstance(length, np.ndarray) else int(length * self.edits)
-
-    def matches(self, chars: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``(item, start, end, edits)`` of each passage found in a text, once for each place."""
+        self.keys = keys[order]
+        self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.places = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.likely = np.zeros(1 << TABLE_BITS, bool)
+        self.likely[keys >> np.uint64(64 - TABLE_BITS)] = True
+        #: For passages of similar length, how far a match reaches and how many q-grams it shares at least.
+        kind = self.lengths // 20
+        self.kinds = [(int((self.lengths + self.budgets)[kind == k].max()), int(self.bounds[kind == k].min()))
+                      for k in np.unique(kind)]
+
+    def _dense(self, shared: np.ndarray) -> np.ndarray:
+        """The places of shared q-grams that have enough others close by to be part of a match."""
+        sums = np.concatenate(([0], np.cumsum(shared, dtype=np.int32)))
+        dense = np.zeros(len(shared) + 1, np.int8)
+        for reach, bound in self.kinds:
+            reach = min(reach, len(shared))
+            begins = np.flatnonzero(sums[reach:] - sums[:-reach] >= bound)
+            if len(begins):
+                cuts = np.flatnonzero(np.diff(begins) > 1)
+                for a, b in zip(begins[np.concatenate(([0], cuts + 1))].tolist(),
+                                begins[np.concatenate((cuts, [len(begins) - 1]))].tolist()):
+                    dense[a:b + reach] = 1
+        return np.flatnonzero(shared & (dense[:-1] > 0))
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """``(text, item, start, end, edits)`` of each passage found in the texts, once for each place."""
+        chars = codes(GAP.join(texts))
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         keys = gram_keys(chars, self.q)
-        at = np.flatnonzero(self.likely[keys >> np.uint64(64 - TABLE_BITS)])
-        lengths = np.array([len(p) for p in self.passages])
-        bounds = lengths - self.q + 1 - self.budget(lengths) * self.q
-        reach = int((lengths + self.budget(lengths)).max())
-        # Places with too few shared q-grams around them can't be part of any match.
-        near = np.searchsorted(at, at + reach, "right") - np.arange(len(at)) >= bounds.min()
-        if not near.any():
+        if not len(keys):
             return
-        last = np.maximum.accumulate(np.where(near, at, -reach - 1))
-        at = at[at - last <= reach]
+        at = self._dense(self.likely[keys >> np.uint64(64 - TABLE_BITS)])
         lo, hi = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
         counts = hi - lo
         entry = np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
-        owner, diagonal = self.owners[entry], np.repeat(at, counts) - self.places[entry]
-        half = np.maximum(1, self.budget(lengths))[owner]  # bands are two budgets wide and start every budget
-        band = (diagonal + reach) // half
-        size = len(chars) + 2 * reach + 2
+        owner, margin = self.owners[entry], int(self.lengths.max(initial=0))
+        # Bands are two budgets wide and start at every budget.
+        band = (np.repeat(at, counts) - self.places[entry] + margin) // np.maximum(1, self.budgets)[owner]
+        size = len(chars) + margin + 2
         found, n = np.unique(np.concatenate((owner * size + band, owner * size + band - 1)), return_counts=True)
-        found = found[n >= bounds[found // size]]
-        done: dict[int, int] = {}
+        found = found[n >= self.bounds[found // size]]
+        done = (-1, -1)
         for owner, band in zip((found // size).tolist(), (found % size).tolist()):
-            passage = self.passages[owner]
-            budget = self.budget(len(passage))
-            low = band * max(1, budget) - reach
-            if low <= done.get(owner, -reach - 1):  # the band before has already given this match
+            if (owner, band - 1) == done:  # the band before holds the same match
+                done = (owner, band)
                 continue
-            high = low + 2 * max(1, budget)
-            if hit := edits_within(passage, chars, low - budget, high + budget, budget):
-                done[owner] = high
-                yield int(self.items[owner]), max(0, hit[1] - len(passage)), hit[1], hit[0]
+            budget, length = int(self.budgets[owner]), int(self.lengths[owner])
+            low = band * max(1, budget) - margin
+            i = int(np.searchsorted(begins, max(0, low + length // 2), "right")) - 1
+            low -= int(begins[i])
+            if hit := closest(self.texts[owner], texts[i], low, low + 2 * max(1, budget), budget):
+                done = (owner, band)
+                yield i, self.items[owner], max(0, hit[1] - length), hit[1], hit[0]
+
+
+def closest(passage: str, text: str, low: int, high: int, budget: int) -> tuple[int, int] | None:
+    """The edits and the end of the best match whose diagonals start between ``low`` and ``high``."""
+    begin = max(0, low - budget)
+    part = text[begin:max(0, high + len(passage) + 2 * budget)]
+    if (exact := part.find(passage)) >= 0:
+        return 0, begin + exact + len(passage)
+    hit = edits_within(codes(passage), codes(part), low - budget - begin, high + budget - begin, budget)
+    return hit and (hit[0], hit[1] + begin)
 
 
 def passages_of(text: str, length: int, shortest: int) -> list[str]:
@@ -143,7 +143,7 @@ def passages_of(text: str, length: int, shortest: int) -> list[str]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 120, shortest: int = 40, edits: float = 0.06,
-                  q: int = 8, block_chars: int = 4_000_000, id_column: str = "doc_id", text_column: str = "text",
+                  q: int = 10, block_chars: int = 4_000_000, id_column: str = "doc_id", text_column: str = "text",
                   item_column: str = "item_id") -> DataFrame:
     """Where passages of benchmark texts stand in documents, with ``edits`` times their length in edits at most.
 
@@ -167,9 +167,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 120, shor
         def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in text_slices(batches, 1 << 20):
-                rows = [(key, *match) for key, text in zip(batch.column("id").to_pylist(),
-                                                           batch.column("text").to_pylist())
-                        for match in index.matches(codes(normalised(text)))]
+                ids = batch.column("id").to_pylist()
+                texts = [normalised(t) for t in batch.column("text").to_pylist()]
+                rows = [(ids[i], *match) for i, *match in index.matches(texts)]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5,
                                       names=["id", "item", "start", "end", "edits"])
         return texts.mapInArrow(each, "id long, item long, start long, end long, edits long")
@@ -181,10 +181,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 120, shor
         own = [(row["id"], p) for p in passages_of(row["text"], length, shortest)]
         rows, held = rows + own, held + sum(len(p) for _, p in own)
         if held >= block_chars:
-            found = found.union(search(spark.sparkContext.broadcast(PassageIndex.of(rows, q, edits))))
+            found = found.union(search(spark.sparkContext.broadcast(PassageIndex(rows, q, edits))))
             rows, held = [], 0
     if rows:
-        found = found.union(search(spark.sparkContext.broadcast(PassageIndex.of(rows, q, edits))))
+        found = found.union(search(spark.sparkContext.broadcast(PassageIndex(rows, q, edits))))
     return found.groupBy("id", "item").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"),
         F.countDistinct("start").alias("n_passages")).select(

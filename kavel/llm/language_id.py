@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kavel.llm.characters import codes, gram_keys
 from kavel.llm.frames import documents, keyed, plain_id, text_slices
 
 #: First code point of each script range; letters below and between count as the script named before.
@@ -30,7 +31,7 @@ SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530,
 _FIRST = [s[0] for s in SCRIPTS]
 #: Words that a worker remembers before it starts afresh, and the least share of a language's words in a script.
 REMEMBERED, SCRIPT_SHARE = 400_000, 0.01
-UNKNOWN = "und"
+UNKNOWN, GRAM = "und", 3
 
 
 def script(letter: str) -> str:
@@ -43,7 +44,7 @@ def letters(word: str) -> str:
 
 def grams(word: str) -> list[str]:
     padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(padded) - 2)]
+    return [padded[i:i + GRAM] for i in range(len(word))]
 
 
 @dataclass(frozen=True)
@@ -93,41 +94,63 @@ def learn(docs: DataFrame, label: str = "lang", per_language: int = 1_500, entri
     return LanguageModel(languages, *({k: tuple(v) for k, v in tables[t].items()} for t in ("gram", "script")))
 
 
-class WordScores(dict):
-    """For each word the row of ``table`` that holds its scores; row 0 is for words without letters."""
+class WordScores:
+    """Scores of the words of a batch; words seen before are not scored again."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         width = len(model.languages)
-        totals = np.array(list(model.grams.values()), float).reshape(-1, width).sum(axis=0) + len(model.grams) + 1
-        self.grams = {g: np.log((np.array(n) + 1) / totals) for g, n in model.grams.items()}
-        self.unseen = np.log(1 / totals)
-        words = np.array(list(model.scripts.values()), float).reshape(-1, width).sum(axis=0)
+        counts = np.array([*model.grams.values()], float).reshape(-1, width)
+        keys = gram_keys(codes("".join(model.grams)), GRAM)[::GRAM]
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(0))  # the last row is for trigrams that were not learnt
+        self.gram_scores = np.log((np.concatenate((counts[order], np.zeros((1, width)))) + 1)
+                                  / (counts.sum(axis=0) + len(counts) + 1))
+        words = np.array([*model.scripts.values()], float).reshape(-1, width).sum(axis=0)
         self.barred = {s: np.where(np.array(n) < SCRIPT_SHARE * words, -50.0, 0.0) for s, n in model.scripts.items()}
-        self.open = np.zeros(width)
-        self.table = np.zeros((REMEMBERED + 1, width), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        row = 0
-        if plain := letters(word):
-            if len(self) >= len(self.table) - 1:
-                # Only rows of earlier batches are forgotten: see `fresh`.
-                self.table = np.concatenate((self.table, np.zeros_like(self.table)))
-            row = len(self) + 1
-            found = self.grams
-            scores = sum(found.get(g, self.unseen) for g in grams(plain[:64]))
-            self.table[row] = scores + self.barred.get(script(plain[0]), self.open)
-        self[word] = row
-        return row
-
-    def fresh(self) -> None:
-        """Forget all words once there are too many; called between batches."""
-        if len(self) >= REMEMBERED // 2:
-            self.clear()
-            self.table = self.table[:REMEMBERED + 1]
+        self.rows: dict[str, int] = {}
+        self.table = np.zeros((1, width))  # row 0 is for words without letters
+
+    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """For the words of each text the rows of ``table`` that hold their scores."""
+        if len(self.rows) > REMEMBERED:
+            self.rows, self.table = {}, self.table[:1]
+        new = set().union(*texts).difference(self.rows)
+        lettered = [(w, plain) for w in new if (plain := letters(w))]
+        self.rows.update(dict.fromkeys(new, 0))
+        self.rows.update(zip((w for w, _ in lettered), range(len(self.table), len(self.table) + len(lettered))))
+        if lettered:
+            chars = codes(f" {' '.join(plain for _, plain in lettered)} ")
+            keys = gram_keys(chars, GRAM)[chars[1:-1] != 32]  # as many for each word as it has letters
+            row = np.searchsorted(self.keys[:-1], keys)
+            row[self.keys[row] != keys] = len(self.keys) - 1
+            begins = np.cumsum([0, *(len(plain) for _, plain in lettered[:-1])])
+            scores = np.add.reduceat(self.gram_scores[row], begins)
+            first = np.array([script(plain[0]) for _, plain in lettered])
+            for name, barred in self.barred.items():
+                if barred.any():
+                    scores[first == name] += barred
+            self.table = np.concatenate((self.table, scores))
+        return [np.fromiter(map(self.rows.__getitem__, t), np.int64, len(t)) for t in texts]
+
+
+def in_one_language(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """For each text the language of a path without changes where that is the best one, else -1.
+
+    Leaving a language pays only if some run of words gains more than the
+    penalty in another one.
+    """
+    begins = np.cumsum(sizes) - sizes
+    best = np.add.reduceat(scores, begins).argmax(axis=1)
+    gains = scores - scores[np.arange(len(scores)), np.repeat(best, sizes)][:, None]
+    sums = np.cumsum(gains, axis=0)
+    before = sums - gains
+    # Each text lies lower than the one before, so a running minimum starts anew with it.
+    drop = np.repeat(np.arange(len(sizes)), sizes)[:, None] * (np.ptp(np.concatenate((sums, before))) + 1)
+    most = np.maximum.reduceat(sums - drop - np.minimum.accumulate(before - drop, axis=0), begins).max(axis=1)
+    return np.where(most <= penalty, best, -1)
 
 
-def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """The label of every row of ``scores``, whose rows are the words of texts of ``sizes`` in order.
 
     One Viterbi step serves all texts that are still going on.
@@ -156,6 +179,17 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
+def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """The Viterbi labels of all words; texts that never change language need no steps."""
+    some = sizes[sizes > 0]
+    if not len(some):
+        return np.zeros(0, np.int16)
+    one = in_one_language(scores, some, penalty)
+    labels, mixed = np.repeat(one, some).astype(np.int16), one < 0
+    labels[np.repeat(mixed, some)] = viterbi(scores[np.repeat(mixed, some)], some[mixed], penalty)
+    return labels
+
+
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """The main language of each whole text and the spans of all its languages.
@@ -174,9 +208,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_co
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(shared.value)
         for batch in text_slices(batches, 4 << 20):
-            known.fresh()
-            rows = [np.fromiter(map(known.__getitem__, t.lower().split()), np.int64)
-                    for t in batch.column("text").to_pylist()]
+            rows = known.of([t.lower().split() for t in batch.column("text").to_pylist()])
             rows = [r[r > 0] if len(shared.value.languages) else r[:0] for r in rows]
             sizes = np.array([len(r) for r in rows])
             labels = best_paths(known.table[np.concatenate(rows)], sizes, penalty)
