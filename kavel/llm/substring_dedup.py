@@ -8,36 +8,33 @@ byte, so only true copies go.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm.frames import documents, keyed, plain_id, text_slices
-from kavel.llm.windows import Bucket, Windows, bucket_count, joined_spans, pack_windows, repeated_spans
+from kavel.llm.frames import documents, keyed, plain_id
+from kavel.llm.windows import Bucket, Windows, bucket_count, pack_windows, repeated_spans, with_spans
 
 
 def later_copies(bucket: Bucket) -> np.ndarray:
-    """Which windows equal one that starts earlier: in a smaller id, or before it in the same text."""
-    order = np.lexsort((bucket.starts, bucket.ids, bucket.hashes))
-    hashes = bucket.hashes[order]
-    same = np.concatenate(([False], hashes[1:] == hashes[:-1]))[:len(order)]
-    first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-    copies, firsts = order[same], first[same]
-    later = np.zeros(len(order), bool)
-    view, lo, hi = bucket.data, bucket.lo, bucket.hi
-    equal = np.fromiter((view[a:b] == view[c:d] for a, b, c, d in zip(
-        lo[copies].tolist(), hi[copies].tolist(), lo[firsts].tolist(), hi[firsts].tolist())), bool, len(copies))
-    moved = (bucket.ids[copies] != bucket.ids[firsts]) | (bucket.starts[copies] != bucket.starts[firsts])
-    later[copies] = equal & moved
-    for value in np.unique(bucket.hashes[copies[~equal]]):  # different windows with one hash
+    """The windows that equal one which starts earlier: in a smaller id, or before it in the same text."""
+    windows = bucket.repeated()
+    if not len(windows):
+        return windows
+    hashes, run = bucket.hashes[windows], bucket.run(windows)
+    ids, starts = bucket.ids[run], bucket.starts[run] + windows - bucket.first[run]
+    same = np.concatenate(([False], hashes[1:] == hashes[:-1]))
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(windows))))
+    data, lo, hi = bucket.data, bucket.lo[windows], bucket.hi[windows]
+    equal = np.fromiter((data[a:b] == data[c:d] for a, b, c, d in zip(
+        lo.tolist(), hi.tolist(), lo[first].tolist(), hi[first].tolist())), bool, len(windows))
+    later = equal & ((ids != ids[first]) | (starts != starts[first]))
+    for begin in np.unique(first[~equal]).tolist():  # different windows with one hash
         seen: dict[bytes, tuple[int, int]] = {}
-        for i in order[np.searchsorted(hashes, value):np.searchsorted(hashes, value, "right")].tolist():
-            place = (int(bucket.ids[i]), int(bucket.starts[i]))
-            later[i] = seen.setdefault(view[lo[i]:hi[i]], place) != place
-    return later
+        for i in range(begin, int(np.searchsorted(first, begin, "right"))):
+            later[i] = seen.setdefault(data[lo[i]:hi[i]], (ids[i], starts[i])) != (ids[i], starts[i])
+    return windows[later]
 
 
 def remove_repeated_words(docs: DataFrame, k: int = 20, id_column: str = "doc_id",
@@ -56,21 +53,16 @@ def remove_repeated_words(docs: DataFrame, k: int = 20, id_column: str = "doc_id
     texts = keyed(docs, id_column, text_column)
     spans = repeated_spans(pack_windows(texts, spec, bucket_count(texts, spec)), spec, later_copies)
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 8 << 20):
-            rows = []
-            for text, covered in zip(batch.column("text").cast(pa.binary()), batch.column("spans").to_pylist()):
-                words, kept, at, gone = text.as_py().split(), [], 0, 0
-                for lo, hi in joined_spans(covered):
-                    kept += words[at:lo]
-                    gone, at = gone + hi - lo, hi
-                rows.append((len(words), gone, b" ".join(kept + words[at:])))
-            n_words, removed, kept = zip(*rows)
-            yield pa.record_batch({"id": batch.column("id"), "n_words": pa.array(n_words, pa.int64()),
-                                   "n_removed": pa.array(removed, pa.int64()),
-                                   "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+    def keep(text: bytes, removed: list[tuple[int, int]]) -> tuple[int, int, str]:
+        words, kept, at = text.split(), [], 0
+        for lo, hi in removed:
+            kept += words[at:lo]
+            at = hi
+        kept += words[at:]
+        return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
-    judged = texts.join(spans, "id", "left").mapInArrow(keep, "id long, n_words long, n_removed long, kept string")
+    result = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+    judged = with_spans(texts, spans, keep, result, "id long, n_words long, n_removed long, kept string")
     return judged.select(plain_id(), "n_words", "n_removed", "kept")
 
 

@@ -1,27 +1,25 @@
 """Removal of byte strings that stand in an earlier document.
 
-Every 50-byte string reaches one bucket with its equals (see ``windows``).
-There the strings whose hash repeats are put in suffix order.  For each one,
-the nearest entry before it and after it in that order with a smaller document
-id is its best earlier match; the longer common prefix of the two is the
-longest previous factor.  Where that factor fills the whole string, the string
-is a later copy and its bytes go; the first document keeps them.
+Every 50-byte string reaches one bucket with its equals (see ``windows``).  Each
+stretch of strings that may have an earlier copy is judged from its start: the
+suffixes that begin alike are put in suffix order, where the nearest entry
+before and the nearest one after with a smaller document id are the best earlier
+matches.  The longer common prefix of the two is the longest previous factor.
+It settles as many strings as it is long; the next string after them is judged
+in the next round.  Later copies go, and the first document keeps its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm.frames import documents, keyed, plain_id, text_slices
-from kavel.llm.windows import Bucket, Windows, bucket_count, joined_spans, pack_windows, repeated_spans
-
-#: Suffixes that are ordered at a time; equal strings always share a part.
-PART = 400_000
+from kavel.llm.frames import documents, keyed, plain_id
+from kavel.llm.windows import Bucket, Windows, bucket_count, pack_windows, repeated_spans, with_spans
+#: Suffixes that are put in order at a time.
+PART = 100_000
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -39,49 +37,70 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return best
 
 
-def common_prefix(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of the byte rows ``a`` and ``b`` of ``keys``; 0 where ``b`` is -1."""
-    length, alike = np.zeros(len(a), np.int64), np.flatnonzero(b >= 0)
-    for column in range(keys.shape[1]):
-        alike = alike[keys[a[alike], column] == keys[b[alike], column]]
-        if not len(alike):
-            break
-        length[alike] = column + 1
-    return length
-
-
-def longest_previous_factors(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each byte row, the longest prefix that a row of a smaller id shares."""
-    n, width = strings.shape
-    padded = np.zeros((n, -(-width // 8) * 8), np.uint8)
-    padded[:, :width] = strings
-    order = np.lexsort(padded.view(">u8").T[::-1])
-    strings, ids = strings[order], ids[order]
-    place = np.arange(n)
-    before = previous_smaller(ids)
+def common_prefix(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bytes that the rows ``a`` and ``b`` begin with alike; 0 where ``b`` is -1."""
+    differ = rows[a] != rows[b]
+    length = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
+    return np.where(b >= 0, length, 0)
+
+
+def longest_previous_factors(rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each suffix, the longest prefix that it shares with one of a smaller id.
+
+    ``rows`` holds the bytes of the suffixes, a multiple of 8 for each, with
+    zeros after their ``sizes``.
+    """
+    order = np.lexsort(rows.view(">u8").T[::-1])
+    rows, sizes, ids = rows[order], sizes[order], ids[order]
+    place, last = np.arange(len(rows)), len(rows) - 1
     after = previous_smaller(ids[::-1])[::-1]
-    after = np.where(after >= 0, n - 1 - after, -1)
-    factors = np.empty(n, np.int64)
-    factors[order] = np.maximum(common_prefix(strings, place, before), common_prefix(strings, place, after))
+    longest = np.zeros(len(rows), np.int64)
+    for match in (previous_smaller(ids), np.where(after >= 0, last - after, -1)):
+        longest = np.maximum(longest, np.minimum(common_prefix(rows, place, match), np.minimum(sizes, sizes[match])))
+    factors = np.empty(len(rows), np.int64)
+    factors[order] = longest
     return factors
 
 
 def later_copies(bucket: Bucket, k: int) -> np.ndarray:
-    """Which ``k``-byte strings also start in a document with a smaller id."""
-    order = np.argsort(bucket.hashes)
-    hashes = bucket.hashes[order]
-    same = hashes[1:] == hashes[:-1]
-    repeats = order[np.concatenate((same, [False])) | np.concatenate(([False], same))] if len(order) else order
-    later = np.zeros(len(order), bool)
-    data = np.frombuffer(bucket.data, np.uint8)
-    parts = -(-len(repeats) // PART)
-    part = bucket.hashes[repeats] % np.uint64(max(1, parts))
-    for i in range(parts):
-        own = repeats[part == i]
-        if len(own):
-            strings = np.lib.stride_tricks.sliding_window_view(data, k)[bucket.lo[own]]
-            later[own] = longest_previous_factors(strings, bucket.ids[own]) >= k
-    return later
+    """The ``k``-byte strings that also start in a document with a smaller id."""
+    windows = bucket.repeated()
+    if not len(windows):
+        return windows
+    hashes, run = bucket.hashes[windows], bucket.run(windows)
+    ids = bucket.ids[run]
+    group = np.cumsum(np.concatenate(([False], hashes[1:] != hashes[:-1])))
+    head = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))  # the smallest id of each group
+    counts = np.append(bucket.first[1:], len(bucket.hashes)) - bucket.first
+    begin = bucket.begins[run] + windows - bucket.first[run]
+    size = counts[run] + k - 1 - (windows - bucket.first[run])  # bytes up to the end of the packed string
+    width = -(-int(size.max()) // 8) * 8
+    data = np.frombuffer(bucket.data + bytes(width), np.uint8)
+    view = np.lib.stride_tricks.sliding_window_view(data, width)
+    by_place = np.argsort(windows)
+    open_ = ids > ids[head][group]  # strings that may have an earlier copy
+    later = np.zeros(len(windows), bool)
+    while open_.any():
+        todo = by_place[open_[by_place]]
+        starts = todo[np.concatenate(([True], (np.diff(windows[todo]) != 1) | (np.diff(run[todo]) != 0)))]
+        wanted = np.zeros(len(head), bool)
+        wanted[group[starts]] = True
+        alike = np.flatnonzero(wanted[group])
+        factors = np.zeros(len(windows), np.int64)
+        # Suffixes that begin alike stay together, so the order can be made part by part.
+        for part in np.split(alike, np.searchsorted(group[alike], group[alike][PART::PART])):
+            if len(part):
+                rows = view[begin[part]]
+                rows[np.arange(width) >= size[part][:, None]] = 0
+                factors[part] = longest_previous_factors(rows, size[part], ids[part])
+        settled = np.maximum(0, factors[starts] - k + 1)  # strings within the factor, from its start on
+        reach = np.zeros(len(bucket.hashes) + 1, np.int32)
+        np.add.at(reach, windows[starts], 1)
+        np.add.at(reach, windows[starts] + settled, -1)
+        later |= np.cumsum(reach)[windows] > 0
+        open_[starts] = False
+        open_ &= ~later
+    return windows[later]
 
 
 def remove_repeated_bytes(docs: DataFrame, k: int = 50, id_column: str = "doc_id",
@@ -96,27 +115,20 @@ def remove_repeated_bytes(docs: DataFrame, k: int = 50, id_column: str = "doc_id
     counts as the smallest id.  Rows repeated with their id are one document.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    spec = Windows(k, min(12, k), words=False, repeats_in_text=False)
+    spec = Windows(k, min(8, k), words=False, repeats_in_text=False)
     texts = keyed(docs, id_column, text_column)
     packed = pack_windows(texts, spec, bucket_count(texts, spec))
     spans = repeated_spans(packed, spec, lambda bucket: later_copies(bucket, k))
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 8 << 20):
-            sizes, removed, left = [], [], []
-            for text, covered in zip(batch.column("text").cast(pa.binary()), batch.column("spans").to_pylist()):
-                data, gone = text.as_py(), joined_spans(covered)
-                cuts = [0, *(x for span in gone for x in span), len(data)]
-                sizes.append(len(data))
-                removed.append([{"lo": lo, "hi": hi} for lo, hi in gone])
-                left.append(b"".join([data[a:b] for a, b in zip(cuts[::2], cuts[1::2])]))
-            yield pa.record_batch({
-                "id": batch.column("id"), "n_bytes": pa.array(sizes, pa.int64()),
-                "removed": pa.array(removed, pa.list_(pa.struct({"lo": pa.int64(), "hi": pa.int64()}))),
-                "kept": pa.array(left, pa.binary())})
-
-    judged = texts.join(spans, "id", "left").mapInArrow(
-        keep, "id long, n_bytes long, removed array<struct<lo: long, hi: long>>, kept binary")
+    def keep(text: bytes, removed: list[tuple[int, int]]) -> tuple[int, list[dict[str, int]], bytes]:
+        cuts = [0, *(x for span in removed for x in span), len(text)]
+        return (len(text), [{"lo": lo, "hi": hi} for lo, hi in removed],
+                b"".join([text[a:b] for a, b in zip(cuts[::2], cuts[1::2])]))
+
+    result = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()),
+                        ("removed", pa.list_(pa.struct({"lo": pa.int64(), "hi": pa.int64()}))), ("kept", pa.binary())])
+    judged = with_spans(texts, spans, keep, result,
+                        "id long, n_bytes long, removed array<struct<lo: long, hi: long>>, kept binary")
     return judged.select(plain_id(), "n_bytes", "removed", "kept")
 
 

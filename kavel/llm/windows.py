@@ -31,7 +31,7 @@ _INVERSE = pow(_BASE, -1, 2 ** 64)
 _powers: dict[int, np.ndarray] = {}
 
 #: Bytes of text that are hashed at a time, and bytes that a task packs at a time.
-PIECE, PACK = 1 << 20, 40 << 20
+PIECE, PACK = 1 << 19, 24 << 20
 
 
 @dataclass(frozen=True)
@@ -200,8 +200,9 @@ def _packed(found: list, spec: Windows, buckets: int) -> pa.RecordBatch:
     rows = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         part = order[a:b]
-        head = np.stack((ids[part], starts[part], counts[part], sizes[part]))
-        rows.append(squeeze(np.int64(len(part)).tobytes() + head.tobytes()
+        head = np.stack((np.diff(ids[part], prepend=0), starts[part], counts[part], sizes[part]))
+        # Byte by byte place: the high bytes are nearly all zero and take no room.
+        rows.append(squeeze(np.int64(len(part)).tobytes() + head.view(np.uint8).reshape(-1, 8).T.tobytes()
                             + b"".join([texts[i] for i in part.tolist()])))
     return pa.record_batch({"bucket": pa.array(bucket[order][bounds[:-1]]), "packed": pa.array(rows, pa.binary())})
 
@@ -236,25 +237,52 @@ def pack_windows(docs: DataFrame, spec: Windows, buckets: int) -> DataFrame:
 
 @dataclass
 class Bucket:
-    """The windows of one bucket: hash, document and start of each, and its place in ``data``."""
+    """The windows of one bucket, numbered through its packed strings.
+
+    ``hashes`` has one entry for each window.  Packed string ``i`` has the
+    windows from ``first[i]``; it lies at ``begins[i]`` in ``data`` and belongs
+    to document ``ids[i]`` from unit ``starts[i]`` on.
+    """
 
     hashes: np.ndarray
+    first: np.ndarray
+    begins: np.ndarray
     ids: np.ndarray
     starts: np.ndarray
-    lo: np.ndarray
-    hi: np.ndarray
     data: bytes
+    lo: np.ndarray | None  # where each window lies in ``data``; None where units are bytes
+    hi: np.ndarray | None
+
+    def run(self, windows: np.ndarray) -> np.ndarray:
+        """The packed string of each window."""
+        return np.searchsorted(self.first, windows, "right") - 1
+
+    def repeated(self) -> np.ndarray:
+        """The windows whose hash occurs more than once, by hash, document and start."""
+        ordered = np.sort(self.hashes)
+        twice = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(twice):
+            return np.empty(0, np.int64)
+        likely = np.zeros(1 << 20, bool)
+        likely[twice >> np.uint64(44)] = True
+        found = np.flatnonzero(likely[self.hashes >> np.uint64(44)])
+        keys = self.hashes[found]
+        near = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
+        found = found[twice[near] == keys]
+        run = self.run(found)
+        return found[np.lexsort((self.starts[run] + found - self.first[run], self.ids[run], self.hashes[found]))]
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], spec: Windows) -> tuple[Bucket, list[np.ndarray]]:
-    parts, texts, known, at = [], [], [], 0
+    hashes, heads, places, texts, known, at = [], [], [], [], [], 0
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for blob in batch.column("packed"):
             raw = expand(blob.as_py())
             n = int(np.frombuffer(raw, np.int64, 1)[0])
-            ids, starts, counts, sizes = np.frombuffer(raw, np.int64, 4 * n, 8).reshape(4, n)
-            told = sizes == 0
+            planes = np.frombuffer(raw, np.uint8, 32 * n, 8).reshape(8, 4 * n)
+            ids, starts, counts, sizes = np.ascontiguousarray(planes.T).view(np.int64).reshape(4, n)
+            ids, told = np.cumsum(ids), sizes == 0
             if told.any():
                 known.append(np.stack((ids[told], starts[told], (starts + counts)[told])))
                 ids, starts, counts, sizes = (x[~told] for x in (ids, starts, counts, sizes))
@@ -263,37 +291,72 @@ def _unpacked(batches: Iterable[pa.RecordBatch], spec: Windows) -> tuple[Bucket,
                 continue
             if spec.words:
                 cuts = np.concatenate(([0], np.cumsum(sizes))).tolist()
-                data = b" ".join([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
-            units = Units(data, spec.words)
-            begins = np.concatenate(([0], np.cumsum(counts + spec.k - 1)))[:-1]
-            step = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-            unit = np.repeat(begins, counts) + step
-            parts.append((units.hashes(SliceHash(data), spec.k)[unit], np.repeat(ids, counts),
-                          np.repeat(starts, counts) + step, units.start(unit) + at, units.stop(unit + spec.k) + at))
+                data = b" ".join([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]) + b" "
+                sizes = sizes + 1
+            units = Units(data[:-1] if spec.words else data, spec.words)
+            inside = np.ones(units.n, bool)  # all units but the last k - 1 of each string start a window
+            ends = np.cumsum(counts + spec.k - 1)
+            for i in range(1, spec.k):
+                inside[ends - i] = False
+            inside = inside[:units.n - spec.k + 1]
+            hashes.append(units.hashes(SliceHash(data), spec.k)[inside])
+            if spec.words:
+                window = np.flatnonzero(inside)
+                places.append((units.start(window) + at, units.stop(window + spec.k) + at))
+            heads.append((counts, ids, starts, np.cumsum(sizes) - sizes + at))
             texts.append(data)
             at += len(data)
-    empty = [np.empty(0, np.uint64)] + [np.empty(0, np.int64)] * 4
-    return Bucket(*(np.concatenate(x) for x in (zip(*parts) if parts else zip(empty))), b"".join(texts)), known
+    none = np.empty(0, np.int64)
+    counts, ids, starts, begins = (np.concatenate(x) for x in zip(*heads)) if heads else [none] * 4
+    lo, hi = (np.concatenate(x) for x in zip(*places)) if places else (None, None)
+    return Bucket(np.concatenate(hashes) if hashes else np.empty(0, np.uint64), np.cumsum(counts) - counts, begins,
+                  ids, starts, b"".join(texts), lo, hi), known
 
 
 def repeated_spans(packed: DataFrame, spec: Windows, later: Callable[[Bucket], np.ndarray]) -> DataFrame:
     """``(id, spans)``: the unit spans of each document that later copies of windows cover.
 
-    ``later`` gets the windows of a bucket and tells which have an earlier copy.
+    ``later`` gets the windows of a bucket and returns those that have an earlier copy.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, known = _unpacked(batches, spec)
-        hit = later(bucket)
-        told = np.concatenate([*known, np.stack((bucket.ids[hit], bucket.starts[hit], bucket.starts[hit] + 1))], axis=1)
-        ids, lo, hi = merged(*told)
+        hit = np.sort(later(bucket))
+        run = bucket.run(hit)
+        # Neighbouring windows of one packed string make one span.
+        fresh = np.flatnonzero(np.diff(run, prepend=-1).astype(bool) | (np.diff(hit, prepend=-2) != 1))
+        size = np.diff(np.append(fresh, len(hit)))
+        run, start = run[fresh], hit[fresh]
+        start = bucket.starts[run] + start - bucket.first[run]
+        ids, lo, hi = merged(*np.concatenate([*known, np.stack((bucket.ids[run], start, start + size))], axis=1))
         yield pa.record_batch({"id": ids, "lo": lo, "hi": hi + spec.k - 1})
 
     spans = packed.groupBy("bucket").applyInArrow(judge, "id long, lo long, hi long")
     return spans.groupBy("id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 
-def bucket_count(docs: DataFrame, spec: Windows, packed_bytes: int = 8 << 20) -> int:
+def with_spans(texts: DataFrame, spans: DataFrame, keep: Callable[[bytes, list[tuple[int, int]]], tuple],
+               result: pa.Schema, schema: str) -> DataFrame:
+    """``id`` and what ``keep`` makes of each text and its spans; texts are compressed on their way."""
+
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeezed = zstandard.ZstdCompressor(level=3).compress
+        for batch in text_slices(batches, 4 << 20):
+            packed = [squeezed(t.as_buffer()) for t in batch.column("text").cast(pa.binary())]
+            yield pa.record_batch({"id": batch.column("id"), "text": pa.array(packed, pa.binary())})
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expanded = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for part in text_slices([batch], 1 << 20):
+                rows = [(key, *keep(expanded(text), joined_spans(own))) for key, text, own in zip(
+                    part.column("id").to_pylist(), part.column("text").to_pylist(), part.column("spans").to_pylist())]
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), result)], schema=result)
+
+    return texts.mapInArrow(squeeze, "id long, text binary").join(spans, "id", "left").mapInArrow(expand, schema)
+
+
+def bucket_count(docs: DataFrame, spec: Windows, packed_bytes: int = 6 << 20) -> int:
     """As many buckets as keep each at about ``packed_bytes`` of packed strings."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spread = 1 + 2 * (spec.k - 1) / (spec.k - spec.m + 2)
