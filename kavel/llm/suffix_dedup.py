@@ -74,7 +74,8 @@ def later_copies(bucket: Bucket, k: int) -> np.ndarray:
     counts = np.append(bucket.first[1:], len(bucket.hashes)) - bucket.first
     begin = bucket.begins[run] + windows - bucket.first[run]
     size = counts[run] + k - 1 - (windows - bucket.first[run])  # bytes up to the end of the packed string
-    width = -(-int(size.max()) // 8) * 8
+    width = -(-2 * k // 8) * 8  # longer factors are settled in several rounds
+    size = np.minimum(size, width)
     data = np.frombuffer(bucket.data + bytes(width), np.uint8)
     view = np.lib.stride_tricks.sliding_window_view(data, width)
     by_place = np.argsort(windows)
@@ -93,12 +94,13 @@ def later_copies(bucket: Bucket, k: int) -> np.ndarray:
                 rows = view[begin[part]]
                 rows[np.arange(width) >= size[part][:, None]] = 0
                 factors[part] = longest_previous_factors(rows, size[part], ids[part])
-        settled = np.maximum(0, factors[starts] - k + 1)  # strings within the factor, from its start on
-        reach = np.zeros(len(bucket.hashes) + 1, np.int32)
-        np.add.at(reach, windows[starts], 1)
-        np.add.at(reach, windows[starts] + settled, -1)
-        later |= np.cumsum(reach)[windows] > 0
-        open_[starts] = False
+        judged = alike[open_[alike]]
+        settled = np.maximum(0, factors[judged] - k + 1)  # strings within the factor, from its start on
+        place = np.searchsorted(windows[by_place], windows[judged])
+        reach = np.bincount(place, minlength=len(windows) + 1)
+        reach -= np.bincount(np.searchsorted(windows[by_place], windows[judged] + settled), minlength=len(reach))
+        later[by_place] |= np.cumsum(reach)[:-1] > 0
+        open_[judged] = False
         open_ &= ~later
     return windows[later]
 
