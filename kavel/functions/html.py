@@ -97,9 +97,15 @@ class PageReader:
         self._title_seen = False
         self.hrefs: list[str] = []
         self.about: dict[str, str | None] = {"Titel": None, "Postcode": None, "Buurt": None}
-        self.history: list[tuple[str, str | None]] = []
-        self.features: list[tuple[str, str | None]] = []
-        self.features_all: list[tuple[str, str | None]] = []
+        # Pairs in the order in which their elements open; those without a label don't count.
+        self.pairs: dict[str, list[dict]] = {"history": [], "features": [], "features_all": []}
+
+    def _found(self, part: str) -> list[tuple[str, str | None]]:
+        return [(p["key"], p["value"]) for p in self.pairs[part] if p["key"]]
+
+    history = property(lambda self: self._found("history"))
+    features = property(lambda self: self._found("features"))
+    features_all = property(lambda self: self._found("features_all"))
 
     # -- element stack -------------------------------------------------
     def _pop_to(self, index: int) -> None:
@@ -184,16 +190,20 @@ class PageReader:
         tag = el.tag
         if tag == "div" and parent_ctx & IN_HISTORY_DL:
             el.pair = {"kind": "history", "key": None, "value": None, "dt": None, "dd": None}
+            self.pairs["history"].append(el.pair)
             self.holders.append(el)
         elif tag == "dl" and parent_ctx & IN_FEATURES_DIV:
             el.pair = {"kind": "features", "key": None, "value": None, "dt": None, "dd": None}
+            self.pairs["features"].append(el.pair)
             self.holders.append(el)
         elif (tag == "dt" or tag == "dd") and self.holders:
             for holder in self.holders:
                 if holder.pair[tag] is None:
                     holder.pair[tag] = el
                 if tag == "dt" and holder.pair["kind"] == "features":
-                    holder.pair.setdefault("all", []).append({"dt": el, "key": None, "value": None})
+                    each = {"dt": el, "key": None, "value": None}
+                    holder.pair.setdefault("all", []).append(each)
+                    self.pairs["features_all"].append(each)
 
     def _close(self, el: _El) -> None:
         if el.tag == "title":
@@ -202,13 +212,6 @@ class PageReader:
                 raise _StopReading
         if el.pair is not None:
             self.holders.remove(el)
-            key, value = el.pair["key"], el.pair["value"]
-            if key:
-                target = self.history if el.pair["kind"] == "history" else self.features
-                target.append((key, value))
-            for each in el.pair.get("all", ()):
-                if each["key"]:
-                    self.features_all.append((each["key"], each["value"]))
 
     def _text_of(self, top: _El, data: str) -> None:
         """Route a direct text node of ``top`` to the parts it belongs to."""
@@ -256,25 +259,24 @@ _TOKEN = re.compile(r"""
   | </(?P<end>[a-zA-Z][^\t\n\f\r />]*)[^>]*>
   | <(?P<start>[a-zA-Z][^\t\n\f\r />]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
 """, re.S | re.X)
-_ATTR = re.compile(r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+# An attribute: a name, then optionally "=" and a quoted or bare value.
+_ATTRIBUTE = re.compile(r"""
+    [\s/]*(?P<name>[^\s/>][^\s/>=]*)
+    (?:\s*=\s*(?:"(?P<double>[^"]*)"?|'(?P<single>[^']*)'?|(?P<bare>[^\s>]*)))?
+""", re.X)
 _RAW_TEXT = ("script", "style")
 # A final "/" closes the tag only after whitespace, a quote or the tag name;
 # in "href=/a/" it belongs to the unquoted value.
 _SELF_CLOSING = re.compile(r"""(^|[\s"'])/\s*$""")
 
 
-def _attributes(text: str):
-    out = []
-    for m in _ATTR.finditer(" " + text):
-        name, rest, value = m.group(1), m.group(2), m.group(3)
-        if not rest:
-            value = None
-        elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-            value = value[1:-1]
-        if value and "&" in value:
-            value = unescape(value)
-        out.append((name.lower(), value))
-    return out
+def _attributes(text: str) -> list[tuple[str, str]]:
+    """Names and values of a start tag; a missing value is empty, and of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(text):
+        value = m["double"] or m["single"] or m["bare"] or ""
+        found.setdefault(m["name"].lower(), unescape(value) if "&" in value else value)
+    return list(found.items())
 
 
 def _feed(reader: "PageReader", html: str) -> None:

@@ -120,7 +120,7 @@ def building_year(text) -> Column:
     return F.when(year.between(1, 9999), _valid_date(year, F.lit(1), F.lit(1)))
 
 
-_STAMP = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_STAMP = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def scrape_time(text) -> Column:

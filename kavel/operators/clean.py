@@ -170,11 +170,6 @@ def typed_records(decoded: DataFrame, full_city: bool = False) -> DataFrame:
     return settled(staged)
 
 
-def typed_queue(queue: DataFrame) -> DataFrame:
-    """``typed_records`` of a record-queue table."""
-    return typed_records(decode_record_messages(queue))
-
-
 def decoded_ok(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("record").isNotNull())
 

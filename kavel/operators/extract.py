@@ -22,9 +22,19 @@ OUTAGE_TITLE = "Storing"
 DETAIL_PREFIX = "/detail/"
 
 
+# Parts of a page in which a title tag is only text, and the first title element.
+NO_MARKUP = r"(?is)<!--.*?(?:--!?>|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+TITLE_ELEMENT = r"(?is)<title(?=[\s/>]).*?(?:</title|\z)"
+
+
 def page_titles(captures: DataFrame, keep=("capture_id", "kind")) -> DataFrame:
-    """``keep`` columns plus the first ``<title>`` text of each page."""
-    return read_pages(captures.select(*keep, "html"), ["title"],
+    """``keep`` columns plus the first ``<title>`` text of each page.
+
+    The title element is cut out before the page reader runs, so whole pages
+    stay out of Python.
+    """
+    element = F.regexp_substr(F.regexp_replace("html", NO_MARKUP, ""), F.lit(TITLE_ELEMENT))
+    return read_pages(captures.select(*keep, element.alias("html")), ["title"],
                       layout=DEFAULT_LAYOUT)
 
 
@@ -49,12 +59,6 @@ def extract_result_links(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOU
     return read.select(*keep, F.posexplode("hrefs").alias("pos", "href"))
 
 
-def detail_links(result_links: DataFrame, keep=("capture_id",)) -> DataFrame:
-    """Distinct detail hrefs per page (case-sensitive ``/detail/`` prefix)."""
-    return result_links.where(F.col("href").startswith(DETAIL_PREFIX)) \
-        .select(*keep, "href").distinct()
-
-
 def page_detail_links(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT,
                       keep=("capture_id",)) -> DataFrame:
     """Detail hrefs of each search page, de-duplicated within the page.
@@ -75,7 +79,7 @@ def identify_listings(captures: DataFrame) -> DataFrame:
         "capture_id",
         url_id("url").alias("funda_id"),
         "url",
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("scraped_at"),
+        F.substring(F.col("fetched_at").cast("string"), 1, 19).alias("scraped_at"),
     )
 
 
@@ -137,7 +141,7 @@ def assemble_records(captures: DataFrame, all_pairs: bool = False) -> DataFrame:
     ident = pages.select(
         "capture_id", "url", "html",
         url_id("url").alias("_fid"),
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("_at"),
+        F.substring(F.col("fetched_at").cast("string"), 1, 19).alias("_at"),
     )
     features = "features_all" if all_pairs else "features"
     read = read_pages(ident, ["Titel", "Postcode", "Buurt", "history", features])

@@ -37,14 +37,13 @@ def listing_keys(listings: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """``(funda_id, label)``: the least funda_id reachable through shared keys."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     edges = edges.join(shared.select("key"), "key", "left_semi").checkpoint()
     labels = edges.select("funda_id", F.col("funda_id").alias("label")).distinct().checkpoint()
-    rounds = 0
     while True:
         key_min = edges.join(labels, "funda_id").groupBy("key").agg(F.min("label").alias("kl"))
         spread_labels = edges.join(key_min, "key").groupBy("funda_id").agg(F.min("kl").alias("label"))
@@ -60,8 +59,7 @@ def connected_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFra
         changed = fresh.alias("n").join(labels.alias("o"), "funda_id") \
             .where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = fresh
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

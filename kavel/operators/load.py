@@ -82,6 +82,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def next_number(spark: SparkSession, folder: str, name: str) -> int:
+    """The next free number ``n`` of the sub-folders ``<name>=<n>``.
+
+    A sub-folder without Spark's success marker is an attempt that broke off;
+    its number is given out again and its content replaced.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 0
+    done = [-1]
+    for status in fs.listStatus(root):
+        key, _, number = status.getPath().getName().partition("=")
+        if key == name and number.isdigit() and _exists(spark, f"{folder}/{key}={number}/_SUCCESS"):
+            done.append(int(number))
+    return max(done) + 1
+
+
 class ListingsTable:
     """The insert-only listings table: a stored base plus appended loads."""
 
@@ -107,6 +126,9 @@ class ListingsTable:
             added = added.where(F.col("batch_id") < before_batch)
         return base.unionByName(added.drop("batch_id"))
 
+    def next_batch(self) -> int:
+        return next_number(self.spark, self.appends_path, "batch_id")
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         return to_exposed(self.read_stored(before_batch))
 

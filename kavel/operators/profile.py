@@ -26,7 +26,7 @@ def rescrape_duplicates(decoded: DataFrame) -> DataFrame:
     rows = with_funda_id(decoded)
     per_id = rows.groupBy("funda_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_distinct("value").alias("n_distinct_values"),
+        F.count_distinct(F.sha2("value", 256)).alias("n_distinct_values"),
         F.count_distinct(F.col("record")["Laatste vraagprijs"]).alias("n_distinct_prices"),
         F.min("enqueued_at").alias("first_enqueued_at"),
         F.max("enqueued_at").alias("last_enqueued_at"),
@@ -70,7 +70,7 @@ def misc_feature_keys(listings: DataFrame) -> DataFrame:
     return entries.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_listings"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_distinct("value").alias("n_distinct_values"),
+        F.count_distinct(F.sha2("value", 256)).alias("n_distinct_values"),
     )
 
 

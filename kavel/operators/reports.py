@@ -40,16 +40,9 @@ def qualifies(listings: DataFrame, cities=SEARCHED_CITIES) -> DataFrame:
     return listings.where(cond)
 
 
-def market_base(listings: DataFrame, cities=SEARCHED_CITIES, limit: int | None = None) -> DataFrame:
-    """The report base; all qualifying rows unless ``limit`` asks for a cut.
-
-    A cut, when asked for, takes the first rows by ``funda_id`` so that it is
-    reproducible.
-    """
-    base = qualifies(listings, cities).select(*BASE_COLUMNS)
-    if limit is not None:
-        base = base.orderBy("funda_id").limit(limit)
-    return base
+def market_base(listings: DataFrame, cities=SEARCHED_CITIES) -> DataFrame:
+    """The report base: all qualifying rows."""
+    return qualifies(listings, cities).select(*BASE_COLUMNS)
 
 
 def add_periods(base: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Every job takes the session and the folder holding the ``<table>.parquet``
 inputs, and returns a DataFrame.  Jobs with side outputs (message folders,
 reject logs, appended loads) write them below ``out_dir``, by default a fresh
-folder under the session's checkpoint root; rerunning a job with the same
-``out_dir`` is idempotent.
+folder under the session's checkpoint root.  Loads and crawls add to what
+earlier runs left in the same ``out_dir``; other jobs replace their output.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kavel.operators import clean, discover, extract, health, load, profile, reports
 from kavel.plans import common as C
 from kavel.session import new_work_dir
+from kavel.sources import messages as M
 from kavel.sources import tables
 from kavel.sources.messages import (
     encode_link_messages, encode_record_messages, write_text_messages,
@@ -385,19 +386,25 @@ def _seen(spark, base, out):
     seen = tables.read_table(C.session(spark), base, "seen_links")
     appended = f"{out}/seen_appended"
     if load._exists(spark, appended):
-        seen = seen.unionByName(spark.read.schema("url string").parquet(appended))
+        seen = seen.unionByName(spark.read.schema("url string, run long").parquet(appended).select("url"))
     return seen
 
 
+def _run(spark, out):
+    """The number of this crawl; one that broke off before its urls were marked as seen is repeated."""
+    return load.next_number(C.session(spark), f"{out}/seen_appended", "run")
+
+
 def drop_seen_links(spark, base, out_dir=None):
     """First page of every new detail link; the emitted hrefs extend the seen set."""
     out = _out(spark, "drop_seen_links", out_dir)
+    run = _run(spark, out)
     caps = C.captures(spark, base).select("capture_id", "kind", "fetched_at", "html")
     links = discover.drop_stored_links(
         extract.page_detail_links(caps, keep=("capture_id", "fetched_at")),
         C.stored_listings(spark, base))
-    emitted = _stage(discover.drop_seen_links(links, _seen(spark, base, out)), f"{out}/emitted")
-    emitted.select(F.col("href").alias("url")).write.mode("append").parquet(f"{out}/seen_appended")
+    emitted = _stage(discover.drop_seen_links(links, _seen(spark, base, out)), f"{out}/emitted/run={run}")
+    emitted.select(F.col("href").alias("url")).write.mode("overwrite").parquet(f"{out}/seen_appended/run={run}")
     return emitted
 
 
@@ -405,15 +412,18 @@ def crawl_frontier(spark, base, out_dir=None):
     """The crawler job: new link messages, an extended seen set, discovery counts.
 
     Side outputs below ``out_dir``: ``messages`` (JSON link messages, one per
-    line), ``seen_appended`` (the new urls), ``discovery_counts``.
+    line), ``seen_appended`` (the new urls), ``discovery_counts``; each run adds a
+    ``run=<n>`` folder to them.  The urls are marked as seen last, so a run that
+    broke off is repeated whole.
     """
     out = _out(spark, "crawl_frontier", out_dir)
+    run = _run(spark, out)
     rows = discover.frontier(C.search_links(spark, base), C.stored_listings(spark, base),
                              _seen(spark, base, out))
-    emitted = _stage(rows, f"{out}/frontier_run")
-    write_text_messages(encode_link_messages(emitted), f"{out}/messages")
-    health.discovery_counts(emitted).write.mode("overwrite").parquet(f"{out}/discovery_counts")
-    emitted.select("url").write.mode("append").parquet(f"{out}/seen_appended")
+    emitted = _stage(rows, f"{out}/frontier/run={run}")
+    write_text_messages(encode_link_messages(emitted), f"{out}/messages/run={run}")
+    health.discovery_counts(emitted).write.mode("overwrite").parquet(f"{out}/discovery_counts/run={run}")
+    emitted.select("url").write.mode("overwrite").parquet(f"{out}/seen_appended/run={run}")
     return emitted
 
 
@@ -492,22 +502,29 @@ def _load(spark, typed: DataFrame, table: load.ListingsTable, out: str, batch_id
     return {"outcome": "success", "n_rows": n_rows}
 
 
-def write_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-batch"):
+def write_listings(spark, base, out_dir=None, batch_id=None, worker="Writer-batch", messages=None):
     """The writer job over the whole record queue; returns the table after the load.
 
-    Side outputs below ``out_dir``: ``table`` (appended loads), ``rejects``,
-    ``quarantine`` (undecodable messages as received), ``load_log``.  Replaying the same batch leaves the table unchanged.
+    ``messages`` names a folder of record messages, as the scraper job writes
+    them, to load instead of the queue table.  Side outputs below ``out_dir``:
+    ``table`` (appended loads), ``rejects``, ``quarantine`` (undecodable
+    messages as received), ``load_log``.  Every run adds a load of its own with
+    the ids that are not stored yet; an explicit ``batch_id`` replaces that load.
     """
     out = _out(spark, "write_listings", out_dir)
     table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
-    _load(spark, _typed(spark, base), table, out, batch_id, worker, load.FIRST_WINS_ORDER)
+    batch_id = table.next_batch() if batch_id is None else batch_id
+    typed = _typed(spark, base) if messages is None else clean.typed_records(
+        M.decode_record_messages(M.read_record_messages(C.session(spark), messages, worker)))
+    _load(spark, typed, table, out, batch_id, worker, load.FIRST_WINS_ORDER)
     return table.read()
 
 
-def insert_new_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-batch"):
+def insert_new_listings(spark, base, out_dir=None, batch_id=None, worker="Writer-batch"):
     """Only the rows one load appends (the first valid record of each new id)."""
     out = _out(spark, "insert_new_listings", out_dir)
     table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
+    batch_id = table.next_batch() if batch_id is None else batch_id
     _load(spark, _typed(spark, base), table, out, batch_id, worker, load.FIRST_WINS_ORDER)
     appended = spark.read.schema(table.read_stored().schema) \
         .parquet(f"{out}/table/batch_id={batch_id}")
@@ -520,7 +537,7 @@ def assign_listing_ids(spark, base):
     return new.select("funda_id", "id")
 
 
-def pages_to_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-pages"):
+def pages_to_listings(spark, base, out_dir=None, batch_id=None, worker="Writer-pages"):
     """From stored detail pages straight to the loaded listings table.
 
     Each scraped record is treated as a message whose value is its JSON text
@@ -536,6 +553,7 @@ def pages_to_listings(spark, base, out_dir=None, batch_id=0, worker="Writer-page
         "record")
     typed = clean.typed_records(messages)
     table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
+    batch_id = table.next_batch() if batch_id is None else batch_id
     _load(spark, typed, table, out, batch_id, worker, ("scraped_at", "url", "msg_id"))
     return table.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavel.operators import clean, extract
+from kavel.operators.load import ListingsTable
 from kavel.operators.reports import market_periods
 from kavel.session import configure
 from kavel.sources import tables
@@ -50,8 +51,16 @@ def listings(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_listings(session(spark), base)
 
 
+#: Session setting that names a folder of appended loads (``<out_dir>/table`` of the
+#: writer jobs); reports, discovery and backlog then read them with the stored table.
+LOADS_CONF = "kavel.listings.loads"
+
+
 def stored_listings(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(session(spark), base, "listings")
+    loads = session(spark).conf.get(LOADS_CONF, None)
+    if not loads:
+        return tables.read_table(spark, base, "listings")
+    return ListingsTable(spark, tables.table_path(base, "listings"), loads).read_stored()
 
 
 def periods(spark: SparkSession, base: str) -> DataFrame:

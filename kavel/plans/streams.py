@@ -49,7 +49,7 @@ def monthly_sales_stream(spark, base, out_dir=None, max_files_per_trigger=None):
     C.session(spark)
     run_writer(spark, tables.table_path(base, "record_queue"), tables.table_path(base, "listings"),
                out, max_files_per_trigger=max_files_per_trigger, with_sales=True)
-    return latest_monthly_sales(spark, out)
+    return latest_monthly_sales(spark, out, tables.table_path(base, "listings"))
 
 
 def status_counts_windowed(spark, base, out_dir=None, max_files_per_trigger=None):

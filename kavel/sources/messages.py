@@ -7,8 +7,9 @@ message per line in text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kavel.schemas import RAW_MAP
 
@@ -29,7 +30,8 @@ def decode_link_messages(links: DataFrame) -> DataFrame:
     """
     doc = F.try_parse_json("value")
     parsed = links.select("enqueued_at", "value", doc.alias("_doc"))
-    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)) \
+        & json_object("value").isNotNull()
     out = parsed.select(
         "enqueued_at", "value",
         _string_member(F.col("_doc"), "sender"),
@@ -50,11 +52,22 @@ def decode_record_messages(queue: DataFrame) -> DataFrame:
     """
     decoded = queue.select(
         "msg_id", "enqueued_at", "worker", "value",
-        F.from_json("value", RAW_MAP).alias("record"),
+        json_object("value").alias("record"),
     )
     return settled(decoded)
 
 
+def json_object(column: str):
+    """The one JSON object that a text holds, as a string map, else null.
+
+    Read as the only element of an array, so text after the object, which a
+    JSON reader would ignore, is noticed; single quotes are not accepted.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(RAW_MAP),
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, F.get(whole, 0))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` with its columns computed before any later filter is applied.
 
@@ -80,6 +93,23 @@ def encode_record_messages(records: DataFrame, key: str = "capture_id") -> DataF
     return records.select(key, F.to_json("record", {"ignoreNullFields": "false"}).alias("value"))
 
 
+def read_text_messages(spark: SparkSession, path: str) -> DataFrame:
+    """``value`` and ``enqueued_at`` (when its file was written) of the messages below ``path``."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select("value", F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("enqueued_at"))
+
+
+def read_link_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of link messages in the layout of the link queue."""
+    return read_text_messages(spark, path).select("enqueued_at", "value")
+
+
+def read_record_messages(spark: SparkSession, path: str, worker: str) -> DataFrame:
+    """A folder of record messages in the layout of the record queue; a hash of the text is its id."""
+    return read_text_messages(spark, path).select(
+        F.xxhash64("value").alias("msg_id"), "enqueued_at", F.lit(worker).alias("worker"), "value")
+
+
 def write_text_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the ``value`` column as text files, one message per line."""
     messages.select("value").write.mode(mode).text(path)
@@ -88,4 +118,5 @@ def write_text_messages(messages: DataFrame, path: str, mode: str = "overwrite")
 __all__ = [
     "decode_link_messages", "decode_record_messages",
     "encode_link_messages", "encode_record_messages", "write_text_messages",
+    "read_link_messages", "read_record_messages",
 ]

@@ -44,11 +44,6 @@ def parse_misc(col: str = "misc_data"):
     return F.from_json(F.col(col), RAW_MAP)
 
 
-def read_listings_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The listings table exactly as stored (``misc_data`` as JSON text)."""
-    return spark.read.schema(schemas.LISTINGS).parquet(path)
-
-
 def read_listings(spark: SparkSession, base: str) -> DataFrame:
     """The stored listings with ``misc_data`` parsed into a map."""
     stored = read_table(spark, base, "listings")

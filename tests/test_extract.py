@@ -200,3 +200,17 @@ def test_reader_text_is_first_direct_text_node():
     assert r.about["Titel"] == " na"
     assert r.about["Postcode"] == " 5011 AB Tilburg "
     assert r.history == [(" ", "spatie als sleutel")]
+
+
+def test_attributes_without_a_value_and_repeated_ones():
+    page = read_page('<div class="flex flex-col gap-3 mt-4"><a href>a</a><a href=/b/ HREF="/c/">b</a>'
+                     "<a class=x href = '/d?a=1&amp;b=2'>c</a></div>")
+    assert page.hrefs == ["", "/b/", "/d?a=1&b=2"]
+
+
+def test_nested_pairs_keep_document_order_and_a_cut_page_keeps_its_last_pair():
+    page = read_page('<section class="mt-6 border-b border-neutral-20"><dl><div><dt>a</dt><dd>1</dd>'
+                     "<div><dt>b</dt><dd>2</dd></div></div><div><dt>c</dt><dd>3")
+    assert page.history == [("a", "1"), ("b", "2"), ("c", "3")]
+    page = read_page('<section id="features"><div><dl><dt>x</dt><dd><span>4</span>')
+    assert page.features == [("x", "4")]

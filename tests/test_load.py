@@ -57,8 +57,28 @@ def test_replay_changes_nothing(spark, tables_dir, tmp_path):
     first = sorted(map(str, batch.write_listings(spark, tables_dir, out_dir=out).collect()))
     second = sorted(map(str, batch.write_listings(spark, tables_dir, out_dir=out).collect()))
     assert first == second
-    again = batch.insert_new_listings(spark, tables_dir, out_dir=out, batch_id=1)
-    assert again.count() == 0
+    assert batch.insert_new_listings(spark, tables_dir, out_dir=out).count() == 0
+
+
+def test_later_loads_keep_earlier_ones(spark, tables_dir, tmp_path):
+    whole = spark.read.parquet(f"{tables_dir}/record_queue.parquet")
+    out = str(tmp_path / "run")
+    for part in (0, 1):
+        half = str(tmp_path / f"half{part}")
+        spark.read.parquet(f"{tables_dir}/listings.parquet").write.parquet(f"{half}/listings.parquet")
+        whole.where(F.col("msg_id") % 2 == part).write.parquet(f"{half}/record_queue.parquet")
+        table = batch.write_listings(spark, half, out_dir=out)
+    assert sorted(r["funda_id"] for r in table.collect()) == ["1", "2", "3", "5"]
+
+
+def test_an_attempt_that_broke_off_is_replaced(spark, tmp_path):
+    folder = tmp_path / "loads"
+    assert load.next_number(spark, str(folder), "batch_id") == 0
+    for name, done in (("batch_id=0", True), ("batch_id=1", False)):
+        (folder / name).mkdir(parents=True)
+        if done:
+            (folder / name / "_SUCCESS").touch()
+    assert load.next_number(spark, str(folder), "batch_id") == 1
 
 
 def test_ids_are_stable_distinct_and_never_stored(spark, tables_dir, tmp_path):
