@@ -202,14 +202,19 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_co
     no language.  Every row gives one row, repeated ones and those with a null
     id too; other columns are ignored, and an empty table gives an empty result.
     """
+    texts = keyed(docs, id_column, text_column)
+    result = "id long, lang_pred string, score double, spans array<struct<lang: string, first: int, words: int>>"
+    if not model.languages:
+        return texts.select(plain_id(), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                            F.array().cast("array<struct<lang: string, first: int, words: int>>").alias("spans"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = np.array([*model.languages, UNKNOWN], object)
+    names = np.array(model.languages, object)
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordScores(shared.value)
         for batch in text_slices(batches, 4 << 20):
             rows = known.of([t.lower().split() for t in batch.column("text").to_pylist()])
-            rows = [r[r > 0] if len(shared.value.languages) else r[:0] for r in rows]
+            rows = [r[r > 0] for r in rows]
             sizes = np.array([len(r) for r in rows])
             labels = best_paths(known.table[np.concatenate(rows)], sizes, penalty)
             preds, scores, spans, at = [], [], [], 0
@@ -226,9 +231,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, id_co
             yield pa.record_batch({"id": batch.column("id"), "lang_pred": pa.array(preds, pa.string()),
                                    "score": pa.array(scores, pa.float64()), "spans": pa.array(spans, kind)})
 
-    return keyed(docs, id_column, text_column).mapInArrow(
-        each, "id long, lang_pred string, score double, spans array<struct<lang: string, first: int, words: int>>"
-    ).select(plain_id(), "lang_pred", "score", "spans")
+    return texts.mapInArrow(each, result).select(plain_id(), "lang_pred", "score", "spans")
 
 
 def held_out(doc_id):
