@@ -170,11 +170,13 @@ def start_writer(spark: SparkSession, queue_path: str, listings_path: str, out_d
     return start(writer, f"{out_dir}/checkpoint", processing_time)
 
 
-def latest_monthly_sales(spark: SparkSession, out_dir: str, base_path: str) -> DataFrame:
-    """The counts after the last load, or those of the stored table before any."""
+def latest_monthly_sales(spark: SparkSession, out_dir: str, base_path: str | None = None) -> DataFrame:
+    """The counts after the last load; before any, those of the stored table at ``base_path``."""
     from pyspark.sql.types import StructType
     snaps = read_batches(spark, out_dir, "monthly_sales", StructType.fromDDL(SALES_SCHEMA))
-    if snaps is None:  # no message yet
+    if snaps is None and base_path is None:
+        return spark.createDataFrame([], SALES_SCHEMA)
+    if snaps is None:
         return reports.monthly_sales(reports.market_periods(spark.read.schema(schemas.LISTINGS).parquet(base_path)))
     last = snaps.agg(F.max("batch_id")).scalar()
     return snaps.where(F.col("batch_id") == last).drop("batch_id")
