@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from kavel.llm.frames import documents, keyed, plain_id
 from kavel.llm.windows import Bucket, Windows, bucket_count, pack_windows, repeated_spans, with_spans
-#: Suffixes that are put in order at a time.
-PART = 100_000
+
+#: Suffixes that are put in order at a time, and strings that are judged at a time.
+PART, JUDGED = 25_000, 1_000_000
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -65,29 +66,44 @@ def longest_previous_factors(rows: np.ndarray, sizes: np.ndarray, ids: np.ndarra
 def later_copies(bucket: Bucket, k: int) -> np.ndarray:
     """The ``k``-byte strings that also start in a document with a smaller id."""
     windows = bucket.repeated()
-    if not len(windows):
-        return windows
-    hashes, run = bucket.hashes[windows], bucket.run(windows)
-    ids = bucket.ids[run]
-    group = np.cumsum(np.concatenate(([False], hashes[1:] != hashes[:-1])))
-    head = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))  # the smallest id of each group
+    hashes, later, begin = bucket.hashes[windows], [], 0
+    while begin < len(windows):  # equal strings stay together
+        end = int(np.searchsorted(hashes, hashes[min(begin + JUDGED, len(windows)) - 1], "right"))
+        later.append(judged_copies(bucket, windows[begin:end], k))
+        begin = end
+    return np.concatenate(later) if later else windows
+
+
+def judged_copies(bucket: Bucket, windows: np.ndarray, k: int) -> np.ndarray:
+    """Those of ``windows``, sorted by hash, document and start, that have an earlier copy among them."""
+    run = bucket.run(windows)
+    ids = bucket.document_ranks()[run]
+    hashes = bucket.hashes[windows]
+    fresh = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    del hashes
+    group = np.cumsum(fresh, dtype=np.int32) - np.int32(1)
+    head = np.flatnonzero(fresh)  # the smallest id of each group
     counts = np.append(bucket.first[1:], len(bucket.hashes)) - bucket.first
-    begin = bucket.begins[run] + windows - bucket.first[run]
-    size = counts[run] + k - 1 - (windows - bucket.first[run])  # bytes up to the end of the packed string
+    inner = windows - bucket.first[run]
+    begin = (bucket.begins[run] + inner).astype(np.int32)
     width = -(-2 * k // 8) * 8  # longer factors are settled in several rounds
-    size = np.minimum(size, width)
+    # Bytes up to the end of the packed string.
+    size = np.minimum(counts[run] + k - 1 - inner, width).astype(np.int32)
+    del inner
     data = np.frombuffer(bucket.data + bytes(width), np.uint8)
     view = np.lib.stride_tricks.sliding_window_view(data, width)
-    by_place = np.argsort(windows)
+    by_place = np.argsort(windows).astype(np.int32)
+    in_place = windows[by_place]
     open_ = ids > ids[head][group]  # strings that may have an earlier copy
     later = np.zeros(len(windows), bool)
+    factors = np.zeros(len(windows), np.int32)
     while open_.any():
         todo = by_place[open_[by_place]]
-        starts = todo[np.concatenate(([True], (np.diff(windows[todo]) != 1) | (np.diff(run[todo]) != 0)))]
+        # A string shortly after another one most likely lies within the factor of that one.
+        starts = todo[np.concatenate(([True], (np.diff(windows[todo]) > k // 2) | (np.diff(run[todo]) != 0)))]
         wanted = np.zeros(len(head), bool)
         wanted[group[starts]] = True
-        alike = np.flatnonzero(wanted[group])
-        factors = np.zeros(len(windows), np.int64)
+        alike = np.flatnonzero(wanted[group]).astype(np.int32)
         # Suffixes that begin alike stay together, so the order can be made part by part.
         for part in np.split(alike, np.searchsorted(group[alike], group[alike][PART::PART])):
             if len(part):
@@ -95,11 +111,10 @@ def later_copies(bucket: Bucket, k: int) -> np.ndarray:
                 rows[np.arange(width) >= size[part][:, None]] = 0
                 factors[part] = longest_previous_factors(rows, size[part], ids[part])
         judged = alike[open_[alike]]
-        settled = np.maximum(0, factors[judged] - k + 1)  # strings within the factor, from its start on
-        place = np.searchsorted(windows[by_place], windows[judged])
-        reach = np.bincount(place, minlength=len(windows) + 1)
-        reach -= np.bincount(np.searchsorted(windows[by_place], windows[judged] + settled), minlength=len(reach))
-        later[by_place] |= np.cumsum(reach)[:-1] > 0
+        settled = np.maximum(0, factors[judged] - np.int32(k - 1))  # strings within the factor, from its start on
+        reach = np.bincount(np.searchsorted(in_place, windows[judged]), minlength=len(windows) + 1)
+        reach -= np.bincount(np.searchsorted(in_place, windows[judged] + settled), minlength=len(reach))
+        later[by_place] |= np.cumsum(reach, out=reach)[:-1] > 0
         open_[judged] = False
         open_ &= ~later
     return windows[later]

@@ -239,6 +239,8 @@ def pack_windows(docs: DataFrame, spec: Windows, buckets: int) -> DataFrame:
 class Bucket:
     """The windows of one bucket, numbered through its packed strings.
 
+    A bucket takes some megabytes, so 32 bits hold the number of any window.
+
     ``hashes`` has one entry for each window.  Packed string ``i`` has the
     windows from ``first[i]``; it lies at ``begins[i]`` in ``data`` and belongs
     to document ``ids[i]`` from unit ``starts[i]`` on.
@@ -255,22 +257,27 @@ class Bucket:
 
     def run(self, windows: np.ndarray) -> np.ndarray:
         """The packed string of each window."""
-        return np.searchsorted(self.first, windows, "right") - 1
+        return np.searchsorted(self.first, windows, "right").astype(np.int32) - np.int32(1)
+
+    def document_ranks(self) -> np.ndarray:
+        """For each packed string the place of its document among all ids of the bucket, in half the room of an id."""
+        return np.unique(self.ids, return_inverse=True)[1].astype(np.int32)
 
     def repeated(self) -> np.ndarray:
         """The windows whose hash occurs more than once, by hash, document and start."""
         ordered = np.sort(self.hashes)
-        twice = ordered[1:][ordered[1:] == ordered[:-1]]
+        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
         if not len(twice):
-            return np.empty(0, np.int64)
+            return np.empty(0, np.int32)
         likely = np.zeros(1 << 20, bool)
         likely[twice >> np.uint64(44)] = True
-        found = np.flatnonzero(likely[self.hashes >> np.uint64(44)])
-        keys = self.hashes[found]
-        near = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
-        found = found[twice[near] == keys]
+        found = np.flatnonzero(likely[self.hashes >> np.uint64(44)]).astype(np.int32)
+        near = np.searchsorted(twice, self.hashes[found]).astype(np.int32)
+        true = twice[np.minimum(near, len(twice) - 1)] == self.hashes[found]
+        found, near = found[true], near[true]
         run = self.run(found)
-        return found[np.lexsort((self.starts[run] + found - self.first[run], self.ids[run], self.hashes[found]))]
+        return found[np.lexsort((self.starts[run] + (found - self.first[run]), self.document_ranks()[run], near))]
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], spec: Windows) -> tuple[Bucket, list[np.ndarray]]:
@@ -309,8 +316,8 @@ def _unpacked(batches: Iterable[pa.RecordBatch], spec: Windows) -> tuple[Bucket,
     none = np.empty(0, np.int64)
     counts, ids, starts, begins = (np.concatenate(x) for x in zip(*heads)) if heads else [none] * 4
     lo, hi = (np.concatenate(x) for x in zip(*places)) if places else (None, None)
-    return Bucket(np.concatenate(hashes) if hashes else np.empty(0, np.uint64), np.cumsum(counts) - counts, begins,
-                  ids, starts, b"".join(texts), lo, hi), known
+    return Bucket(np.concatenate(hashes) if hashes else np.empty(0, np.uint64),
+                  (np.cumsum(counts) - counts).astype(np.int32), begins, ids, starts, b"".join(texts), lo, hi), known
 
 
 def repeated_spans(packed: DataFrame, spec: Windows, later: Callable[[Bucket], np.ndarray]) -> DataFrame:
