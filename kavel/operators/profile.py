@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kavel.functions.clock import truncate_ntz
 from kavel.operators.discover import SITE_ORIGIN, absolute
+from kavel.operators.extract import DETAIL_PREFIX
 
 
 def with_funda_id(decoded: DataFrame) -> DataFrame:
@@ -180,6 +181,33 @@ def lost_blocked_urls(flagged: DataFrame, listings: DataFrame, valid: DataFrame)
         .select("url", "n_captures", "last_fetched_at")
 
 
+def lost_links(seen: DataFrame, links: DataFrame, captures: DataFrame, typed: DataFrame,
+               listings: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
+    """Known detail links that never became a valid record, with the last stage each one reached.
+
+    All inputs are counted by page url in one aggregation, so a page that was
+    fetched or queued very often is combined before the shuffle.
+    """
+    known = seen.select("url").unionByName(links.where("valid").select("url")).where(
+        F.col("url").startswith(DETAIL_PREFIX))
+
+    def counted(rows: DataFrame, page, **counts) -> DataFrame:
+        return rows.select(page.alias("page"), *[
+            counts.get(c, F.lit(0)).cast("bigint").alias(c) for c in ("known", "fetches", "records", "loaded")])
+
+    one, page = F.lit(1), F.col("url")
+    pages = counted(known, absolute("url", origin), known=one) \
+        .unionByName(counted(captures.where(F.col("kind") == "detail"), page, fetches=one)) \
+        .unionByName(counted(typed.where(F.col("record").isNotNull()), page, records=one,
+                             loaded=F.col("stage").isNull())) \
+        .unionByName(counted(listings, page, loaded=one)) \
+        .groupBy("page").agg(*[F.sum(c).alias(c) for c in ("known", "fetches", "records", "loaded")])
+    reached = F.when(F.col("records") > 0, "record").when(F.col("fetches") > 0, "page").otherwise("link")
+    return pages.where((F.col("known") > 0) & (F.col("loaded") == 0)).select(
+        F.substring("page", len(origin) + 1, 2 ** 31 - 1).alias("url"), reached.alias("lost_at"),
+        F.col("fetches").alias("n_fetches"), F.col("records").alias("n_records"))
+
+
 def approx_distinct_listings_daily(decoded: DataFrame, rsd: float = 0.005) -> DataFrame:
     rows = with_funda_id(decoded)
     return rows.groupBy(F.to_date("enqueued_at").alias("day")).agg(

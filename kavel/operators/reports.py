@@ -232,6 +232,29 @@ def approx_duration_quantiles(periods: DataFrame, accuracy: int = 10000) -> Data
                                      for i, n in enumerate(["p10", "p50", "p90"])])
 
 
+def market_stock_monthly(periods: DataFrame) -> DataFrame:
+    """Homes on the market at the start of each month, and those offered and sold in it, per city.
+
+    Every month from a city's first offer to its last sale has a row.  The
+    listings are counted per city and month first; the running stock and the
+    months without any move come from those few rows.
+    """
+    one, none = F.lit(1), F.lit(0)
+    moves = periods.where(F.col("sell_date") >= F.col("offer_since")).select("city", F.inline(F.array(
+        F.struct(F.trunc("offer_since", "month").alias("moved"), one.alias("offered"), none.alias("sold")),
+        F.struct(F.col("sell_month").alias("moved"), none.alias("offered"), one.alias("sold")))))
+    counts = moves.groupBy("city", "moved").agg(F.sum("offered").alias("offered"), F.sum("sold").alias("sold"))
+    by_month = Window.partitionBy("city").orderBy("moved")
+    left = counts.select(
+        "*", F.sum(F.col("offered") - F.col("sold")).over(by_month).alias("left"),
+        F.coalesce(F.add_months(F.lead("moved").over(by_month), -1), F.col("moved")).alias("until"))
+    months = left.select("*", F.explode(F.sequence("moved", "until", F.expr("interval 1 month"))).alias("month"))
+    moving = F.col("month") == F.col("moved")
+    offered, sold = (F.when(moving, F.col(c)).otherwise(0) for c in ("offered", "sold"))
+    return months.select("month", "city", (F.col("left") - offered + sold).alias("stock"),
+                         offered.alias("offered"), sold.alias("sold"))
+
+
 def days_on_market_by_type(periods: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Days on the market per city and simplified property type.
 

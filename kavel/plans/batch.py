@@ -482,12 +482,17 @@ def encode_record_messages_job(spark, base, out_dir=None):
 
 # ---------------------------------------------------------------- loading
 def _load(spark, typed: DataFrame, table: load.ListingsTable, out: str, batch_id: int,
-          worker: str, order) -> dict:
-    """Clean, reject-log and insert one batch of typed messages into ``table``."""
+          worker: str, order, rank=None) -> dict:
+    """Clean, reject-log and insert one batch of typed messages into ``table``.
+
+    ``rank`` is an expression that ``order`` may name as ``rank``.
+    """
     staged = _stage(typed.select(*clean.STAGED_COLUMNS), f"{out}/typed/batch_id={batch_id}")
     clean.reject_log(staged).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
     clean.quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-    valid = clean.valid_records(staged, ("value",))
+    valid = clean.valid_records(staged, ("value", "worker"))
+    if rank is not None:
+        valid = valid.withColumn("rank", rank)
     stored = table.read_stored(before_batch=batch_id)
     new = load.insert_new_listings(valid, stored, order)
     log_path = f"{out}/load_log/batch_id={batch_id}"
@@ -585,6 +590,53 @@ def loaded_price_trend(spark, base):
     return reports.price_trend(reports.market_periods(merged))
 
 
+def market_stock_monthly(spark, base):
+    return reports.market_stock_monthly(C.periods(spark, base))
+
+
+def price_index_by_city_quarter(spark, base):
+    from kavel.operators.price_index import price_index
+    return price_index(C.periods(spark, base))
+
+
+def requeue_lost_links(spark, base, out_dir=None):
+    """Known links that never became a valid record, also written as link messages below ``out_dir``."""
+    out = _out(spark, "requeue_lost_links", out_dir)
+    lost = _stage(profile.lost_links(
+        tables.read_table(C.session(spark), base, "seen_links"), C.decoded_links(spark, base),
+        C.captures(spark, base), _typed(spark, base), C.stored_listings(spark, base)), f"{out}/lost_links")
+    area = F.try_element_at(F.split("url", "/"), F.lit(4))
+    write_text_messages(encode_link_messages(
+        lost.select("url", F.lit("Requeue").alias("sender"), area.alias("area"))), f"{out}/messages")
+    return lost
+
+
+def full_refresh(spark, base, out_dir=None, worker="Writer-refresh", scraper="Scraper-refresh"):
+    """Crawl, scrape and load everything pending once, then summarise the market of the table that results.
+
+    Only detail pages that a link message names are scraped.  Below ``out_dir``:
+    ``crawl`` (see ``crawl_frontier``), ``record_messages``, and the load with its
+    logs (see ``write_listings``).  Equally early records of one listing go by
+    queue messages first, by their text, then scraped pages by capture id.
+    """
+    out = _out(spark, "full_refresh", out_dir)
+    crawl_frontier(spark, base, out_dir=f"{out}/crawl")
+    found = M.decode_link_messages(M.read_link_messages(spark, f"{out}/crawl/messages"))
+    links = C.decoded_links(spark, base).unionByName(found).where("valid")
+    pages = C.captures(spark, base).join(
+        links.select(discover.absolute("url").alias("url")).distinct(), "url", "left_semi")
+    scraped = _stage(encode_record_messages(extract.scrape_records(pages)), f"{out}/record_messages").select(
+        F.col("capture_id").alias("msg_id"), F.localtimestamp().alias("enqueued_at"),
+        F.lit(scraper).alias("worker"), "value")
+    typed = _typed(spark, base).select(*clean.STAGED_COLUMNS).unionByName(
+        clean.typed_records(M.decode_record_messages(scraped)).select(*clean.STAGED_COLUMNS))
+    table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
+    own = F.col("worker") == scraper
+    rank = F.struct(own, F.when(~own, F.col("value")), F.when(own, F.col("msg_id")))
+    _load(spark, typed, table, out, table.next_batch(), worker, ("scraped_at", "url", "rank"), rank)
+    return reports.city_month_summary(reports.market_periods(table.read_stored()))
+
+
 def days_on_market_by_type(spark, base):
     return reports.days_on_market_by_type(C.periods(spark, base))
 
