@@ -2,8 +2,8 @@
 
 The model is a log-linear regression with Huber loss, so that floor areas
 stored with joined digits (855 for 85,5 m2) do not drag the fit: the log of the price is fitted on the
-log floor area, rooms, bedrooms, building year, the energy-label rank, the
-sale date (as a trend) and one-hot city and simplified property type.  Every
+log floor area, rooms, bedrooms, building year, the energy-label rank and
+one-hot city and simplified property type.  Every
 stage is a distributed Spark ML estimator, so training scales with the
 table; unseen categories and missing numbers are mapped to a fixed
 "unknown" level, so every evaluation row gets a prediction.
