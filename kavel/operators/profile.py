@@ -97,13 +97,23 @@ def conflicting_rescrapes(listings: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def record_label_fill_rates(decoded: DataFrame) -> DataFrame:
-    records = decoded.where(F.col("record").isNotNull())
-    total = records.select(F.count(F.lit(1))).scalar()
-    entries = records.select(F.explode("record").alias("key", "value"))
-    return entries.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_present"),
-        F.count_if(F.col("value").isNotNull()).alias("n_non_null"),
-    ).withColumn("share_present", F.col("n_present") / total)
+    """Records that carry each label, and those where it is filled.
+
+    Every record also gives one entry without a label, so the number of records
+    comes from the same pass over the queue.
+    """
+    entry = F.transform(F.map_entries("record"), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].isNotNull().alias("filled")))
+    record = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(False).alias("filled")))
+    counts = decoded.where(F.col("record").isNotNull()).select(F.inline(F.concat(record, entry))) \
+        .groupBy("key", "filled").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum(F.when(F.col("key").isNull(), F.col("n")))).scalar()
+    labels = counts.groupBy("key").agg(
+        F.sum("n").alias("n_present"), F.sum(F.when(F.col("filled"), F.col("n")).otherwise(0)).alias("n_non_null"),
+        F.count_if(F.col("key").isNull()).alias("_records"))
+    # Not a filter on the key: that would move below the counts, which then would not be shared.
+    return labels.where(F.col("_records") == 0).select(
+        "key", "n_present", "n_non_null", (F.col("n_present") / total).alias("share_present"))
 
 
 def seconds_between(start, end):
@@ -122,7 +132,7 @@ def late_record_counts(typed: DataFrame) -> DataFrame:
     )
 
 
-def price_history(valid: DataFrame, bucket: str = "minute") -> DataFrame:
+def price_history(valid: DataFrame, bucket: str = "minute", stage=lambda steps: steps) -> DataFrame:
     """Price changes per listing across its valid re-scrapes.
 
     Rows are ordered per ``funda_id`` by (scraped_at, url, value, msg_id).
@@ -132,26 +142,24 @@ def price_history(valid: DataFrame, bucket: str = "minute") -> DataFrame:
        their first message, since they repeat one price;
     2. the previous price is taken inside windows of (funda_id, time bucket);
     3. the first row of a bucket takes the last price of the listing's
-       previous non-empty bucket, from one summary row per bucket.
+       previous non-empty bucket, from the first rows of all buckets.
+
+    Step 3 reads the narrow rows of step 2 twice; ``stage`` may write them out
+    and return what it reads back.
     """
-    order = ["scraped_at", "url", "value", "msg_id"]
     collapsed = valid.groupBy("funda_id", "scraped_at", "url", "value").agg(
         F.min("msg_id").alias("msg_id"), F.first("last_asking_price").alias("price"))
-    bucketed = collapsed.withColumn("_b", truncate_ntz("scraped_at", bucket))
-    inner = Window.partitionBy("funda_id", "_b").orderBy(*order)
-    with_prev = bucketed.select(
-        "*", F.lag("price").over(inner).alias("_prev_in"),
-        (F.row_number().over(inner) == 1).alias("_first_in"))
-    summary = bucketed.groupBy("funda_id", "_b").agg(
-        F.max_by("price", F.struct(*order)).alias("_last"))
+    inner = Window.partitionBy("funda_id", "_b").orderBy("scraped_at", "url", "value", "msg_id")
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = stage(collapsed.withColumn("_b", truncate_ntz("scraped_at", bucket)).select(
+        "funda_id", "msg_id", "scraped_at", "_b", F.col("price").alias("last_asking_price"),
+        F.lag("price").over(inner).alias("previous_price"), F.last("price").over(whole).alias("_last"),
+        (F.row_number().over(inner) == 1).alias("_first")))
     chain = Window.partitionBy("funda_id").orderBy("_b")
-    prev_bucket = summary.select("funda_id", "_b", F.lag("_last").over(chain).alias("_prev_b"))
-    joined = with_prev.join(prev_bucket, ["funda_id", "_b"])
-    previous = F.when(F.col("_first_in"), F.col("_prev_b")).otherwise(F.col("_prev_in"))
-    out = joined.select("funda_id", "msg_id", "scraped_at",
-                        F.col("price").alias("last_asking_price"), previous.alias("previous_price"))
-    return out.where(F.col("previous_price").isNull()
-                     | (F.col("previous_price") != F.col("last_asking_price")))
+    firsts = steps.where("_first").withColumn("previous_price", F.lag("_last").over(chain))
+    return steps.where("NOT _first").unionByName(firsts).where(
+        F.col("previous_price").isNull() | (F.col("previous_price") != F.col("last_asking_price"))).select(
+        "funda_id", "msg_id", "scraped_at", "last_asking_price", "previous_price")
 
 
 def scrape_lag(links: DataFrame, captures: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
@@ -219,11 +227,10 @@ def approx_top_rescraped(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     """Ids holding at least ``share`` of all messages with an id.
 
     Counts are exact (a map-side combined count per id); the threshold is a
-    scalar subquery over the same rows.
+    scalar subquery over these counts.
     """
-    rows = with_funda_id(decoded)
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("funda_id").agg(F.count(F.lit(1)).alias("n_messages"))
+    counts = with_funda_id(decoded).groupBy("funda_id").agg(F.count(F.lit(1)).alias("n_messages"))
+    total = counts.agg(F.sum("n_messages")).scalar()
     return counts.where(F.col("n_messages") >= F.lit(share) * total)
 
 

@@ -315,7 +315,8 @@ def late_record_counts(spark, base):
 
 
 def price_history(spark, base):
-    return profile.price_history(C.valid_records(spark, base))
+    out = new_work_dir(spark, "price_history")
+    return profile.price_history(C.valid_records(spark, base), stage=lambda steps: _stage(steps, f"{out}/steps"))
 
 
 def scrape_lag(spark, base):

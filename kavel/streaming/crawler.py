@@ -1,10 +1,11 @@
 """The crawler as a stream: search pages in, new link messages out.
 
-The seen state is unbounded (a link is never re-emitted), so it is kept as a
-table rather than in memory: the given seen set plus one folder of emitted
-links per micro-batch.  Batch ``n`` probes the seen set and the emitted links
-of batches before ``n``; a replay of batch ``n`` after a restart overwrites its
-own folder and so emits exactly the same links again, never twice.
+The seen state is unbounded (a link is never re-emitted), so it is kept on
+disk rather than in memory: an index (``key_index``) of the stored listings' urls
+and the seen set as they are when the stream first starts, and of the links that
+it emits.  Batch ``n`` probes what batches before ``n`` left; a replay after a
+restart overwrites its own folders and so emits exactly the same links again,
+never twice.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from kavel.operators import discover, extract
 from kavel.schemas import CAPTURES
 from kavel.sources.messages import encode_link_messages
 from kavel.streaming.common import batch_path, read_batches, run_to_end, start, stream_files
+from kavel.streaming.key_index import KeyIndex
 
 EMITTED = "emitted"
 
@@ -35,17 +37,28 @@ def frontier_batch(pages: DataFrame, batch_id: int, listings: DataFrame, seen: D
     links = extract.page_detail_links(
         pages.select("capture_id", "kind", "fetched_at", "worker", "area", "html"),
         keep=("capture_id", "fetched_at", "worker", "area"))
-    earlier = read_batches(spark, out_dir, EMITTED, _emitted_schema(), before_batch=batch_id)
-    known = seen.select("url")
-    if earlier is not None:
-        known = known.unionByName(earlier.select("url"))
-    rows = discover.frontier(links, listings, known)
+    found_path = batch_path(out_dir, "found", batch_id)
+    firsts = discover.first_carrier(links)
+    firsts.write.mode("overwrite").parquet(found_path)  # the pages are read once
+    found = spark.read.schema(firsts.schema).parquet(found_path)
+
+    def known_before() -> DataFrame:
+        urls = listings.select("url").unionByName(seen.select("url"))
+        earlier = read_batches(spark, out_dir, EMITTED, _emitted_schema(), before_batch=batch_id)
+        return urls if earlier is None else urls.unionByName(earlier.select("url"))
+
+    index = KeyIndex(spark, f"{out_dir}/url_index", known_before, batch_id)
+    # Listings are stored under absolute urls, links are seen as relative ones.
+    asked = found.select("href").union(found.select(discover.absolute("href")))
+    known = index.known(asked, batch_id).withColumnRenamed("key", "url")
+    rows = discover.frontier(found, known, known)
     path = batch_path(out_dir, EMITTED, batch_id)
     rows.write.mode("overwrite").parquet(path)
     emitted = spark.read.schema(_emitted_schema()).parquet(path)
     encode_link_messages(emitted).select("value").write.mode("overwrite") \
         .text(batch_path(out_dir, "messages", batch_id))
     emitted.select("url").write.mode("overwrite").parquet(batch_path(out_dir, "seen_appended", batch_id))
+    index.add(emitted.select("url"), batch_id)
 
 
 def _crawler(spark, captures_path, listings, seen, out_dir, max_files_per_trigger):

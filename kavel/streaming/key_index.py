@@ -1,0 +1,99 @@
+"""A growing set of keys that a micro-batch can probe without reading all of it.
+
+The keys known at the start form the base, in one folder per hash bucket.  Each
+micro-batch adds one small part.  After every ``FANOUT`` parts these are merged
+into one of the next level, so batch ``n`` reads the base and at most
+``FANOUT - 1`` parts of each level, whose names follow from ``n`` alone: nothing
+is listed, and a key is rewritten once per level.  Rows are sorted by bucket, so
+Parquet's statistics skip what a batch does not ask for.
+
+A replayed batch replaces its own part.  Parts stay on disk after their merge;
+they are never read again and may be removed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kavel.operators.load import _exists
+
+FANOUT = 32
+#: The base has one bucket for about this many keys.
+KEYS_PER_BUCKET = 2_000_000
+SCHEMA = "key string, bucket int"
+
+
+def parts_before(n: int, fanout: int = FANOUT) -> list[tuple[int, int]]:
+    """The parts, as (level, number), that together hold batches 0 to ``n - 1``."""
+    parts, level = [], 0
+    while n:
+        parts += [(level, i) for i in range(n - n % fanout, n)]
+        n, level = n // fanout, level + 1
+    return parts
+
+
+def merges_before(n: int, fanout: int = FANOUT) -> list[tuple[int, int]]:
+    """The merged parts that are due when batch ``n`` begins, lowest level first."""
+    due, level = [], 0
+    while n and n % fanout == 0:
+        n, level = n // fanout, level + 1
+        due.append((level, n - 1))
+    return due
+
+
+class KeyIndex:
+    """The index below ``root``, created from ``base()`` (one string column) by the first batch that needs it."""
+
+    def __init__(self, spark: SparkSession, root: str, base: Callable[[], DataFrame], batch_id: int):
+        self.spark = spark
+        found = self._find(root)
+        if found is None:
+            keys = base().toDF("key").where(F.col("key").isNotNull())
+            self.buckets, self.start = max(1, -(-keys.count() // KEYS_PER_BUCKET)), batch_id
+            self.path = f"{root}/buckets={self.buckets}/from={batch_id}"
+            self._keyed(keys).repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+                .parquet(f"{self.path}/base")
+        else:
+            self.path, self.buckets, self.start = found
+
+    def _find(self, root: str) -> tuple[str, int, int] | None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/buckets=*/from=*/base/_SUCCESS")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.globStatus(path) or []:
+            start = status.getPath().getParent().getParent()
+            buckets = start.getParent()
+            number = [int(p.getName().split("=")[1]) for p in (buckets, start)]
+            return f"{root}/{buckets.getName()}/{start.getName()}", *number
+        return None
+
+    def _keyed(self, keys: DataFrame) -> DataFrame:
+        return keys.select("key", F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int").alias("bucket"))
+
+    def _part(self, part: tuple[int, int]) -> str:
+        return f"{self.path}/level{part[0]}/{part[1]}"
+
+    def _merge(self, n: int) -> None:
+        for level, number in merges_before(n):
+            if not _exists(self.spark, f"{self._part((level, number))}/_SUCCESS"):
+                below = [self._part((level - 1, i)) for i in range(number * FANOUT, (number + 1) * FANOUT)]
+                self.spark.read.schema(SCHEMA).parquet(*below).orderBy("bucket").write.mode("overwrite") \
+                    .parquet(self._part((level, number)))
+
+    def known(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The indexed keys, as ``key``, from before ``batch_id`` in the buckets of ``keys`` (one string column)."""
+        n = batch_id - self.start
+        self._merge(n)
+        wanted = [r["bucket"] for r in self._keyed(keys.toDF("key")).select("bucket").distinct().collect()]
+        read = self.spark.read.schema(SCHEMA)
+        found = read.parquet(f"{self.path}/base")
+        if parts := parts_before(n):
+            found = found.unionByName(read.parquet(*map(self._part, parts)))
+        return found.where(F.col("bucket").isin(wanted)).select("key")
+
+    def add(self, keys: DataFrame, batch_id: int) -> None:
+        """Add ``keys`` as the part of batch ``batch_id``."""
+        self._keyed(keys.toDF("key")).orderBy("bucket").write.mode("overwrite") \
+            .parquet(self._part((0, batch_id - self.start)))

@@ -2,10 +2,8 @@
 
 Each micro-batch is cleaned and loaded like the batch writer: the ids it
 probes are those of the stored base plus the loads of earlier batches, so
-stored rows and earlier batches always win.  The probe reads a bucketed id
-index (built once from the stored base, extended by every load) pruned to
-the buckets of the batch's own ids, so a small batch does not scan the whole
-table.  Loads, reject logs and batch-log lines are
+stored rows and earlier batches always win.  The probe reads an id index
+(``key_index``), so a small batch does not scan the whole table.  Loads, reject logs and batch-log lines are
 written per batch id and replace an earlier attempt of the same batch, so a
 restart from the checkpoint never loads a row twice.
 
@@ -23,69 +21,11 @@ from kavel import schemas
 from kavel.operators import clean, load, reports
 from kavel.schemas import RECORD_QUEUE
 from kavel.sources.messages import decode_record_messages
-from kavel.streaming.common import batch_path, read_batches, run_to_end, start, stream_files
+from kavel.streaming.common import batch_path, run_to_end, start, stream_files
+from kavel.streaming.key_index import KeyIndex
 
 SALES_SCHEMA = "sell_month date, city string, n bigint"
 
-# Stored and loaded ids are indexed by a hash bucket of the id, so a
-# micro-batch reads only the buckets its own ids fall in.  The number of
-# buckets follows the size of the stored table (about this many ids per
-# bucket, at most MAX_BUCKETS) and is fixed when the index is built.
-IDS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-INDEX_SCHEMA = "funda_id string, bucket int, batch_id long"
-
-
-def id_bucket(buckets: int, col: str = "funda_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def write_index(ids: DataFrame, path: str, buckets: int, batch_id: int) -> None:
-    """Add ``ids`` to the id index as the part of batch ``batch_id``.
-
-    Partitions are (bucket, batch_id) and only those of this batch are
-    replaced, so a replayed batch rewrites its own part and nothing else.
-    """
-    keyed = ids.select("funda_id", id_bucket(buckets).alias("bucket"),
-                       F.lit(batch_id).cast("long").alias("batch_id"))
-    # One writer task per bucket, so each batch adds one file per bucket.
-    keyed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket", "batch_id").parquet(path)
-
-
-def _index_folders(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
-def ensure_index(spark: SparkSession, table: load.ListingsTable, root: str) -> tuple[str, int]:
-    """The id index folder and its bucket count, indexing the stored base once."""
-    from kavel.operators.load import _exists
-    for name in _index_folders(spark, root):
-        if name.startswith("buckets=") and _exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}", int(name.split("=", 1)[1])
-    base = spark.read.schema(schemas.LISTINGS).parquet(table.base_path).select("funda_id")
-    buckets = max(1, min(MAX_BUCKETS, -(-base.count() // IDS_PER_BUCKET)))
-    path = f"{root}/buckets={buckets}"
-    write_index(base, path, buckets, -1)
-    return path, buckets
-
-
-def known_ids(spark: SparkSession, path: str, buckets: int, batch_ids: DataFrame,
-              batch_id: int) -> DataFrame:
-    """Stored or earlier-loaded ids in the buckets of ``batch_ids``.
-
-    The bucket list has at most ``buckets`` values, so it is collected and
-    applied as a partition filter; the index scan is pruned to it.
-    """
-    wanted = [r[0] for r in batch_ids.select(id_bucket(buckets).alias("b")).distinct().collect()]
-    index = spark.read.schema(INDEX_SCHEMA).option("basePath", path).parquet(path)
-    return index.where(F.col("bucket").isin(wanted) & (F.col("batch_id") < batch_id)).select("funda_id")
-
 
 def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_dir: str,
                worker: str) -> int:
@@ -99,14 +39,15 @@ def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_d
     clean.reject_log(staged).write.mode("overwrite").parquet(batch_path(out_dir, "rejects", batch_id))
     clean.quarantine(staged).write.mode("overwrite").parquet(batch_path(out_dir, "quarantine", batch_id))
     valid = clean.valid_records(staged, ("value",))
-    index_path, buckets = ensure_index(spark, table, f"{out_dir}/id_index")
-    known = known_ids(spark, index_path, buckets, valid.select("funda_id"), batch_id)
-    new = load.insert_new_listings(valid, known)
+    index = KeyIndex(spark, f"{out_dir}/id_index",
+                     lambda: table.read_stored(before_batch=batch_id).select("funda_id"), batch_id)
+    known = index.known(valid.select("funda_id"), batch_id)
+    new = load.insert_new_listings(valid, known.withColumnRenamed("key", "funda_id"))
     log_path = batch_path(out_dir, "load_log", batch_id)
     try:
         n_rows = table.append(new, batch_id)
         appended = spark.read.schema(schemas.LISTINGS).parquet(f"{table.appends_path}/batch_id={batch_id}")
-        write_index(appended.select("funda_id"), index_path, buckets, batch_id)
+        index.add(appended.select("funda_id"), batch_id)
     except Exception:
         load.batch_log_line(spark, batch_id, worker, "failure", 0).write.mode("overwrite").parquet(log_path)
         raise
@@ -117,17 +58,11 @@ def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_d
 def update_monthly_sales(spark: SparkSession, batch_id: int, table: load.ListingsTable,
                          out_dir: str) -> None:
     """Snapshot ``batch_id`` of the monthly sales counts after that batch's load."""
-    from pyspark.sql.types import StructType
-    sales_schema = StructType.fromDDL(SALES_SCHEMA)
-    earlier = read_batches(spark, out_dir, "monthly_sales", sales_schema, before_batch=batch_id)
-    previous = None
-    if earlier is not None:
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            previous = earlier.where(F.col("batch_id") == last).drop("batch_id")
-    if previous is None:
-        previous = reports.monthly_sales(reports.market_periods(
-            spark.read.schema(schemas.LISTINGS).parquet(table.base_path)))
+    before = batch_path(out_dir, "monthly_sales", batch_id - 1)
+    if load._exists(spark, f"{before}/_SUCCESS"):
+        previous = spark.read.schema(SALES_SCHEMA).parquet(before)
+    else:
+        previous = reports.monthly_sales(reports.market_periods(table.read_stored(before_batch=batch_id)))
     added_path = f"{table.appends_path}/batch_id={batch_id}"
     added = spark.read.schema(schemas.LISTINGS).parquet(added_path)
     delta = reports.monthly_sales(reports.market_periods(added))
@@ -172,11 +107,9 @@ def start_writer(spark: SparkSession, queue_path: str, listings_path: str, out_d
 
 def latest_monthly_sales(spark: SparkSession, out_dir: str, base_path: str | None = None) -> DataFrame:
     """The counts after the last load; before any, those of the stored table at ``base_path``."""
-    from pyspark.sql.types import StructType
-    snaps = read_batches(spark, out_dir, "monthly_sales", StructType.fromDDL(SALES_SCHEMA))
-    if snaps is None and base_path is None:
+    last = load.next_number(spark, f"{out_dir}/monthly_sales", "batch_id") - 1
+    if last >= 0:
+        return spark.read.schema(SALES_SCHEMA).parquet(batch_path(out_dir, "monthly_sales", last))
+    if base_path is None:
         return spark.createDataFrame([], SALES_SCHEMA)
-    if snaps is None:
-        return reports.monthly_sales(reports.market_periods(spark.read.schema(schemas.LISTINGS).parquet(base_path)))
-    last = snaps.agg(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return reports.monthly_sales(reports.market_periods(spark.read.schema(schemas.LISTINGS).parquet(base_path)))

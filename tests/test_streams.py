@@ -120,11 +120,38 @@ def test_continuous_writer_processes_arriving_files(spark, staged, tmp_path):
 
 
 def test_writer_stream_with_many_id_buckets(spark, staged, tmp_path, monkeypatch):
-    import kavel.streaming.writer as writer
-    monkeypatch.setattr(writer, "IDS_PER_BUCKET", 20)
+    import kavel.streaming.key_index as key_index
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 20)
     got, fresh = run_twice(streams.write_listings_stream, spark, staged, "record_queue", tmp_path)
     ids = [r["funda_id"] for r in got.collect()]
     expected = {r["funda_id"] for r in batch.write_listings(spark, SOURCE, out_dir=str(tmp_path / "b")).collect()}
     assert len(ids) == len(set(ids)) and set(ids) == expected
     folders = os.listdir(str(tmp_path / "work" / "id_index"))
     assert folders == ["buckets=10"]
+
+
+def test_key_index_reads_few_parts_and_all_earlier_keys(spark, tmp_path, monkeypatch):
+    import kavel.streaming.key_index as key_index
+    monkeypatch.setattr(key_index, "FANOUT", 2)
+    monkeypatch.setattr(key_index.parts_before, "__defaults__", (2,))
+    monkeypatch.setattr(key_index.merges_before, "__defaults__", (2,))
+    keys = lambda *names: spark.createDataFrame([(n,) for n in names], "key string")
+    root, start = str(tmp_path / "index"), 3
+    for batch_id in [3, 4, 5, 5, 6, 7]:  # batch 5 is replayed; the index is opened anew each time
+        index = key_index.KeyIndex(spark, root, lambda: keys("base"), batch_id)
+        before = ["base", *(f"k{i}" for i in range(start, batch_id))]
+        found = index.known(keys("other", *before), batch_id)
+        assert sorted(r["key"] for r in found.collect()) == sorted(before)
+        index.add(keys(f"k{batch_id}"), batch_id)
+    assert key_index.parts_before(4, 2) == [(2, 0)]
+
+
+def test_parts_of_the_key_index_cover_every_batch_once():
+    from kavel.streaming.key_index import merges_before, parts_before
+    merged = set()
+    for n in range(3000):
+        merged.update(merges_before(n, 8))
+        parts = parts_before(n, 8)
+        assert len(parts) <= 7 * 4 and all(level == 0 or (level, i) in merged for level, i in parts)
+        covered = [b for level, i in parts for b in range(i * 8 ** level, (i + 1) * 8 ** level)]
+        assert sorted(covered) == list(range(n))
