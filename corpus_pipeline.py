@@ -24,9 +24,15 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language; texts without letters go."""
+    """Documents in some language; texts without letters go.
+
+    Where no document is labelled there is no language to learn, and every text with a letter stays.
+    """
     configure(spark)
-    found = language_id.identify(docs, language_id.learn(docs))
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
