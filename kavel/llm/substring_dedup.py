@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavel.llm.frames import documents, keyed, plain_id
-from kavel.llm.windows import Bucket, Windows, bucket_count, pack_windows, repeated_spans, with_spans
+from kavel.llm.windows import Bucket, Windows, even_deal, pack_windows, repeated_spans, with_spans
 
 
 def later_copies(bucket: Bucket) -> np.ndarray:
@@ -51,7 +51,7 @@ def remove_repeated_words(docs: DataFrame, k: int = 20, id_column: str = "doc_id
     """
     spec = Windows(k, min(4, k), words=True, repeats_in_text=True)
     texts = keyed(docs, id_column, text_column)
-    spans = repeated_spans(pack_windows(texts, spec, bucket_count(texts, spec)), spec, later_copies)
+    spans = repeated_spans(pack_windows(texts, spec, even_deal(texts, spec)), spec, later_copies)
 
     def keep(text: bytes, removed: list[tuple[int, int]]) -> tuple[int, int, str]:
         words, kept, at = text.split(), [], 0

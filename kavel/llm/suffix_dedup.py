@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavel.llm.frames import documents, keyed, plain_id
-from kavel.llm.windows import Bucket, Windows, bucket_count, pack_windows, repeated_spans, with_spans
+from kavel.llm.windows import Bucket, Windows, even_deal, pack_windows, repeated_spans, with_spans
 
 #: Suffixes that are put in order at a time, and strings that are judged at a time.
 PART, JUDGED = 25_000, 1_000_000
@@ -134,7 +134,7 @@ def remove_repeated_bytes(docs: DataFrame, k: int = 50, id_column: str = "doc_id
     """
     spec = Windows(k, min(8, k), words=False, repeats_in_text=False)
     texts = keyed(docs, id_column, text_column)
-    packed = pack_windows(texts, spec, bucket_count(texts, spec))
+    packed = pack_windows(texts, spec, even_deal(texts, spec))
     spans = repeated_spans(packed, spec, lambda bucket: later_copies(bucket, k))
 
     def keep(text: bytes, removed: list[tuple[int, int]]) -> tuple[int, list[dict[str, int]], bytes]:

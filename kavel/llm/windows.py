@@ -7,6 +7,11 @@ so consecutive windows with one minimiser travel as one packed string to the
 bucket of that minimiser.  Every window of the corpus starts in exactly one
 packed string, and equal windows meet in one bucket.
 
+A frequent phrase in ever new surroundings can be the minimiser of far more
+windows than one task can take.  So the buckets are weighed first, over all
+texts, and the windows of a bucket that is too full are dealt anew by their
+least hash among longer runs, in the end by the hash of the whole window.
+
 A task first looks for packed strings that repeat among its own texts.  Later
 copies are settled there and send only their position, so a passage that
 stands in millions of documents reaches its bucket once per task.
@@ -32,6 +37,8 @@ _powers: dict[int, np.ndarray] = {}
 
 #: Bytes of text that are hashed at a time, and bytes that a task packs at a time.
 PIECE, PACK = 1 << 19, 24 << 20
+#: Bytes of packed strings that a bucket is planned for, and how many times that it may hold.
+BUCKET, FULL = 6 << 20, 3
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,33 @@ class Windows:
     repeats_in_text: bool
 
 
+@dataclass(frozen=True)
+class Deal:
+    """Which bucket each window goes to.
+
+    Each of ``levels`` is a length of runs, its first bucket and its number of
+    buckets.  A window goes to a bucket of the first level by its least hash
+    among such runs, and on to the next level from a bucket that is ``full``.
+    """
+
+    levels: tuple[tuple[int, int, int], ...]
+    full: np.ndarray
+
+    def of(self, units: Units, hashed: SliceHash, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least hash and the bucket of each window."""
+        least = bucket = None
+        for m, begin, n in self.levels:
+            if bucket is not None and not (on := self.full[bucket]).any():
+                break
+            here = sliding_min(units.hashes(hashed, m), k - m + 1)
+            there = (here % np.uint64(n)).astype(np.int64) + begin
+            if bucket is None:
+                least, bucket = here, there
+            else:
+                least, bucket = np.where(on, here, least), np.where(on, there, bucket)
+        return least, bucket
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64."""
     if len(_powers.get(base, ())) < n:
@@ -127,24 +161,24 @@ def _pieces(text: bytes, spec: Windows) -> Iterator[tuple[int, int, bytes]]:
             yield at, len(part), part
 
 
-def _runs(pieces: list[tuple[int, int, int, bytes]], spec: Windows, out: list) -> None:
+def _runs(pieces: list[tuple[int, int, int, bytes]], spec: Windows, deal: Deal, out: list) -> None:
     """Append the packed strings of ``(id, first unit, units, bytes)`` pieces to ``out``."""
     sizes = np.array([p[2] for p in pieces])
     begins = np.concatenate(([0], np.cumsum(sizes)))
     data = (b" " if spec.words else b"").join(p[3] for p in pieces)
     units, hashed = Units(data, spec.words), SliceHash(data)
-    least = sliding_min(units.hashes(hashed, spec.m), spec.k - spec.m + 1)
+    least, bucket = deal.of(units, hashed, spec.k)
     inside = np.ones(len(least) + 1, bool)
     inside[-1] = False
     for end in begins[1:].tolist():
         inside[max(0, end - spec.k + 1):end] = False
     inside = inside[:len(least)]
-    breaks = np.concatenate(([True], (least[1:] != least[:-1]) | ~inside[:-1], [True]))
+    breaks = np.concatenate(([True], (least[1:] != least[:-1]) | (bucket[1:] != bucket[:-1]) | ~inside[:-1], [True]))
     first = np.flatnonzero(inside & breaks[:-1])
     last = np.flatnonzero(inside & (breaks[1:] | ~np.concatenate((inside[1:], [False]))))
     piece = np.searchsorted(begins, first, "right") - 1
     lo, hi = units.start(first), units.stop(last + spec.k)
-    out.append((least[first], np.array([p[0] for p in pieces])[piece],
+    out.append((bucket[first], np.array([p[0] for p in pieces])[piece],
                 first - begins[piece] + np.array([p[1] for p in pieces])[piece],
                 last - first + 1, hashed.of(lo, hi),
                 [data[a:b] for a, b in zip(lo.tolist(), hi.tolist())]))
@@ -179,12 +213,21 @@ def _settled(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, texts: list[
     return later
 
 
+def _weighed(found: list, spec: Windows) -> pa.RecordBatch:
+    """How many bytes of packed strings go to each bucket."""
+    bucket, ids, starts, _, keys = (np.concatenate(x) for x in list(zip(*found))[:5])
+    texts = [t for part in found for t in part[5]]
+    sent = ~_settled(keys, ids, starts, texts, spec)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    some, place = np.unique(bucket[sent], return_inverse=True)
+    return pa.record_batch({"bucket": some, "size": np.bincount(place, sizes[sent], len(some)).astype(np.int64)})
+
+
 def _packed(found: list, spec: Windows, buckets: int) -> pa.RecordBatch:
     """One compressed row for each bucket that the packed strings go to."""
-    least, ids, starts, counts, keys = (np.concatenate(x) for x in list(zip(*found))[:5])
+    bucket, ids, starts, counts, keys = (np.concatenate(x) for x in list(zip(*found))[:5])
     texts = [t for part in found for t in part[5]]
     later = _settled(keys, ids, starts, texts, spec)
-    bucket = (least % np.uint64(buckets)).astype(np.int64)
     known = merged(ids[later], starts[later], (starts + counts)[later])
     sent = np.flatnonzero(~later)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
@@ -207,30 +250,67 @@ def _packed(found: list, spec: Windows, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": pa.array(bucket[order][bounds[:-1]]), "packed": pa.array(rows, pa.binary())})
 
 
-def pack_windows(docs: DataFrame, spec: Windows, buckets: int) -> DataFrame:
+def _found(batches: Iterable[pa.RecordBatch], spec: Windows, deal: Deal) -> Iterator[list]:
+    """The packed strings of a task, about ``PACK`` bytes at a time."""
+    found, pieces, held, size = [], [], 0, 0
+    for batch in text_slices(batches, PIECE):
+        texts = batch.column("text").cast(pa.binary())
+        for key, text in zip(batch.column("id").to_pylist(), texts):
+            for at, n, part in _pieces(text.as_py(), spec):
+                if n < spec.k:
+                    continue
+                pieces.append((key, at, n, part))
+                size += len(part)
+                if size >= PIECE:
+                    _runs(pieces, spec, deal, found)
+                    held += sum(map(len, found[-1][5]))
+                    pieces, size = [], 0
+                if held >= PACK:
+                    yield found
+                    found, held = [], 0
+    if pieces:
+        _runs(pieces, spec, deal, found)
+    if found:
+        yield found
+
+
+def even_deal(docs: DataFrame, spec: Windows) -> Deal:
+    """Buckets of about ``BUCKET`` bytes for the windows of the ``(id, text)`` rows.
+
+    Only equal windows can make a bucket hold more than ``FULL`` times that:
+    they have to meet, but each task sends those of different documents once.
+    """
+
+    def spread(m: int) -> float:
+        """Bytes of packed strings for each window."""
+        return 1 + 2 * (spec.k - 1) / (spec.k - m + 2)
+
+    def weigh(deal: Deal) -> DataFrame:
+        def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in _found(batches, spec, deal):
+                yield _weighed(found, spec)
+        return docs.mapInArrow(each, "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(1, int(total * spread(spec.m) / BUCKET))
+    deal = Deal(((spec.m, 0, n),), np.zeros(n, bool))
+    for m in sorted({(spec.m + spec.k) // 2, spec.k} - {spec.m}):
+        over = weigh(deal).where(F.col("size") > FULL * BUCKET).collect()
+        if not over:
+            break
+        full = deal.full.copy()
+        full[[r["bucket"] for r in over]] = True
+        n = 1 + int(sum(r["size"] for r in over) * spread(m) / spread(deal.levels[-1][0]) / BUCKET)
+        deal = Deal((*deal.levels, (m, len(full), n)), np.concatenate((full, np.zeros(n, bool))))
+    return deal
+
+
+def pack_windows(docs: DataFrame, spec: Windows, deal: Deal) -> DataFrame:
     """``(bucket, packed)`` rows that hold every window of the ``(id, text)`` rows once."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, pieces, held, size = [], [], 0, 0
-        for batch in text_slices(batches, PIECE):
-            texts = batch.column("text").cast(pa.binary())
-            for key, text in zip(batch.column("id").to_pylist(), texts):
-                for at, n, part in _pieces(text.as_py(), spec):
-                    if n < spec.k:
-                        continue
-                    pieces.append((key, at, n, part))
-                    size += len(part)
-                    if size >= PIECE:
-                        _runs(pieces, spec, found)
-                        held += sum(map(len, found[-1][5]))
-                        pieces, size = [], 0
-                    if held >= PACK:
-                        yield _packed(found, spec, buckets)
-                        found, held = [], 0
-        if pieces:
-            _runs(pieces, spec, found)
-        if found:
-            yield _packed(found, spec, buckets)
+        for found in _found(batches, spec, deal):
+            yield _packed(found, spec, len(deal.full))
 
     return docs.mapInArrow(pack, "bucket long, packed binary")
 
@@ -363,13 +443,6 @@ def with_spans(texts: DataFrame, spans: DataFrame, keep: Callable[[bytes, list[t
     return texts.mapInArrow(squeeze, "id long, text binary").join(spans, "id", "left").mapInArrow(expand, schema)
 
 
-def bucket_count(docs: DataFrame, spec: Windows, packed_bytes: int = 6 << 20) -> int:
-    """As many buckets as keep each at about ``packed_bytes`` of packed strings."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = 1 + 2 * (spec.k - 1) / (spec.k - spec.m + 2)
-    return max(1, int(total * spread / packed_bytes))
-
-
 def joined_spans(spans: list[dict] | None) -> list[tuple[int, int]]:
     """The spans of one document in order, overlapping and touching ones joined."""
     out: list[tuple[int, int]] = []

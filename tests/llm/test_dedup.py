@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, line_dedup, simhash_dedup, substring_dedup, suffix_dedup
+from kavel.llm import exact_dedup, line_dedup, simhash_dedup, substring_dedup, suffix_dedup, windows
 from kavel.llm.components import smallest_reachable
 from kavel.session import new_work_dir
 
@@ -73,6 +74,23 @@ def test_repeated_bytes_match_brute_force(spark, rows):
     assert {r["doc_id"]: (r["n_bytes"], len(r["removed"]), bytes(r["kept"])) for r in got} == want
 
 
+def test_a_phrase_in_new_surroundings_fills_no_bucket(spark, rows, monkeypatch):
+    monkeypatch.setattr(windows, "BUCKET", 10_000)
+    rng = random.Random(8)
+    new = lambda: "".join(rng.choices("abcdefghijklmnop", k=20))
+    texts = [(i, "".join(new() + " as is said in all of them " for _ in range(20))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "id long, text string")
+    spec = windows.Windows(50, 8, words=False, repeats_in_text=False)
+    packed = windows.pack_windows(docs, spec, windows.even_deal(docs, spec))
+    sizes = packed.groupBy("bucket").applyInArrow(lambda t: pa.table({"size": [len(
+        windows._unpacked(t.to_batches(), spec)[0].data)]}), "size long").collect()
+    assert max(r["size"] for r in sizes) <= 3 * 10_000
+    # Equal strings still meet.
+    monkeypatch.setattr(windows, "BUCKET", 500)
+    test_repeated_bytes_match_brute_force(spark, rows + [(i + 1000, t[:400]) for i, t in texts[:40] * 2])
+    test_repeated_words_match_brute_force(spark, rows)
+
+
 def test_longest_previous_factors():
     texts = [b"banana..", b"bananas.", b"bandana.", b"banana.."]
     rows = np.frombuffer(b"".join(texts), np.uint8).reshape(4, 8)
