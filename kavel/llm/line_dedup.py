@@ -1,10 +1,9 @@
 """Removal of repeated groups of lines, in DataFrame operations only.
 
-Lines are grouped into chunks by their content: a chunk ends where a hash of
-the last two line hashes is a multiple of ``mean_lines``.  A line more or less
-therefore moves only the borders next to it, and a passage that other documents
-share falls into the same chunks there.  Chunks with equal hashes are compared
-byte by byte with the first of them before they go.
+A group of two lines or more stands earlier in the corpus exactly when each of
+its pairs of neighbouring lines does so there.  Every pair therefore gets a short
+hash; those whose hash occurs more than once get a SHA-256 digest, and all lines
+that later pairs cover go.  No passage is too short for this, wherever it stands.
 """
 
 from __future__ import annotations
@@ -20,60 +19,56 @@ def computed(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items()))))
 
 
-def line_chunks(texts: DataFrame, mean_lines: int) -> DataFrame:
-    """``(id, lo, hi, digest)`` of each chunk of two lines or more; ``lo`` and ``hi`` count lines from 0."""
+def line_pairs(texts: DataFrame) -> DataFrame:
+    """``(id, at, hash)`` of each pair of neighbouring lines; ``at`` counts lines from 0."""
     hashed = texts.select("id", computed(lines=F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x))))
-    n = F.size("lines")
-    inner = F.when(n >= 3, F.filter(F.sequence(F.lit(2), n - 1), lambda i: F.pmod(
-        F.xxhash64(F.element_at("lines", i - 1), F.element_at("lines", i)), F.lit(mean_lines)) == 0))
-    cut = hashed.select("id", "lines", computed(
-        cuts=F.concat(F.array(F.lit(0)), F.coalesce(inner, F.array().cast("array<int>")), F.array(n))))
-    parts = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda i: F.struct(
-        F.element_at("cuts", i).alias("lo"), F.element_at("cuts", i + 1).alias("hi"),
-        F.xxhash64(F.slice("lines", F.element_at("cuts", i) + 1,
-                           F.element_at("cuts", i + 1) - F.element_at("cuts", i))).alias("digest")))
-    return cut.select("id", F.inline(parts)).where(F.col("hi") - F.col("lo") >= 2).distinct()
+    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.get("lines", i), F.get("lines", i + 1)).alias("hash")))
+    return hashed.where(F.size("lines") > 1).select("id", F.inline(pairs))
 
 
-def chunk_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` with the text of each chunk."""
-    wanted = places.groupBy("id").agg(F.collect_list(F.struct("lo", "hi", "digest", "original")).alias("places"))
+def pair_digests(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(id, at, digest)`` of the pairs at ``places``; equal digests mean equal lines."""
+    wanted = places.groupBy("id").agg(F.collect_set("at").alias("places"))
     split = texts.join(wanted, "id").select("id", "places", computed(lines=F.split("text", "\n", -1)))
-    return split.select("id", F.inline(F.transform("places", lambda p: F.struct(
-        p["lo"].alias("lo"), p["hi"].alias("hi"), p["digest"].alias("digest"), p["original"].alias("original"),
-        F.array_join(F.slice("lines", p["lo"] + 1, p["hi"] - p["lo"]), "\n").alias("chunk"))))).distinct()
+    return split.select("id", F.inline(F.transform("places", lambda i: F.struct(i.alias("at"), F.unhex(F.sha2(
+        F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1)), 256)).alias("digest")))))
 
 
-def remove_repeated_lines(docs: DataFrame, mean_lines: int = 3, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
-    """Each text without the chunks of two lines or more that stand earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Each text without the groups of two lines or more that stand earlier in the corpus.
 
     Returns ``doc_id, n_lines, n_removed, kept``.  The first copy, in the
-    smallest id and there at the earliest line, stays.  Lines end with a line
-    feed; what stays is joined by line feeds.  Single lines are never removed,
+    smallest id and there at the earliest line, stays; a copy may overlap it, so
+    of one line many times in a row the first stays.  Lines are judged on the
+    input, not on what is left.  They end with a line feed; what stays is joined
+    by line feeds.  A single line between others than before is never removed,
     so a text without a line feed stays whole.  A null text counts as empty,
     one empty line.  A null id counts as the smallest id, rows repeated with
     their id are one document, other columns are ignored, and an empty table
     gives an empty result.
     """
     texts = keyed(docs, id_column, text_column)
-    chunks = stored(line_chunks(texts, mean_lines), "line_chunks")
-    first = chunks.groupBy("digest").agg(F.min(F.struct("id", "lo")).alias("first"), F.count("*").alias("copies"))
-    places = chunks.join(first.where(F.col("copies") > 1), "digest").withColumn(
-        "original", (F.col("id") == F.col("first.id")) & (F.col("lo") == F.col("first.lo")))
-    found = stored(chunk_texts(texts, places), "repeated_chunks")
-    originals = found.where("original").select("digest", F.col("chunk").alias("same"))
-    copies = found.where(~F.col("original")).join(originals, "digest").where(F.col("chunk") == F.col("same"))
-    removed = copies.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("removed"))
+    pairs = stored(line_pairs(texts), "line_pairs")
+    # Written out, so that the joins below shuffle both sides and Spark can split a hot pair.
+    often = stored(pairs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_hashes")
+    found = stored(pair_digests(texts, pairs.join(often, "hash")), "repeated_pairs")
+    firsts = stored(found.groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first")), "first_pairs")
+    later = found.join(firsts, "digest").where(F.struct("id", "at") != F.col("first"))
+    removed = later.groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("at"))
     split = texts.join(removed, "id", "left").select("id", computed(
-        lines=F.split("text", "\n", -1), removed=F.coalesce("removed", F.array().cast("array<struct<lo:int,hi:int>>"))))
-    ends = F.concat(F.array(F.lit(0)), F.col("removed.hi"))
-    starts = F.concat(F.col("removed.lo"), F.array(F.size("lines")))
-    gaps = split.select("id", "lines", "removed", computed(gaps=F.arrays_zip(ends.alias("lo"), starts.alias("hi"))))
-    kept = F.flatten(F.transform("gaps", lambda g: F.slice("lines", g["lo"] + 1, g["hi"] - g["lo"])))
-    n_removed = F.aggregate("removed", F.lit(0), lambda n, r: n + r["hi"] - r["lo"])
-    return gaps.select(plain_id(), F.size("lines").cast("long").alias("n_lines"),
-                       n_removed.cast("long").alias("n_removed"), F.array_join(kept, "\n").alias("kept"))
+        lines=F.split("text", "\n", -1), at=F.coalesce("at", F.array().cast("array<int>"))))
+    # Pairs that overlap make one span; where a span ends, the next lines stay up to the start of another one.
+    starts = F.filter("at", lambda x, i: (i == 0) | (x - F.get("at", i - 1) > 1))
+    ends = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) - x > 1))
+    gaps = split.select("id", "lines", computed(gaps=F.arrays_zip(
+        F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + 2)).alias("lo"),
+        F.concat(starts, F.array(F.size("lines"))).alias("hi"))))
+    left = gaps.select("id", "lines", computed(kept=F.flatten(F.transform("gaps", lambda g: F.slice(
+        "lines", g["lo"] + 1, F.greatest(F.lit(0), g["hi"] - g["lo"]))))))
+    return left.select(plain_id(), F.size("lines").cast("long").alias("n_lines"),
+                       (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
+                       F.array_join("kept", "\n").alias("kept"))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,16 +146,31 @@ def test_long_chains_are_one_component(spark):
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 200: 100}
 
 
-def test_repeated_line_groups_go_and_the_first_stays(spark):
-    shared = [f"shared line {i}" for i in range(120)]
-    docs = [(i, "\n".join([f"own {i} a", *shared, f"own {i} b"])) for i in range(3)]
-    docs += [(7, None), (8, "shared line 1"), (9, "\n".join(f"alone {i}" for i in range(9))), (None, "")]
-    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(frame(spark, docs + docs[:1])).collect()}
-    assert all(got[i]["kept"] == (t or "") and not got[i]["n_removed"] for i, t in docs if i not in (1, 2))
-    for i in (1, 2):
-        left = got[i]["kept"].split("\n")
-        assert got[i]["n_removed"] >= 80 and len(left) == got[i]["n_lines"] - got[i]["n_removed"]
-        assert left[0] == f"own {i} a" and left[-1] == f"own {i} b"
+def test_repeated_line_groups_match_brute_force(spark):
+    rng = random.Random(12)
+    passages = [[f"passage {p} line {i}" for i in range(n)] for p, n in enumerate([1, 2, 2, 3, 4, 6, 120])]
+    docs = []
+    for i in range(60):
+        parts = [p for q in rng.sample(passages, 3) for p in ([f"own {i} {rng.random()}"], q[rng.randint(0, 1):])]
+        docs.append((i, "\n".join(line for part in parts for line in part)))
+    docs += [(70, None), (71, "passage 6 line 1"), (72, "again\n" * 4), (73, "\n\n"), (None, ""), (74, docs[0][1])]
+    first, want = {}, {}
+    split = {i: (t or "").split("\n") for i, t in docs}
+    for i, lines in split.items():
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            first[pair] = min(first.get(pair, (order(i), at)), (order(i), at))
+    for i, lines in split.items():
+        gone = {j for at, pair in enumerate(zip(lines, lines[1:])) if first[pair] < (order(i), at) for j in (at, at + 1)}
+        want[i] = (len(lines), len(gone), "\n".join(x for j, x in enumerate(lines) if j not in gone))
+    got = line_dedup.remove_repeated_lines(frame(spark, docs + docs[:1])).collect()
+    assert len(got) == len(docs) + 1
+    assert {r["doc_id"]: (r["n_lines"], r["n_removed"], r["kept"]) for r in got} == want
+
+
+def test_short_passages_go_and_the_first_stays(spark):
+    docs = [(i, f"own {i} a\nshared one\nshared two\nown {i} b") for i in range(3)]
+    got = {r["doc_id"]: r["kept"] for r in line_dedup.remove_repeated_lines(frame(spark, docs)).collect()}
+    assert got == {0: docs[0][1], 1: "own 1 a\nown 1 b", 2: "own 2 a\nown 2 b"}
 
 
 @pytest.mark.parametrize("job", [
