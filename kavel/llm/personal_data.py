@@ -1,12 +1,14 @@
 """Personal data in texts and the terms that give it away, in DataFrame operations only.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Each distinct value is a protected entity.  A term that keeps standing next to
-one entity may reveal it even where the entity itself is masked.  How strongly
-is estimated from the corpus: the pointwise mutual information of term and
-entity, as a share of the information that the entity itself carries, is 1 for
-a term that occurs only with it and 0 for an unrelated one.  Terms at or over
-the threshold are masked too, in the documents that mention the entity.
+Each distinct value is a protected entity.  A term that keeps standing in the
+same documents as one entity may reveal it even where the entity itself is
+masked.  How strongly is estimated from the corpus: the pointwise mutual
+information of term and entity, as a share of the information that the entity
+itself carries, is 1 for a term that occurs only with it and 0 for an unrelated
+one.  Few observations discount it: any rare word of the only document with an
+entity would else seem to reveal it.  Terms at or over the threshold are masked
+too, in the documents that mention the entity.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ KINDS = (("email", EMAIL, lambda t: F.contains(t, F.lit("@"))),
          ("phone", PHONE, lambda t: F.contains(t, F.lit("+"))))
 TERM = "term"
 ORDER = [name for name, _, _ in KINDS] + [TERM]
-#: Characters on either side of an entity in which terms are looked for.
-NEAR = 60
+#: Words in a run by which copies of a text are known.
+RUN = 3
 
 
 def located(texts: DataFrame, kinds: list[tuple[str, Column, Column]]) -> DataFrame:
-    """``(id, kind, start, end, hit, before, after)`` of all matches; positions count characters from 0.
+    """``(id, kind, start, end, hit)`` of all matches; positions count characters from 0.
 
     ``kinds`` gives names, patterns and tests.  The text between matches gives
     the positions: a running sum over them and the matches before.
@@ -44,13 +46,11 @@ def located(texts: DataFrame, kinds: list[tuple[str, Column, Column]]) -> DataFr
         F.when(test, F.regexp_extract_all("text", pattern, F.lit(0))).alias("hits")) for name, pattern, test in kinds))
     hits = texts.select("id", F.inline(found)).where(F.size("hits") > 0)
     each = F.transform("hits", lambda hit, i: F.struct(
-        i.alias("i"), F.length(F.get("gaps", i)).alias("gap"), hit.alias("hit"),
-        F.regexp_replace(F.right(F.get("gaps", i), F.lit(NEAR)), r"^\S*", "").alias("before"),
-        F.regexp_replace(F.left(F.get("gaps", i + 1), F.lit(NEAR)), r"\S*$", "").alias("after")))
+        i.alias("i"), F.length(F.get("gaps", i)).alias("gap"), hit.alias("hit")))
     rows = hits.select("id", "kind", F.inline(each)).dropDuplicates(["id", "kind", "i"])
     so_far = Window.partitionBy("id", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("hit")).over(so_far)
-    return rows.select("id", "kind", (end - F.length("hit")).alias("start"), end.alias("end"), "hit", "before", "after")
+    return rows.select("id", "kind", (end - F.length("hit")).alias("start"), end.alias("end"), "hit")
 
 
 def entities(texts: DataFrame) -> DataFrame:
@@ -64,32 +64,54 @@ def entities(texts: DataFrame) -> DataFrame:
     return rows.where(F.coalesce(*(F.when(kind == name, test) for name, test in valid.items())))
 
 
-def revealing_terms(texts: DataFrame, mentions: DataFrame, threshold: float, contexts: int) -> DataFrame:
+def words(text: Column) -> Column:
+    """The words of four letters or more in lower case, without those of e-mail addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.regexp_extract_all(F.lower(plain), F.lit(r"\p{L}{4,}+"), F.lit(0))
+
+
+def least_run(seed: int) -> Column:
+    """The least hash among the runs of ``words``; texts that are copies but for some words mostly share it."""
+    last = F.greatest(F.lit(0), F.size("words") - RUN)
+    return F.array_min(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
+        F.lit(seed), *(F.get("words", i + j) for j in range(RUN)))))
+
+
+def revealing_terms(texts: DataFrame, mentions: DataFrame, threshold: float) -> DataFrame:
     """``(kind, hit, term, disclosure)`` of the terms that reveal an entity.
 
-    A term counts once it stands near the entity in ``contexts`` different
-    surroundings, so copies of one passage are no evidence.
+    Copies of one text are one observation.  A single one halves the score, and
+    each further one leaves a quarter of the doubt.
     """
-    near = F.lower(F.concat_ws(" ", "before", "after"))
-    words = F.regexp_extract_all(near, F.lit(r"(?<![\p{L}\p{N}@])\p{L}{4,}+(?![\p{N}@])"), F.lit(0))
-    together = mentions.select("id", "kind", "hit", F.xxhash64(near).alias("context"),
-                               F.explode(F.array_distinct(words)).alias("term"))
-    pairs = together.groupBy("kind", "hit", "term").agg(
-        F.countDistinct("id").alias("both"), F.countDistinct("context").alias("contexts"))
-    known = mentions.groupBy("kind", "hit").agg(F.countDistinct("id").alias("with_entity"))
-    every = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0))
-    terms = texts.select(F.explode(F.array_distinct(every)).alias("term")).groupBy("term").agg(
+    sure = lambda observed: 1 - 2 * F.pow(F.lit(0.25), observed)
+    own = mentions.select("id", "kind", "hit").distinct()
+    # An entity has as many observations as documents at most; where these can't reach the threshold, no term can.
+    known = own.groupBy("kind", "hit").agg(F.count("*").alias("with_entity")).where(
+        sure(F.col("with_entity")) >= threshold)
+    known = stored(known, "known_entities")
+    own = own.join(known.select("kind", "hit"), ["kind", "hit"])
+    spoken = texts.join(own.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select(
+        "id", computed(words=words(F.col("text"))))
+    spoken = stored(spoken.select("id", F.array_distinct("words").alias("terms"), least_run(1).alias("a"),
+                                  least_run(2).alias("b")), "texts_with_entities")
+    pairs = own.join(spoken, "id").select("kind", "hit", "a", "b", F.explode("terms").alias("term")).groupBy(
+        "kind", "hit", "term").agg(F.count("*").alias("both"), F.least(
+            F.countDistinct("a"), F.countDistinct("b")).alias("observed"))
+    terms = texts.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(
         F.count("*").alias("with_term"))
     total = texts.agg(F.count("*").alias("total"))
-    counted = pairs.where(F.col("contexts") >= contexts).join(known, ["kind", "hit"]).join(terms, "term")
+    counted = pairs.join(known, ["kind", "hit"]).withColumn("sure", sure(F.col("observed")))
+    # The share is 1 at most, so most chance neighbours go before the larger join.
+    counted = counted.where(F.col("sure") >= threshold).join(terms, "term")
     counted = counted.withColumn("total", F.lit(total.first()["total"]))
     shared = F.log(F.col("total") * F.col("both") / F.col("with_term") / F.col("with_entity"))
-    own = F.log(F.col("total") / F.col("with_entity"))
-    return counted.select("kind", "hit", "term", F.when(own > 0, shared / own).alias("disclosure")).where(
+    own_information = F.log(F.col("total") / F.col("with_entity"))
+    return counted.select("kind", "hit", "term", F.when(
+        own_information > 0, F.col("sure") * shared / own_information).alias("disclosure")).where(
         F.col("disclosure") >= threshold)
 
 
-def personal_spans(docs: DataFrame, threshold: float = 0.8, contexts: int = 3, id_column: str = "doc_id",
+def personal_spans(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """The spans of personal data in each whole text and of the terms that reveal it.
 
@@ -101,7 +123,7 @@ def personal_spans(docs: DataFrame, threshold: float = 0.8, contexts: int = 3, i
     """
     texts = keyed(docs, id_column, text_column)
     mentions = stored(entities(texts), "personal_data")
-    revealing = revealing_terms(texts, mentions, threshold, contexts)
+    revealing = revealing_terms(texts, mentions, threshold)
     named = stored(mentions.join(revealing, ["kind", "hit"]).groupBy("id").agg(
         F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms")), "revealing_terms")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "terms", F.lit(r")(?![\p{L}\p{N}])"))

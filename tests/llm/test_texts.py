@@ -123,6 +123,21 @@ def test_base_spans_equal_plain_patterns_and_revealing_terms_are_added(spark):
     assert "<term> <email>" in masked and not re.search("Jorven|a.b@", masked)
 
 
+def test_terms_anywhere_in_a_few_documents_reveal_an_entity(spark):
+    # Addresses and names made up for the test.
+    rng = random.Random(7)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+    some = lambda n: " ".join(rng.choices(common, k=n))
+    texts = [f"Jorven {some(40)} j@mail.example" for _ in range(2)]  # far away
+    texts += [f"Maldis m@mail.example {some(40)}" for _ in range(2)]  # the first word
+    texts += [f"Onceling {some(40)} once@mail.example"]  # seen once: no evidence
+    copied = f"Copyling {some(40)} copy@mail.example {some(40)}"
+    texts += [copied, copied, f"{copied} {some(1)}"] + [some(40) for _ in range(200)]
+    got = {r["doc_id"]: r["spans"] for r in personal_data.personal_spans(frame(spark, texts)).collect()}
+    terms = [[texts[i][s["start"]:s["end"]] for s in got[i] if s["kind"] == "term"] for i in range(len(texts))]
+    assert terms == [["Jorven"]] * 2 + [["Maldis"]] * 2 + [[]] * 204
+
+
 @pytest.mark.parametrize("job", [
     personal_data.personal_spans,
     lambda d: language_id.identify(d, language_id.LanguageModel((), {}, {})),
