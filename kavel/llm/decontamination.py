@@ -10,14 +10,16 @@ bands that reach the bound are aligned, and only within the band.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kavel.llm.characters import codes, gram_keys
-from kavel.llm.frames import documents, keyed, plain_id, text_slices
+from kavel.llm.frames import documents, keyed, plain_id, stored, text_slices
 from kavel.session import configure
 
 #: Bits of the table that tells most characters' q-grams apart from those of the benchmark.
@@ -109,17 +111,17 @@ class PassageIndex:
         size = len(chars) + margin + 2
         found, n = np.unique(np.concatenate((owner * size + band, owner * size + band - 1)), return_counts=True)
         found = found[n >= self.bounds[found // size]]
-        done = (-1, -1)
+        last = None
         for owner, band in zip((found // size).tolist(), (found % size).tolist()):
-            if (owner, band - 1) == done:  # the band before holds the same match
-                done = (owner, band)
-                continue
             budget, length = int(self.budgets[owner]), int(self.lengths[owner])
             low = band * max(1, budget) - margin
-            i = int(np.searchsorted(begins, max(0, low + length // 2), "right")) - 1
+            i = min(int(np.searchsorted(begins, max(0, low + length // 2), "right")), len(texts)) - 1
+            if (owner, band - 1, i) == last:  # half of this band lay in the last one, which has a match in this text
+                last = None
+                continue
             low -= int(begins[i])
             if hit := closest(self.texts[owner], texts[i], low, low + 2 * max(1, budget), budget):
-                done = (owner, band)
+                last = (owner, band, i)
                 yield i, self.items[owner], max(0, hit[1] - length), hit[1], hit[0]
 
 
@@ -133,11 +135,28 @@ def closest(passage: str, text: str, low: int, high: int, budget: int) -> tuple[
     return hit and (hit[0], hit[1] + begin)
 
 
-def passages_of(text: str, length: int, shortest: int) -> list[str]:
-    """A benchmark text in passages of ``length`` characters that overlap by half; none if it is too short."""
-    text = normalised(text)
+class ShortTexts:
+    """Benchmark texts that are too short for edits; they only match as they are, between spaces."""
+
+    def __init__(self, rows: list[tuple[int, str]]):
+        items: dict[str, list[int]] = {}
+        for item, text in rows:
+            items.setdefault(f" {text} ", []).append(item)
+        self.machine = ahocorasick.Automaton()
+        for text, owners in items.items():
+            self.machine.add_word(text, (len(text) - 2, owners))
+        self.machine.make_automaton()
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        for i, text in enumerate(texts):
+            for end, (size, owners) in self.machine.iter(f" {text} "):
+                yield from ((i, item, end - 1 - size, end - 1, 0) for item in owners)
+
+
+def passages_of(text: str, length: int) -> list[str]:
+    """A normalised benchmark text in passages of ``length`` characters that overlap by half."""
     if len(text) <= length:
-        return [text] if len(text) >= shortest else []
+        return [text]
     starts = [*range(0, len(text) - length, length // 2), len(text) - length]
     return [text[i:i + length] for i in starts]
 
@@ -152,39 +171,58 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 120, shor
     the outer bounds in characters of the normalised text (lower case, single
     spaces).  Benchmark texts are cut into passages of ``length`` characters
     that overlap by half, so parts of them are found too; those under
-    ``shortest`` characters can't be told from common phrases and match
-    nothing.  Null texts match nothing on either side, a null id is returned as
+    ``shortest`` characters are found only without edits and as whole words.
+    Null and empty texts match nothing on either side, a null id is returned as
     null, repeated rows count as one document, other columns are ignored, and
     an empty table on either side gives an empty result.
 
-    The benchmark is compared in blocks of ``block_chars`` characters, so what
-    the executors are sent at a time is bounded whatever its size.
+    The benchmark is compared in blocks of ``block_chars`` characters.  What a
+    block finds is written before the next one is read, so the driver and the
+    executors hold one block at a time, whatever the size of the benchmark.
     """
     spark = configure(docs.sparkSession)
     texts = keyed(docs, id_column, text_column)
 
-    def search(shared) -> DataFrame:
+    columns = "id long, item long, start long, end long, edits long"
+    parts = [spark.createDataFrame([], columns)]
+
+    def search(index: PassageIndex | ShortTexts) -> None:
+        shared = spark.sparkContext.broadcast(index)
+
         def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
             for batch in text_slices(batches, 1 << 20):
                 ids = batch.column("id").to_pylist()
                 texts = [normalised(t) for t in batch.column("text").to_pylist()]
-                rows = [(ids[i], *match) for i, *match in index.matches(texts)]
+                rows = [(ids[i], *match) for i, *match in shared.value.matches(texts)]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5,
                                       names=["id", "item", "start", "end", "edits"])
-        return texts.mapInArrow(each, "id long, item long, start long, end long, edits long")
 
-    found = spark.createDataFrame([], "id long, item long, start long, end long, edits long")
-    rows: list[tuple[int, str]] = []
+        parts.append(stored(texts.mapInArrow(each, columns), "passages"))
+        shared.destroy()
+
+    long: list[tuple[int, str]] = []
+    short: list[tuple[int, str]] = []
+
+    def search_held() -> None:
+        if long:
+            search(PassageIndex(long, q, edits))
+        if short:
+            search(ShortTexts(short))
+        long.clear(), short.clear()
+
     held = 0
     for row in keyed(benchmark, item_column, text_column).toLocalIterator():
-        own = [(row["id"], p) for p in passages_of(row["text"], length, shortest)]
-        rows, held = rows + own, held + sum(len(p) for _, p in own)
+        text = normalised(row["text"])
+        if len(text) >= shortest:
+            long.extend((row["id"], p) for p in passages_of(text, length))
+        elif text:
+            short.append((row["id"], text))
+        held += 2 * len(text)
         if held >= block_chars:
-            found = found.union(search(spark.sparkContext.broadcast(PassageIndex(rows, q, edits))))
-            rows, held = [], 0
-    if rows:
-        found = found.union(search(spark.sparkContext.broadcast(PassageIndex(rows, q, edits))))
+            search_held()
+            held = 0
+    search_held()
+    found = reduce(DataFrame.union, parts)
     return found.groupBy("id", "item").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"),
         F.countDistinct("start").alias("n_passages")).select(

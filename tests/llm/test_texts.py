@@ -96,7 +96,7 @@ def test_benchmark_passages_with_few_edits(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for block in (4_000_000, 200):
         found = decontamination.find_passages(frame(spark, texts), benchmark, block_chars=block).collect()
-        assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 0), (3, 1)}
+        assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 0), (3, 1), (7, 2)}
         assert {r["doc_id"]: r["edits"] for r in found}[0] == 0
     assert decontamination.find_passages(frame(spark, texts), benchmark.where("false")).count() == 0
 
