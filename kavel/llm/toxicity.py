@@ -147,20 +147,23 @@ def fitted(points: list[tuple[float, int, bool]]) -> tuple[float, float, float]:
     return tuple(beta.tolist())
 
 
-def learn(docs: DataFrame, label: str = "toxic", sample: int = 20_000, entries: int = 20_000,
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 20_000, entries: int = 20_000,
           harmless: Iterable[str] = (), id_column: str = "doc_id", text_column: str = "text") -> Lexicon:
-    """Learn a lexicon from about ``sample`` labelled texts, taken by a hash of their id.
+    """Learn a lexicon from about ``sample`` of the texts that ``labels`` has a ``label`` for, 1 for toxic ones.
 
-    Rows with a null label, id or text teach nothing.  Near copies count as one
-    text, so the words of a text that is often copied do not become terms.
+    They are taken by a hash of their id.  Rows with a null label, id or text
+    teach nothing, and an id with two labels counts as toxic.  Near copies count
+    as one text, so the words of a text that is often copied do not become terms.
     Three quarters of the texts give the terms and the harmless phrases, at most
     ``entries`` of each; the rest tell how weight and length make a score.
     ``harmless`` names more phrases in which no word counts.
     """
-    named = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"),
-                        (docs[label] == 1).alias("toxic")).dropna()
-    share = min(1.0, sample / max(1, named.select("id", "toxic").count()))
-    named = named.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    judged = labels.select(labels[id_column].cast("long").alias("id"), (labels[label] == 1).alias("toxic")).dropna()
+    judged = judged.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, sample / max(1, judged.count()))
+    judged = judged.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text")).where("text IS NOT NULL")
+    named = texts.join(F.broadcast(judged), "id")  # about ``sample`` ids, however many labels there are
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 << 20):
@@ -251,7 +254,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learnt from the labelled ones that are not held out."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = learn(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return rate(docs, lexicon).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+    return rate(docs, learn(docs, labels)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                       (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms")

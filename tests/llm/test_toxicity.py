@@ -43,7 +43,8 @@ def test_learnt_words_and_harmless_phrases(spark):
 
     rows = [(i, text("rotter", "cabbage") if i % 4 == 0 else text("cabbage soup") if i % 4 == 1 else text(),
              int(i % 4 == 0)) for i in range(1200)] + [(None, "rotter", 1), (5000, None, 1), (5001, "rotter", None)]
-    lexicon = learn(spark.createDataFrame(rows, SCHEMA + ", toxic int"), harmless=["rotter dam"])
+    texts = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    lexicon = learn(texts, texts.union(texts.limit(5)), harmless=["rotter dam"])
     asked = [(1, text("r0tter", "cabbage")), (2, text("cabbage soup")), (3, None), (4, ""), (5, text("rotter dam")),
              (None, text("rotters", "rotter")), (1, text()), (7, "leko " * 300_000)]
     docs = spark.createDataFrame([(*r, 9.0) for r in asked], SCHEMA + ", score double")
@@ -54,7 +55,8 @@ def test_learnt_words_and_harmless_phrases(spark):
 
 
 def test_nothing_learnt(spark):
-    lexicon = learn(spark.createDataFrame([], SCHEMA + ", toxic int"))
+    none = spark.createDataFrame([], SCHEMA + ", toxic int")
+    lexicon = learn(none, none)
     assert [r["score"] for r in rate(spark.createDataFrame([(1, "any")], SCHEMA), lexicon).collect()] == [0.0]
 
 
