@@ -654,3 +654,9 @@ def agent_listing_counts(spark, base):
     """Listings and search pages per estate agent and city slug."""
     caps = C.captures(spark, base).select("capture_id", "kind", "html")
     return discover.agent_listing_counts(extract.extract_result_links(caps))
+
+
+def comparable_sales(spark, base, k=5):
+    """The ``k`` earlier sales of its neighbourhood that are closest in area to each home."""
+    from kavel.operators.comparables import comparable_sales as closest
+    return closest(C.periods(spark, base), k)

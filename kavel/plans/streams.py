@@ -12,6 +12,7 @@ from kavel.plans import common as C
 from kavel.session import new_work_dir
 from kavel.sources import tables
 from kavel.streaming.crawler import run_crawler
+from kavel.streaming.live import Tables, run_workers
 from kavel.streaming.scraper import run_scraper
 from kavel.streaming.windowed import run_status_counts
 from kavel.streaming.writer import latest_monthly_sales, run_writer
@@ -57,3 +58,10 @@ def status_counts_windowed(spark, base, out_dir=None, max_files_per_trigger=None
     C.session(spark)
     return run_status_counts(spark, tables.table_path(base, "captures"), out, max_files_per_trigger)
 
+
+def live_workers(spark, base, out_dir=None, max_files_per_trigger=None):
+    """Crawler, scraper and writer side by side over everything in the tables; the listings that result."""
+    out = _out(spark, "live_workers", out_dir)
+    C.session(spark)
+    inputs = Tables(*(tables.table_path(base, name) for name in Tables.__dataclass_fields__))
+    return run_workers(spark, inputs, out, max_files_per_trigger).read()

@@ -14,6 +14,10 @@ from pyspark.sql.types import ArrayType
 from kavel.schemas import RAW_MAP
 
 
+#: Stands behind a message while it is decoded.
+END_MARK = "end of message"
+
+
 def _string_member(doc, name: str):
     """Member ``name`` of a parsed JSON document, kept only if a JSON string."""
     member = F.variant_get(doc, f"$.{name}", "variant")
@@ -60,12 +64,14 @@ def decode_record_messages(queue: DataFrame) -> DataFrame:
 def json_object(column: str):
     """The one JSON object that a text holds, as a string map, else null.
 
-    Read as the only element of an array, so text after the object, which a
-    JSON reader would ignore, is noticed; single quotes are not accepted.
+    Read as the first of two elements of an array, the second one an end mark:
+    text after the object, which a JSON reader would ignore, then hides the mark
+    or adds an element.  Single quotes are not accepted.
     """
-    whole = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(RAW_MAP),
+    whole = F.from_json(F.concat(F.lit("["), F.col(column), F.lit(f',{{"{END_MARK}":null}}]')), ArrayType(RAW_MAP),
                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(whole) == 1, F.get(whole, 0))
+    marked = F.map_contains_key(F.get(whole, 1), END_MARK)
+    return F.when((F.size(whole) == 2) & marked, F.get(whole, 0))
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def encode_link_messages(links: DataFrame) -> DataFrame:
     )
 
 
-def encode_record_messages(records: DataFrame, key: str = "capture_id") -> DataFrame:
+def encode_record_messages(records: DataFrame, keys: tuple[str, ...] = ("capture_id",)) -> DataFrame:
     """One JSON object per record map, null values written as JSON null."""
-    return records.select(key, F.to_json("record", {"ignoreNullFields": "false"}).alias("value"))
+    return records.select(*keys, F.to_json("record", {"ignoreNullFields": "false"}).alias("value"))
 
 
 def read_text_messages(spark: SparkSession, path: str) -> DataFrame:

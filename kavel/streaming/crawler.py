@@ -1,7 +1,7 @@
 """The crawler as a stream: search pages in, new link messages out.
 
 The seen state is unbounded (a link is never re-emitted), so it is kept on
-disk rather than in memory: an index (``key_index``) of the stored listings' urls
+disk rather than in memory: a table (``known_keys``) of the stored listings' urls
 and the seen set as they are when the stream first starts, and of the links that
 it emits.  Batch ``n`` probes what batches before ``n`` left; a replay after a
 restart overwrites its own folders and so emits exactly the same links again,
@@ -17,7 +17,7 @@ from kavel.operators import discover, extract
 from kavel.schemas import CAPTURES
 from kavel.sources.messages import encode_link_messages
 from kavel.streaming.common import batch_path, read_batches, run_to_end, start, stream_files
-from kavel.streaming.key_index import KeyIndex
+from kavel.streaming.known_keys import KnownKeys
 
 EMITTED = "emitted"
 
@@ -47,10 +47,10 @@ def frontier_batch(pages: DataFrame, batch_id: int, listings: DataFrame, seen: D
         earlier = read_batches(spark, out_dir, EMITTED, _emitted_schema(), before_batch=batch_id)
         return urls if earlier is None else urls.unionByName(earlier.select("url"))
 
-    index = KeyIndex(spark, f"{out_dir}/url_index", known_before, batch_id)
+    handled = KnownKeys(spark, f"{out_dir}/known_urls", known_before)
     # Listings are stored under absolute urls, links are seen as relative ones.
     asked = found.select("href").union(found.select(discover.absolute("href")))
-    known = index.known(asked, batch_id).withColumnRenamed("key", "url")
+    known = handled.known(asked, batch_id).withColumnRenamed("key", "url")
     rows = discover.frontier(found, known, known)
     path = batch_path(out_dir, EMITTED, batch_id)
     rows.write.mode("overwrite").parquet(path)
@@ -58,7 +58,7 @@ def frontier_batch(pages: DataFrame, batch_id: int, listings: DataFrame, seen: D
     encode_link_messages(emitted).select("value").write.mode("overwrite") \
         .text(batch_path(out_dir, "messages", batch_id))
     emitted.select("url").write.mode("overwrite").parquet(batch_path(out_dir, "seen_appended", batch_id))
-    index.add(emitted.select("url"), batch_id)
+    handled.add(emitted.select("url"), batch_id)
 
 
 def _crawler(spark, captures_path, listings, seen, out_dir, max_files_per_trigger):

@@ -2,10 +2,10 @@
 
 Each micro-batch is cleaned and loaded like the batch writer: the ids it
 probes are those of the stored base plus the loads of earlier batches, so
-stored rows and earlier batches always win.  The probe reads an id index
-(``key_index``), so a small batch does not scan the whole table.  Loads, reject logs and batch-log lines are
-written per batch id and replace an earlier attempt of the same batch, so a
-restart from the checkpoint never loads a row twice.
+stored rows and earlier batches always win.  The probe reads a table of known
+ids (``known_keys``), so a small batch does not scan all listings.  Loads, reject
+logs and batch-log lines are written per batch id and replace an earlier attempt
+of the same batch, so a restart from the checkpoint never loads a row twice.
 
 The monthly sales view is kept up to date per batch: the counts of the rows
 a batch appended are added to the previous snapshot, so a batch costs work
@@ -22,7 +22,7 @@ from kavel.operators import clean, load, reports
 from kavel.schemas import RECORD_QUEUE
 from kavel.sources.messages import decode_record_messages
 from kavel.streaming.common import batch_path, run_to_end, start, stream_files
-from kavel.streaming.key_index import KeyIndex
+from kavel.streaming.known_keys import KnownKeys
 
 SALES_SCHEMA = "sell_month date, city string, n bigint"
 
@@ -39,15 +39,15 @@ def load_batch(batch: DataFrame, batch_id: int, table: load.ListingsTable, out_d
     clean.reject_log(staged).write.mode("overwrite").parquet(batch_path(out_dir, "rejects", batch_id))
     clean.quarantine(staged).write.mode("overwrite").parquet(batch_path(out_dir, "quarantine", batch_id))
     valid = clean.valid_records(staged, ("value",))
-    index = KeyIndex(spark, f"{out_dir}/id_index",
-                     lambda: table.read_stored(before_batch=batch_id).select("funda_id"), batch_id)
-    known = index.known(valid.select("funda_id"), batch_id)
+    handled = KnownKeys(spark, f"{out_dir}/known_ids",
+                        lambda: table.read_stored(before_batch=batch_id).select("funda_id"))
+    known = handled.known(valid.select("funda_id"), batch_id)
     new = load.insert_new_listings(valid, known.withColumnRenamed("key", "funda_id"))
     log_path = batch_path(out_dir, "load_log", batch_id)
     try:
         n_rows = table.append(new, batch_id)
         appended = spark.read.schema(schemas.LISTINGS).parquet(f"{table.appends_path}/batch_id={batch_id}")
-        index.add(appended.select("funda_id"), batch_id)
+        handled.add(appended.select("funda_id"), batch_id)
     except Exception:
         load.batch_log_line(spark, batch_id, worker, "failure", 0).write.mode("overwrite").parquet(log_path)
         raise
@@ -71,8 +71,10 @@ def update_monthly_sales(spark: SparkSession, batch_id: int, table: load.Listing
     snapshot.write.mode("overwrite").parquet(batch_path(out_dir, "monthly_sales", batch_id))
 
 
-def _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales):
+def _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales, more_records=None):
     source = stream_files(spark, queue_path, RECORD_QUEUE, max_files_per_trigger)
+    if more_records:
+        source = source.unionByName(stream_files(spark, more_records, RECORD_QUEUE, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         load_batch(batch, batch_id, table, out_dir, worker)
@@ -94,14 +96,18 @@ def run_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir
 
 def start_writer(spark: SparkSession, queue_path: str, listings_path: str, out_dir: str,
                  processing_time: str = "20 seconds", worker: str = "Writer-stream",
-                 max_files_per_trigger: int | None = None, with_sales: bool = True):
+                 max_files_per_trigger: int | None = None, with_sales: bool = True,
+                 more_records: str | None = None):
     """Start the writer as a continuous query, one micro-batch per ``processing_time``.
 
+    ``more_records`` names a folder of record messages, in the layout of the
+    queue, that is read besides it.
+
     Returns the running ``StreamingQuery``; the table, reject log, batch log
     and monthly sales snapshots are read from ``out_dir`` while it runs.
     """
     table = load.ListingsTable(spark, listings_path, f"{out_dir}/table")
-    writer = _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales)
+    writer = _writer(spark, queue_path, table, out_dir, worker, max_files_per_trigger, with_sales, more_records)
     return start(writer, f"{out_dir}/checkpoint", processing_time)
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from kavel.operators import clean
-from helpers import ABSENT, VALID, typed, variant
+from helpers import ABSENT, VALID, queue, typed, variant
+from kavel.sources.messages import decode_link_messages, decode_record_messages
 
 
 def one(spark, record, cols):
@@ -150,3 +151,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, clean.valid_records(t).drop("misc_data").collect()))
     b = sorted(map(tuple, clean.valid_records(t.repartition(3)).drop("misc_data").collect()))
     assert a == b
+
+
+def test_text_after_a_message_makes_it_undecodable(spark):
+    # Deliberately corrupted messages, made up for the test.
+    broken = ['{"funda_id":"1"}] x', '{"funda_id":"1"}]', '{"funda_id":"1"} x', '{"funda_id":"1"},{"b":"c"}', '{"a":"b"},']
+    messages = queue(spark, [*broken, '{"funda_id":"1"}'])
+    decoded = decode_record_messages(messages)
+    assert [r["record"] for r in decoded.orderBy("msg_id").collect()] == [None] * 5 + [{"funda_id": "1"}]
+    log = {r["msg_id"]: r["stage"] for r in clean.reject_log(clean.typed_records(decoded)).collect()}
+    assert [log[i] for i in range(6)] == ["decode"] * 5 + ["input"]
+    links = decode_link_messages(queue(spark, ['{"url":"/u"}] x', '{"url":"/u"}']).coalesce(1))
+    assert [r["valid"] for r in links.collect()] == [False, True]

@@ -23,7 +23,7 @@ def split_copy(spark, src, dst, table, key, parts=4):
     df = spark.read.parquet(f"{src}/{table}.parquet")
     staging = f"{dst}/_staging_{table}"
     for i in range(parts):
-        df.where(F.pmod(F.col(key), F.lit(parts)) == i).coalesce(1).write.parquet(f"{staging}/{i}")
+        df.where(F.pmod(F.col(key) if isinstance(key, str) else key, F.lit(parts)) == i).coalesce(1).write.parquet(f"{staging}/{i}")
     return [f"{staging}/{i}" for i in range(parts)]
 
 
@@ -120,38 +120,66 @@ def test_continuous_writer_processes_arriving_files(spark, staged, tmp_path):
 
 
 def test_writer_stream_with_many_id_buckets(spark, staged, tmp_path, monkeypatch):
-    import kavel.streaming.key_index as key_index
-    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 20)
+    import kavel.streaming.known_keys as known_keys
+    monkeypatch.setattr(known_keys, "KEYS_PER_BUCKET", 20)
     got, fresh = run_twice(streams.write_listings_stream, spark, staged, "record_queue", tmp_path)
     ids = [r["funda_id"] for r in got.collect()]
     expected = {r["funda_id"] for r in batch.write_listings(spark, SOURCE, out_dir=str(tmp_path / "b")).collect()}
     assert len(ids) == len(set(ids)) and set(ids) == expected
-    folders = os.listdir(str(tmp_path / "work" / "id_index"))
+    folders = os.listdir(str(tmp_path / "work" / "known_ids"))
     assert folders == ["buckets=10"]
 
 
-def test_key_index_reads_few_parts_and_all_earlier_keys(spark, tmp_path, monkeypatch):
-    import kavel.streaming.key_index as key_index
-    monkeypatch.setattr(key_index, "FANOUT", 2)
-    monkeypatch.setattr(key_index.parts_before, "__defaults__", (2,))
-    monkeypatch.setattr(key_index.merges_before, "__defaults__", (2,))
+def test_known_keys_are_those_of_earlier_batches(spark, tmp_path, monkeypatch):
+    import kavel.streaming.known_keys as known_keys
+    monkeypatch.setattr(known_keys, "KEYS_PER_BUCKET", 1)
     keys = lambda *names: spark.createDataFrame([(n,) for n in names], "key string")
-    root, start = str(tmp_path / "index"), 3
-    for batch_id in [3, 4, 5, 5, 6, 7]:  # batch 5 is replayed; the index is opened anew each time
-        index = key_index.KeyIndex(spark, root, lambda: keys("base"), batch_id)
-        before = ["base", *(f"k{i}" for i in range(start, batch_id))]
-        found = index.known(keys("other", *before), batch_id)
-        assert sorted(r["key"] for r in found.collect()) == sorted(before)
-        index.add(keys(f"k{batch_id}"), batch_id)
-    assert key_index.parts_before(4, 2) == [(2, 0)]
-
-
-def test_parts_of_the_key_index_cover_every_batch_once():
-    from kavel.streaming.key_index import merges_before, parts_before
-    merged = set()
-    for n in range(3000):
-        merged.update(merges_before(n, 8))
-        parts = parts_before(n, 8)
-        assert len(parts) <= 7 * 4 and all(level == 0 or (level, i) in merged for level, i in parts)
-        covered = [b for level, i in parts for b in range(i * 8 ** level, (i + 1) * 8 ** level)]
-        assert sorted(covered) == list(range(n))
+    root, all_keys = str(tmp_path / "keys"), ["base", "more", *(f"k{i}" for i in range(5))]
+    for n in [0, 1, 2, 2, 3]:  # batch 2 is replayed; the table is opened anew each time
+        table = known_keys.KnownKeys(spark, root, lambda: keys("base", "more"))
+        found = {r["key"] for r in table.known(keys(*all_keys), n).collect()}
+        assert found == {"base", "more", *(f"k{i}" for i in range(n))}
+        assert {r["key"] for r in table.known(keys("base"), n).collect()} <= found
+        table.add(keys(f"k{n}"), n)
+
+
+def test_live_workers_survive_stops(spark, tmp_path):
+    """Links and pages arrive in pieces while the workers are stopped and started one by one."""
+    from kavel.operators import load
+    from kavel.streaming.live import Tables, starters
+    fresh, out = str(tmp_path / "tables"), str(tmp_path / "live")
+    os.makedirs(fresh)
+    for t in ("listings", "seen_links"):
+        shutil.copy(f"{SOURCE}/{t}.parquet", f"{fresh}/{t}.parquet")
+    keys = {"captures": "capture_id", "record_queue": "msg_id", "link_queue": "length(value)"}
+    pieces = {t: split_copy(spark, SOURCE, fresh, t, F.expr(key), 2) for t, key in keys.items()}
+    inputs = Tables(*(f"{fresh}/{t}.parquet" for t in Tables.__dataclass_fields__))
+    for t, which in (("captures", [0]), ("record_queue", [0]), ("link_queue", [])):
+        arrive(pieces[t], fresh, t, which)
+    workers = starters(spark, inputs, out, "1 second", 1)
+
+    def work(*names):
+        running = [workers[name]() for name in names]
+        for query in running:
+            query.processAllAvailable()
+        for query in running:
+            query.stop()
+
+    work("scraper", "writer")
+    work("crawler")
+    arrive(pieces["link_queue"], fresh, "link_queue", [0, 1])
+    work("scraper")
+    arrive(pieces["captures"], fresh, "captures", [1])
+    arrive(pieces["record_queue"], fresh, "record_queue", [1])
+    work("crawler", "scraper", "writer")
+    work("writer", "scraper", "crawler")
+
+    refreshed = str(tmp_path / "refresh")
+    batch.full_refresh(spark, SOURCE, out_dir=refreshed)
+    listings = f"{SOURCE}/listings.parquet"
+    want = load.ListingsTable(spark, listings, f"{refreshed}/table").read_stored()
+    got = [r["funda_id"] for r in load.ListingsTable(spark, listings, f"{out}/writer/table").read_stored().collect()]
+    assert len(got) == len(set(got)) and set(got) == {r["funda_id"] for r in want.collect()}
+    records = spark.read.parquet(f"{out}/scraper/records")
+    scraped = spark.read.parquet(f"{refreshed}/record_messages")
+    assert sorted(r["msg_id"] for r in records.collect()) == sorted(r["capture_id"] for r in scraped.collect())
