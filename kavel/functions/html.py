@@ -1,52 +1,45 @@
-"""One-pass reader of the parts of a captured page that the jobs use.
-
-Spark has no HTML parser and the pages are not well-formed XML, so each page
-is read once inside ``mapInArrow``: one regular expression walks the markup
-(comments, declarations, tags with quoted attributes, raw script and style
-text) and entities are decoded as in ``html.unescape``.  The reader keeps a
-stack of open elements (closing unclosed ones the way
-browsers do for the common cases) and collects, in document order:
-
-* the first ``<title>`` text;
-* anchor ``href`` values inside the result block of a search page;
-* the header box (address, postcode text, neighbourhood) of a detail page;
-* the label/value pairs of the sale-history and the features sections (the
-  first pair of each feature list, or optionally every pair).
-
-"Text" of an element is its first direct child text node, entities decoded
-and untrimmed; a selector matching several elements yields the first text
-found among them in document order.
+"""The parts of captured pages that the jobs use.
+
+Spark cuts a page down before Python sees it: head, scripts, styles, comments and
+everything before the first ``div`` or ``section`` go, and of a title read only
+the title element is left.  What remains is read by the standard library's
+parser, which notes the elements; the parts are then picked by where they stand.
+
+"Text" of an element is its first direct child text node, entities decoded and
+untrimmed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-import re
-from html import unescape
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import cached_property
+from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from kavel.sources.partitions import spread
-from pyspark.sql.types import (
-    ArrayType, StringType, StructField, StructType,
-)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-# Opening the key tag implicitly closes an open element of these tags.
-AUTO_CLOSE = {
-    "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
-    "option": {"option"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+#: An open element that ends when one of the named elements begins.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr"},
+    "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+    "p": set("p address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre "
+             "section table ul".split()),
 }
-BLOCKS_CLOSING_P = frozenset(
-    "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
-    "header hr main nav ol p pre section table ul".split())
+#: Parts of a page in which a tag is only text.
+NO_MARKUP = r"(?is)<!--.*?(?:--!?>|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+TITLE_ELEMENT = r"(?is)<title(?=[\s/>]).*?(?:</title|\z)"
+CONTENT = r"(?is)<(?:div|section)\b.*"
 
 
 @dataclass(frozen=True)
 class PageLayout:
-    """Where the parts of a page sit: class sets and ids of the containers."""
+    """Where the parts of a page stand: class sets and ids of the containers."""
 
     result_block: frozenset = frozenset({"flex", "flex-col", "gap-3", "mt-4"})
     about_id: str = "about"
@@ -59,336 +52,162 @@ class PageLayout:
 DEFAULT_LAYOUT = PageLayout()
 
 
-# Context flags an element passes on to everything inside it.
-IN_RESULT = 1        # inside the result block of a search page
-IN_ABOUT = 2         # inside the header box
-IN_H1 = 4            # inside an h1 (within the header box)
-IN_HISTORY = 8       # inside the sale-history section
-IN_HISTORY_DL = 16   # inside a dl of the sale-history section
-IN_FEATURES = 32     # inside the features section
-IN_FEATURES_DIV = 64 # inside a div of the features section
-IN_DD = 128          # inside a dd
-
-
-class _El:
-    __slots__ = ("tag", "classes", "ctx", "pair", "texts")
-
-    def __init__(self, tag, classes, ctx):
-        self.tag = tag
-        self.classes = classes
-        self.ctx = ctx
-        self.pair = None      # open history/feature pair held by this element
-        self.texts = 0        # direct text nodes seen so far
-
-
-class _StopReading(Exception):
-    """Raised to end a read once every wanted part is known."""
-
-
-class PageReader:
-    """Collects the page parts in a single pass over ``html``."""
-
-    def __init__(self, layout: PageLayout = DEFAULT_LAYOUT, title_only: bool = False):
-        self.layout = layout
-        self.title_only = title_only
-        self.stack: list[_El] = []
-        self.holders: list[_El] = []
-        self.title: str | None = None
-        self._title_seen = False
-        self.hrefs: list[str] = []
-        self.about: dict[str, str | None] = {"Titel": None, "Postcode": None, "Buurt": None}
-        # Pairs in the order in which their elements open; those without a label don't count.
-        self.pairs: dict[str, list[dict]] = {"history": [], "features": [], "features_all": []}
-
-    def _found(self, part: str) -> list[tuple[str, str | None]]:
-        return [(p["key"], p["value"]) for p in self.pairs[part] if p["key"]]
-
-    history = property(lambda self: self._found("history"))
-    features = property(lambda self: self._found("features"))
-    features_all = property(lambda self: self._found("features_all"))
-
-    # -- element stack -------------------------------------------------
-    def _pop_to(self, index: int) -> None:
-        stack = self.stack
-        while len(stack) > index:
-            self._close(stack.pop())
-
-    def handle_starttag(self, tag, attrs):
-        stack = self.stack
-        if stack:
-            top = stack[-1].tag
-            closes = AUTO_CLOSE.get(tag)
-            if (closes and top in closes) or (top == "p" and tag in BLOCKS_CLOSING_P):
-                self._pop_to(len(stack) - 1)
-        classes = _EMPTY
-        el_id = None
-        href = None
+@dataclass(eq=False)
+class Element:
+    """An element with the elements around it, outermost first."""
+
+    tag: str
+    attributes: dict[str, str]
+    around: tuple[Element, ...]
+    at: int
+    end: int | None = None  # where the elements within it end
+    text: str | None = None
+    classes: frozenset = field(init=False)
+
+    def __post_init__(self):
+        self.classes = frozenset(self.attributes.get("class", "").split())
+
+    def inside(self, *tests) -> bool:
+        """Whether elements around this one pass the tests, each further in than the one before."""
+        outer = iter(self.around)
+        return all(any(test(e) for e in outer) for test in tests)
+
+
+class Page(HTMLParser):
+    """The elements of a page in document order, and the parts picked from them."""
+
+    def __init__(self, html: str, layout: PageLayout = DEFAULT_LAYOUT):
+        super().__init__()
+        self.layout, self.elements, self.open = layout, [], []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open and tag in ENDED_BY.get(self.open[-1].tag, ()):
+            self._end()
+        attributes: dict[str, str] = {}
         for name, value in attrs:
-            if name == "class" and value:
-                classes = frozenset(value.split())
-            elif name == "id":
-                el_id = value
-            elif name == "href" and tag == "a":
-                href = value
-        ctx = stack[-1].ctx if stack else 0
-        el = _El(tag, classes, self._context(tag, classes, el_id, ctx))
-        if href is not None and ctx & IN_RESULT:
-            self.hrefs.append(href)
-        self._open(el, ctx)
+            attributes.setdefault(name, value or "")
+        self.elements.append(Element(tag, attributes, tuple(self.open), len(self.elements)))
+        self.open.append(self.elements[-1])
         if tag in VOID:
-            self._close(el)
-        else:
-            stack.append(el)
-
-    def _context(self, tag, classes, el_id, ctx):
-        lay = self.layout
-        if tag == "div":
-            if lay.result_block <= classes:
-                ctx |= IN_RESULT
-            if ctx & IN_FEATURES:
-                ctx |= IN_FEATURES_DIV
-        elif tag == "section":
-            if lay.history_section <= classes:
-                ctx |= IN_HISTORY
-            if el_id == lay.features_id:
-                ctx |= IN_FEATURES
-        elif tag == "dl":
-            if ctx & IN_HISTORY:
-                ctx |= IN_HISTORY_DL
-        elif tag == "h1":
-            ctx |= IN_H1
-        elif tag == "dd":
-            ctx |= IN_DD
-        if el_id == lay.about_id:
-            ctx |= IN_ABOUT
-        return ctx
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack and self.stack[-1].tag == tag:
-            self._pop_to(len(self.stack) - 1)
-
-    def handle_endtag(self, tag):
-        stack = self.stack
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i].tag == tag:
-                self._pop_to(i)
-                return
-
-    def handle_data(self, data):
-        if not data or not self.stack:
-            return
-        top = self.stack[-1]
-        top.texts += 1
-        if top.tag == "title" and not self._title_seen and self.title is None:
-            self.title = data
-        if not self.title_only:
-            self._text_of(top, data)
-
-    # -- parts ---------------------------------------------------------
-    def _open(self, el: _El, parent_ctx: int) -> None:
-        tag = el.tag
-        if tag == "div" and parent_ctx & IN_HISTORY_DL:
-            el.pair = {"kind": "history", "key": None, "value": None, "dt": None, "dd": None}
-            self.pairs["history"].append(el.pair)
-            self.holders.append(el)
-        elif tag == "dl" and parent_ctx & IN_FEATURES_DIV:
-            el.pair = {"kind": "features", "key": None, "value": None, "dt": None, "dd": None}
-            self.pairs["features"].append(el.pair)
-            self.holders.append(el)
-        elif (tag == "dt" or tag == "dd") and self.holders:
-            for holder in self.holders:
-                if holder.pair[tag] is None:
-                    holder.pair[tag] = el
-                if tag == "dt" and holder.pair["kind"] == "features":
-                    each = {"dt": el, "key": None, "value": None}
-                    holder.pair.setdefault("all", []).append(each)
-                    self.pairs["features_all"].append(each)
-
-    def _close(self, el: _El) -> None:
-        if el.tag == "title":
-            self._title_seen = True
-            if self.title_only:
-                raise _StopReading
-        if el.pair is not None:
-            self.holders.remove(el)
-
-    def _text_of(self, top: _El, data: str) -> None:
-        """Route a direct text node of ``top`` to the parts it belongs to."""
-        tag = top.tag
-        if tag == "span" or tag == "a":
-            if top.ctx & IN_ABOUT:
-                about = self.about
-                lay = self.layout
-                if tag == "span":
-                    if about["Titel"] is None and top.ctx & IN_H1:
-                        about["Titel"] = data
-                    if about["Postcode"] is None and lay.postcode_class <= top.classes:
-                        about["Postcode"] = data
-                elif about["Buurt"] is None and lay.neighbourhood_class <= top.classes:
-                    about["Buurt"] = data
-        if not self.holders or tag not in ("dt", "dd", "span"):
-            return
-        for holder in self.holders:
-            pair = holder.pair
-            if top is pair["dt"] and pair["key"] is None:
-                pair["key"] = data
-            if pair["kind"] == "history":
-                if top is pair["dd"] and pair["value"] is None:
-                    pair["value"] = data
-            else:
-                if tag == "span" and pair["value"] is None and top.ctx & IN_DD:
-                    pair["value"] = data
-                pairs = pair.get("all")
-                if pairs:
-                    last = pairs[-1]
-                    if top is last["dt"] and last["key"] is None:
-                        last["key"] = data
-                    elif tag == "span" and last["value"] is None and top.ctx & IN_DD:
-                        last["value"] = data
-
-
-_EMPTY = frozenset()
-
-
-# One pass over the markup: comments, declarations, end tags and start tags;
-# the text between them is character data.
-_TOKEN = re.compile(r"""
-    <!--.*?(?:--!?>|\Z)
-  | <[!?][^>]*>?
-  | </(?P<end>[a-zA-Z][^\t\n\f\r />]*)[^>]*>
-  | <(?P<start>[a-zA-Z][^\t\n\f\r />]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
-""", re.S | re.X)
-# An attribute: a name, then optionally "=" and a quoted or bare value.
-_ATTRIBUTE = re.compile(r"""
-    [\s/]*(?P<name>[^\s/>][^\s/>=]*)
-    (?:\s*=\s*(?:"(?P<double>[^"]*)"?|'(?P<single>[^']*)'?|(?P<bare>[^\s>]*)))?
-""", re.X)
-_RAW_TEXT = ("script", "style")
-# A final "/" closes the tag only after whitespace, a quote or the tag name;
-# in "href=/a/" it belongs to the unquoted value.
-_SELF_CLOSING = re.compile(r"""(^|[\s"'])/\s*$""")
-
-
-def _attributes(text: str) -> list[tuple[str, str]]:
-    """Names and values of a start tag; a missing value is empty, and of a repeated name the first counts."""
-    found: dict[str, str] = {}
-    for m in _ATTRIBUTE.finditer(text):
-        value = m["double"] or m["single"] or m["bare"] or ""
-        found.setdefault(m["name"].lower(), unescape(value) if "&" in value else value)
-    return list(found.items())
-
-
-def _feed(reader: "PageReader", html: str) -> None:
-    """Drive ``reader``'s handlers over ``html``."""
-    pos = 0
-    n = len(html)
-    search = _TOKEN.search
-    while pos < n:
-        m = search(html, pos)
-        if m is None:
-            break
-        if m.start() > pos:
-            text = html[pos:m.start()]
-            reader.handle_data(unescape(text) if "&" in text else text)
-        pos = m.end()
-        tag = m.group("start")
-        if tag is not None:
-            tag = tag.lower()
-            attrs = m.group("attrs")
-            closing = _SELF_CLOSING.search(attrs)
-            if closing:
-                attrs = attrs[:closing.start() + len(closing.group(1))]
-            parsed = _attributes(attrs) if attrs.strip() else []
-            if closing:
-                reader.handle_startendtag(tag, parsed)
-            else:
-                reader.handle_starttag(tag, parsed)
-                if tag in _RAW_TEXT:
-                    end = re.compile(r"</%s\s*>" % tag, re.I).search(html, pos)
-                    stop = end.start() if end else n
-                    if stop > pos:
-                        reader.handle_data(html[pos:stop])
-                    if end is None:
-                        return
-                    reader.handle_endtag(tag)
-                    pos = end.end()
-            continue
-        tag = m.group("end")
-        if tag is not None:
-            reader.handle_endtag(tag.lower())
-    if pos < n:
-        text = html[pos:]
-        reader.handle_data(unescape(text) if "&" in text else text)
-
-
-def read_page(html: str | None, layout: PageLayout = DEFAULT_LAYOUT,
-              title_only: bool = False) -> PageReader | None:
-    if html is None:
-        return None
-    reader = PageReader(layout, title_only)
-    try:
-        _feed(reader, html)
-    except _StopReading:
-        pass
-    return reader
+            self._end()
 
+    def handle_endtag(self, tag: str) -> None:
+        if tag in (e.tag for e in self.open):
+            while self._end().tag != tag:
+                pass
 
-PAIR = StructType([StructField("key", StringType()), StructField("value", StringType())])
+    def _end(self) -> Element:
+        self.open[-1].end = len(self.elements)
+        return self.open.pop()
 
-# What a page read yields, as Spark columns.
-PAGE_FIELDS = {
-    "title": StringType(),
-    "hrefs": ArrayType(StringType()),
-    "Titel": StringType(),
-    "Postcode": StringType(),
-    "Buurt": StringType(),
-    "history": ArrayType(PAIR),
-    "features": ArrayType(PAIR),
-    "features_all": ArrayType(PAIR),
-}
+    def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].text is None:
+            self.open[-1].text = data
 
-_ARROW = {
-    "title": pa.string(), "Titel": pa.string(), "Postcode": pa.string(), "Buurt": pa.string(),
-    "hrefs": pa.list_(pa.string()),
-    "history": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
-    "features": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
-    "features_all": pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])),
-}
+    def first_text(self, *tests) -> str | None:
+        return next((e.text for e in self.elements if e.text is not None and all(t(e) for t in tests)), None)
+
+    @property
+    def title(self) -> str | None:
+        return next((e.text for e in self.elements if e.tag == "title"), None)
+
+    @property
+    def hrefs(self) -> list[str]:
+        block = lambda e: e.tag == "div" and self.layout.result_block <= e.classes
+        return [e.attributes["href"] for e in self.elements if e.tag == "a" and "href" in e.attributes and e.inside(block)]
+
+    @cached_property
+    def about(self) -> dict[str, str | None]:
+        box = lambda e: e.tag == "div" and e.attributes.get("id") == self.layout.about_id
+        return {
+            "Titel": self.first_text(lambda e: e.tag == "span" and e.inside(box, lambda o: o.tag == "h1")),
+            "Postcode": self.first_text(
+                lambda e: e.tag == "span" and self.layout.postcode_class <= e.classes and e.inside(box)),
+            "Buurt": self.first_text(
+                lambda e: e.tag == "a" and self.layout.neighbourhood_class <= e.classes and e.inside(box)),
+        }
+
+    @property
+    def history(self) -> list[tuple[str, str | None]]:
+        section = lambda e: e.tag == "section" and self.layout.history_section <= e.classes
+        rows = [e for e in self.elements if e.tag == "div" and e.inside(section, lambda o: o.tag == "dl")]
+        return labelled((self._first(row, "dt"), self._first(row, "dd")) for row in rows)
 
+    @property
+    def features(self) -> list[tuple[str, str | None]]:
+        """The first label of each feature list with the list's first text."""
+        return labelled((self._first(row, "dt"), span_text(row, self._within(row))) for row in self._feature_lists())
+
+    @property
+    def features_all(self) -> list[tuple[str, str | None]]:
+        """Every label of the feature lists with the first text between it and the next one."""
+        found = []
+        for row in self._feature_lists():
+            labels = [e for e in self._within(row) if e.tag == "dt"]
+            ends = [*(e.at for e in labels[1:]), row.end]
+            found += [(e.text, span_text(row, self.elements[e.at:end])) for e, end in zip(labels, ends)]
+        return labelled(found)
+
+    def _feature_lists(self) -> list[Element]:
+        section = lambda e: e.tag == "section" and e.attributes.get("id") == self.layout.features_id
+        return [e for e in self.elements if e.tag == "dl" and e.inside(section, lambda o: o.tag == "div")]
+
+    def _within(self, row: Element) -> list[Element]:
+        return self.elements[row.at + 1:row.end]
+
+    def _first(self, row: Element, tag: str) -> str | None:
+        return next((e.text for e in self._within(row) if e.tag == tag), None)
+
+
+def span_text(row: Element, elements: list[Element]) -> str | None:
+    """The first text of a span that stands in a ``dd`` of the list ``row``."""
+    return next((e.text for e in elements if e.tag == "span" and e.text is not None
+                 and e.inside(lambda o: o is row, lambda o: o.tag == "dd")), None)
+
+
+def labelled(pairs: Iterable[tuple[str | None, str | None]]) -> list[tuple[str, str | None]]:
+    return [pair for pair in pairs if pair[0]]
+
+
+def content(html: str = "html") -> Column:
+    """A page from its first ``div`` or ``section`` on; comments leave an empty one, which still parts two texts."""
+    return F.regexp_substr(F.regexp_replace(html, NO_MARKUP, "<!---->"), F.lit(CONTENT))
+
+
+def title_element(html: str = "html") -> Column:
+    """Only the first title element of a page."""
+    return F.regexp_substr(F.regexp_replace(html, NO_MARKUP, ""), F.lit(TITLE_ELEMENT))
+
+
+PAIR = StructType([StructField("key", StringType()), StructField("value", StringType())])
+PAIRS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
+#: What can be read of a page, as Spark and Arrow types.
+PARTS = {
+    "title": (StringType(), pa.string()), "hrefs": (ArrayType(StringType()), pa.list_(pa.string())),
+    **dict.fromkeys(("Titel", "Postcode", "Buurt"), (StringType(), pa.string())),
+    **dict.fromkeys(("history", "features", "features_all"), (ArrayType(PAIR), PAIRS)),
+}
 
-def _values(reader: PageReader | None, name: str):
-    if reader is None:
-        return [] if name in ("hrefs", "history", "features", "features_all") else None
-    if name == "title":
-        return reader.title
-    if name == "hrefs":
-        return reader.hrefs
-    if name in ("history", "features", "features_all"):
-        return [{"key": k, "value": v} for k, v in getattr(reader, name)]
-    return reader.about[name]
 
+def part(page: Page, name: str):
+    if name in ("Titel", "Postcode", "Buurt"):
+        return page.about[name]
+    value = getattr(page, name)
+    return [{"key": k, "value": v} for k, v in value] if PARTS[name][1] == PAIRS else value
 
-def read_pages(df: DataFrame, parts: list[str], html_col: str = "html",
-               layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Add the page ``parts`` (names of ``PAGE_FIELDS``) read from ``html_col``.
 
-    The html column is consumed; every other column passes through.  Each
-    page is parsed once per call, inside the executors, an Arrow batch at a
-    time.  A null page yields null texts and empty lists.
-    """
+def read_parts(df: DataFrame, parts: list[str], layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """``df`` with the named ``parts`` in place of the page fragment ``html``; a null one has no text and no pairs."""
     df = spread(df)
-    keep = [f for f in df.schema.fields if f.name != html_col]
-    out_schema = StructType(keep + [StructField(p, PAGE_FIELDS[p]) for p in parts])
-    title_only = parts == ["title"]
-    keep_names = [f.name for f in keep]
+    keep = [f for f in df.schema.fields if f.name != "html"]
+    schema = StructType(keep + [StructField(p, PARTS[p][0]) for p in parts])
 
-    def run(batches):
+    def read(batches):
         for batch in batches:
-            pages = batch.column(html_col).to_pylist()
-            readers = [read_page(h, layout, title_only) for h in pages]
-            arrays = [batch.column(n) for n in keep_names]
-            arrays += [pa.array([_values(r, p) for r in readers], type=_ARROW[p]) for p in parts]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep_names + parts)
+            pages = [Page(html or "", layout) for html in batch.column("html").to_pylist()]
+            arrays = [pa.array([part(page, p) for page in pages], PARTS[p][1]) for p in parts]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), *arrays], names=schema.names)
 
-    return df.mapInArrow(run, out_schema)
+    return df.mapInArrow(read, schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kavel.functions.html import DEFAULT_LAYOUT, PageLayout, read_pages
+from kavel.functions.html import DEFAULT_LAYOUT, PageLayout, content, read_parts, title_element
 from kavel.functions.text import url_id
 
 # Title text of a captcha page (case-sensitive substring).
@@ -22,20 +22,9 @@ OUTAGE_TITLE = "Storing"
 DETAIL_PREFIX = "/detail/"
 
 
-# Parts of a page in which a title tag is only text, and the first title element.
-NO_MARKUP = r"(?is)<!--.*?(?:--!?>|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
-TITLE_ELEMENT = r"(?is)<title(?=[\s/>]).*?(?:</title|\z)"
-
-
 def page_titles(captures: DataFrame, keep=("capture_id", "kind")) -> DataFrame:
-    """``keep`` columns plus the first ``<title>`` text of each page.
-
-    The title element is cut out before the page reader runs, so whole pages
-    stay out of Python.
-    """
-    element = F.regexp_substr(F.regexp_replace("html", NO_MARKUP, ""), F.lit(TITLE_ELEMENT))
-    return read_pages(captures.select(*keep, element.alias("html")), ["title"],
-                      layout=DEFAULT_LAYOUT)
+    """``keep`` columns plus the first ``<title>`` text of each page."""
+    return read_parts(captures.select(*keep, title_element().alias("html")), ["title"])
 
 
 def flags(title: str = "title", kind: str = "kind"):
@@ -55,7 +44,7 @@ def extract_result_links(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOU
                          keep=("capture_id",)) -> DataFrame:
     """One row per anchor href inside the result block of each search page."""
     pages = captures.where((F.col("kind") == "search") & F.col("html").isNotNull())
-    read = read_pages(pages.select(*keep, "html"), ["hrefs"], layout=layout)
+    read = read_parts(pages.select(*keep, content().alias("html")), ["hrefs"], layout)
     return read.select(*keep, F.posexplode("hrefs").alias("pos", "href"))
 
 
@@ -67,7 +56,7 @@ def page_detail_links(captures: DataFrame, layout: PageLayout = DEFAULT_LAYOUT,
     so no shuffle is needed.
     """
     pages = captures.where((F.col("kind") == "search") & F.col("html").isNotNull())
-    read = read_pages(pages.select(*keep, "html"), ["hrefs"], layout=layout)
+    read = read_parts(pages.select(*keep, content().alias("html")), ["hrefs"], layout)
     detail = F.array_distinct(F.filter("hrefs", lambda h: h.startswith(DETAIL_PREFIX)))
     return read.select(*keep, F.explode(detail).alias("href"))
 
@@ -85,7 +74,7 @@ def identify_listings(captures: DataFrame) -> DataFrame:
 
 def _detail_pages(captures: DataFrame, parts, keep=("capture_id",)) -> DataFrame:
     pages = captures.where((F.col("kind") == "detail") & F.col("html").isNotNull())
-    return read_pages(pages.select(*keep, "html"), parts)
+    return read_parts(pages.select(*keep, content().alias("html")), parts)
 
 
 def extract_about_box(captures: DataFrame) -> DataFrame:
@@ -139,12 +128,12 @@ def assemble_records(captures: DataFrame, all_pairs: bool = False) -> DataFrame:
     """
     pages = captures.where((F.col("kind") == "detail") & F.col("html").isNotNull())
     ident = pages.select(
-        "capture_id", "url", "html",
+        "capture_id", "url", content().alias("html"),
         url_id("url").alias("_fid"),
         F.substring(F.col("fetched_at").cast("string"), 1, 19).alias("_at"),
     )
     features = "features_all" if all_pairs else "features"
-    read = read_pages(ident, ["Titel", "Postcode", "Buurt", "history", features])
+    read = read_parts(ident, ["Titel", "Postcode", "Buurt", "history", features])
     head = F.array(
         _entry("funda_id", F.col("_fid")), _entry("url", F.col("url")),
         _entry("scraped_at", F.col("_at")), _entry("Titel", F.col("Titel")),

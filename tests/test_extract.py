@@ -9,7 +9,7 @@ import html as htmllib
 import pytest
 from pyspark.sql import functions as F
 
-from kavel.functions.html import read_page
+from kavel.functions.html import Page, content
 from kavel.operators import clean, discover, extract
 from kavel.schemas import CAPTURES
 from kavel.sources.messages import decode_record_messages, encode_record_messages
@@ -76,7 +76,7 @@ def at(minute):
 
 
 def test_reader_parts():
-    page = read_page(detail_page(SEEDS[0]))
+    page = Page(detail_page(SEEDS[0]))
     assert page.title == "Lindelaan 4 - Verkocht"
     assert page.about == {"Titel": "Lindelaan 4", "Postcode": "5011 AB Tilburg", "Buurt": "Centrum & Zuid"}
     assert page.history[0] == ("Aangeboden sinds", "\n      3 maart 2025\n    ")
@@ -85,11 +85,11 @@ def test_reader_parts():
 
 
 def test_reader_edge_cases():
-    assert read_page("<html><head></head><body>x</body></html>").title is None
-    assert read_page("<title>a &amp; b</title>").title == "a & b"
+    assert Page("<html><head></head><body>x</body></html>").title is None
+    assert Page("<title>a &amp; b</title>").title == "a & b"
     unclosed = '<div class="flex flex-col gap-3 mt-4"><p>one<p><a href="/detail/a/1/">x</a></div><a href="/detail/b/2/">y</a>'
-    assert read_page(unclosed).hrefs == ["/detail/a/1/"]
-    assert read_page(CAPTCHA).about == {"Titel": None, "Postcode": None, "Buurt": None}
+    assert Page(unclosed).hrefs == ["/detail/a/1/"]
+    assert Page(CAPTCHA).about == {"Titel": None, "Postcode": None, "Buurt": None}
 
 
 def test_round_trip_pages_to_typed_rows(spark):
@@ -185,7 +185,7 @@ def test_reader_on_tricky_markup():
         "<a name=top>no href</a><br/><img src=x.png/></DIV>"
         '<a href="/detail/outside/5/">z</a></body></html>'
     )
-    r = read_page(page)
+    r = Page(page)
     assert r.title == "Prijs € 5 & meer"
     assert r.hrefs == ["/detail/unquoted/3/", "/detail/a&b/4/"]
 
@@ -196,21 +196,36 @@ def test_reader_text_is_first_direct_text_node():
             '<section class="mt-6 border-b border-neutral-20"><dl>'
             '<div><dt> </dt><dd>spatie als sleutel</dd></div>'
             '<div><dt><i>geen</i></dt><dd>x</dd></div></dl></section>')
-    r = read_page(page)
+    r = Page(page)
     assert r.about["Titel"] == " na"
     assert r.about["Postcode"] == " 5011 AB Tilburg "
     assert r.history == [(" ", "spatie als sleutel")]
 
 
 def test_attributes_without_a_value_and_repeated_ones():
-    page = read_page('<div class="flex flex-col gap-3 mt-4"><a href>a</a><a href=/b/ HREF="/c/">b</a>'
+    page = Page('<div class="flex flex-col gap-3 mt-4"><a href>a</a><a href=/b/ HREF="/c/">b</a>'
                      "<a class=x href = '/d?a=1&amp;b=2'>c</a></div>")
     assert page.hrefs == ["", "/b/", "/d?a=1&b=2"]
 
 
 def test_nested_pairs_keep_document_order_and_a_cut_page_keeps_its_last_pair():
-    page = read_page('<section class="mt-6 border-b border-neutral-20"><dl><div><dt>a</dt><dd>1</dd>'
+    page = Page('<section class="mt-6 border-b border-neutral-20"><dl><div><dt>a</dt><dd>1</dd>'
                      "<div><dt>b</dt><dd>2</dd></div></div><div><dt>c</dt><dd>3")
     assert page.history == [("a", "1"), ("b", "2"), ("c", "3")]
-    page = read_page('<section id="features"><div><dl><dt>x</dt><dd><span>4</span>')
+    page = Page('<section id="features"><div><dl><dt>x</dt><dd><span>4</span>')
     assert page.features == [("x", "4")]
+
+
+def test_a_list_within_a_list_takes_no_value_from_its_label():
+    page = Page('<section id="features"><div><dl><dt>buiten</dt><dd><dl><dt><span>binnen</span> x</dt>'
+                "<dd><span>waarde</span></dd></dl></dd></dl></div></section>")
+    assert page.features == [("buiten", "binnen"), (" x", "waarde")]
+
+
+def test_pages_are_cut_before_they_are_read(spark):
+    page = ("<html><head><script>'<div id=\"about\">'</script></head><body><!-- <section id=features> -->"
+            '<p>weg</p><div id="about"><h1><span>Kade<!-- x --> 7</span></h1></div></body></html>')
+    caps = captures_df(spark, [(1, "u", "detail", None, "s", 200, at(1), page), (2, "u", "detail", None, "s", 200, at(1), CAPTCHA)])
+    cut = [r[0] for r in caps.select(content()).collect()]
+    assert cut == ['<div id="about"><h1><span>Kade<!----> 7</span></h1></div></body></html>', None]
+    assert [r["Titel"] for r in extract.extract_about_box(caps).orderBy("capture_id").collect()] == ["Kade", None]
