@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kavel.llm.characters import codes, gram_keys
@@ -56,12 +56,12 @@ class LanguageModel:
     scripts: dict[str, tuple[int, ...]]
 
 
-def learn(docs: DataFrame, label: str = "lang", per_language: int = 1_500, entries: int = 200_000,
+def learn(docs: DataFrame, label: str = "lang", per_language: int = 1_500, entries: int = 100_000,
           id_column: str = "doc_id", text_column: str = "text") -> LanguageModel:
     """Learn from about ``per_language`` texts of each language, taken by a hash of their id.
 
     Rows without a label or text teach nothing.  The model holds the
-    ``entries`` most frequent counts at most.
+    ``entries`` most frequent counts of each language at most.
     """
     named = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), docs[label].alias("label"))
     named = named.where(F.col("label").isNotNull() & F.col("text").isNotNull())
@@ -88,7 +88,8 @@ def learn(docs: DataFrame, label: str = "lang", per_language: int = 1_500, entri
         "label", "kind", "value").agg(F.sum("n").alias("n"))
     languages = tuple(sorted(sizes))
     tables: dict[str, dict[str, list[int]]] = {"gram": {}, "script": {}}
-    for row in totals.orderBy(F.desc("kind"), F.desc("n"), "label", "value").limit(entries).collect():
+    best = Window.partitionBy("label").orderBy(F.desc("kind"), F.desc("n"), "value")
+    for row in totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= entries).collect():
         counts = tables[row["kind"]].setdefault(row["value"], [0] * len(languages))
         counts[languages.index(row["label"])] = row["n"]
     return LanguageModel(languages, *({k: tuple(v) for k, v in tables[t].items()} for t in ("gram", "script")))

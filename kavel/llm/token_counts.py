@@ -83,21 +83,29 @@ def _lengths(definition: str, frequent: tuple[str, bytes]) -> TokenLengths:
 
 
 def frequent_lengths(texts: DataFrame, definition: str, sample: int, size: int) -> tuple[str, bytes]:
-    """The ``size`` most frequent pre-tokens of ``sample`` short texts, joined, and a byte each for their lengths."""
+    """The most frequent pre-tokens of about ``sample`` short texts, joined, and a byte each for their lengths.
+
+    The texts are taken by a hash of their id from the whole corpus.  Each task
+    counts its own and passes on no more than ``size`` pre-tokens.
+    """
+    share = min(1.0, sample / max(1, texts.count()))
+    some = texts.where((F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+                       & (F.octet_length("text") < 20_000)).select("text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 seen.update(SPLIT.findall(text))
-        own = TokenLengths(definition, {})
-        told = [(t, n) for t, n in ((t, own[t]) for t, _ in seen.most_common(size) if "\0" not in t) if n < 256]
+        told = [(t, n) for t, n in seen.most_common(size) if "\0" not in t]
         yield pa.record_batch({"token": pa.array([t for t, _ in told], pa.string()),
-                               "n": pa.array([n for _, n in told], pa.int32())})
+                               "n": pa.array([n for _, n in told], pa.int64())})
 
-    short = texts.where(F.octet_length("text") < 20_000).select("text").limit(sample).coalesce(1)
-    rows = short.mapInArrow(count, "token string, n int").collect()
-    return "\0".join(r.token for r in rows), bytes(r.n for r in rows)
+    sums = some.mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    own = TokenLengths(definition, {})
+    lengths = [(r["token"], own[r["token"]]) for r in sums.orderBy(F.desc("n"), "token").limit(size).collect()]
+    lengths = [(t, n) for t, n in lengths if n < 256]
+    return "\0".join(t for t, _ in lengths), bytes(n for _, n in lengths)
 
 
 def count_tokens(docs: DataFrame, definition: str, sample: int = 2_000, frequent: int = 50_000,
@@ -106,7 +114,7 @@ def count_tokens(docs: DataFrame, definition: str, sample: int = 2_000, frequent
 
     ``definition`` is the JSON text of the tokenizer.  Returns ``doc_id,
     n_bytes, n_tokens``, with ``n_bytes`` in UTF-8.  The table of frequent
-    pre-tokens has ``frequent`` entries at most, taken from ``sample`` texts; it
+    pre-tokens has ``frequent`` entries at most, from about ``sample`` texts; it
     only saves time and changes no count.  Special strings within a text count
     as the library takes them.  A null text counts as empty, with no tokens.
     Every row gives one row, repeated ones and those with a null id too; other
