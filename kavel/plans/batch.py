@@ -660,3 +660,35 @@ def comparable_sales(spark, base, k=5):
     """The ``k`` earlier sales of its neighbourhood that are closest in area to each home."""
     from kavel.operators.comparables import comparable_sales as closest
     return closest(C.periods(spark, base), k)
+
+
+def blocking_episodes(spark, base, gap_minutes=10):
+    """When, how long and how completely the site blocked each worker."""
+    from kavel.operators.timeline import blocking_episodes as episodes
+    return episodes(C.flagged_captures(spark, base), gap_minutes)
+
+
+def known_at_sighting(spark, base):
+    """For every link on a search page, the version of its listing that was known then, and its age."""
+    from kavel.operators.timeline import known_at_sighting as known
+    return known(C.search_links(spark, base), C.valid_records(spark, base), C.stored_listings(spark, base))
+
+
+def sales_level_shifts(spark, base):
+    """Periods of steady monthly sales per city."""
+    from kavel.operators.levels import sales_level_shifts as shifts
+    return shifts(reports.monthly_sales(C.periods(spark, base)))
+
+
+def missing_label_sets(spark, base):
+    """Page labels that go missing together, and how often."""
+    from kavel.operators.label_sets import missing_label_sets as sets
+    return sets(clean.decoded_ok(_typed(spark, base)).where("input_passed"))
+
+
+def current_listings(spark, base, out_dir=None):
+    """The newest usable value of every column of each listing, also written to ``<out_dir>/table``."""
+    from kavel.operators.current import current_listings as newest
+    out = _out(spark, "current_listings", out_dir)
+    stored = load.to_exposed(C.stored_listings(spark, base))
+    return _stage(newest(_typed(spark, base), stored), f"{out}/table")
