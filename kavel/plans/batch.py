@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kavel import schemas
 from kavel.operators import clean, discover, extract, health, load, profile, reports
 from kavel.plans import common as C
 from kavel.session import new_work_dir
@@ -692,3 +693,33 @@ def current_listings(spark, base, out_dir=None):
     out = _out(spark, "current_listings", out_dir)
     stored = load.to_exposed(C.stored_listings(spark, base))
     return _stage(newest(_typed(spark, base), stored), f"{out}/table")
+
+
+def sales_forecast(spark, base):
+    """Expected sales and mean asking price per city for the next six months."""
+    from kavel.operators.forecast import sales_forecast as forecast
+    return forecast(C.periods(spark, base))
+
+
+def incremental_reports(spark, base, out_dir=None, worker="Writer-monthly"):
+    """Load the record queue month by month and keep the report totals current with each load.
+
+    Below ``out_dir``: the load with its logs (see ``write_listings``) and
+    ``totals``, the report totals after each load.  A load adds those of its new
+    listings to the totals before it.
+    """
+    from kavel.operators import totals
+    out = _out(spark, "incremental_reports", out_dir)
+    table = load.ListingsTable(C.session(spark), tables.table_path(base, "listings"), f"{out}/table")
+    month = F.date_format("enqueued_at", "yyyy-MM")
+    queue = _stage(tables.read_table(spark, base, "record_queue").withColumn("month", month), f"{out}/queue")
+    batch_id = table.next_batch()
+    current = _stage(totals.report_totals(reports.market_periods(table.read_stored())), f"{out}/totals/load={batch_id}")
+    for row in queue.select("month").distinct().orderBy("month").collect():
+        messages = queue.where(F.col("month") == row["month"]).drop("month")
+        typed = clean.typed_records(M.decode_record_messages(messages))
+        _load(spark, typed, table, out, batch_id, worker, load.FIRST_WINS_ORDER)
+        new = spark.read.schema(schemas.LISTINGS).parquet(f"{table.appends_path}/batch_id={batch_id}")
+        batch_id += 1
+        current = _stage(totals.added(current, totals.report_totals(reports.market_periods(new))), f"{out}/totals/load={batch_id}")
+    return totals.means(current)
