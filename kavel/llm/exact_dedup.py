@@ -17,18 +17,29 @@ from kavel.llm.frames import documents, keyed, plain_id, stored
 from kavel.session import new_work_dir
 
 
+#: A bucket of the index is written and joined by one task.
+TEXTS_PER_BUCKET, FEWEST_BUCKETS = 1_000_000, 16
+
+
 class DigestIndex:
     """The digests of all texts kept so far, with the id that each was kept under.
 
-    ``path`` is a shared folder and ``buckets`` its fixed number of buckets;
-    both must be the same whenever an index is opened again.
+    ``path`` is a shared folder.  A new index gets a bucket for about every
+    ``TEXTS_PER_BUCKET`` of the texts ``expected`` in it.  The name of the folder
+    within ``path`` tells the number, so an index opened again keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, path: str, expected: int = 0):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = files.globStatus(folder(f"{path}/buckets=*"))
+        self.buckets = int(found[0].getPath().getName().removeprefix("buckets=")) if found else max(
+            FEWEST_BUCKETS, -(-expected // TEXTS_PER_BUCKET))
+        self.spark, self.path = spark, f"{path}/buckets={self.buckets}"
+        files.mkdirs(folder(self.path))
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -73,6 +84,6 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays, from an index that starts empty."""
     docs = documents(spark, folder)
-    verdicts = deduplicate(docs, DigestIndex(spark, new_work_dir(spark, "digest_index")))
+    verdicts = deduplicate(docs, DigestIndex(spark, new_work_dir(spark, "digest_index"), docs.count()))
     return verdicts.select("doc_id", "keep_id", "group_size", "kept",
                            F.lower(F.hex("digest")).alias("text_sha256"))

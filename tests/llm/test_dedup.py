@@ -98,7 +98,7 @@ def test_longest_previous_factors():
 
 
 def test_exact_copies_and_later_loads(spark, rows):
-    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "test_index"), buckets=4)
+    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "test_index"))
     got = {r["doc_id"]: r for r in exact_dedup.deduplicate(frame(spark, rows), index).collect()}
     groups = {}
     for doc_id, text in rows:
@@ -179,3 +179,14 @@ def test_short_passages_go_and_the_first_stays(spark):
     lambda d: exact_dedup.deduplicate(d, exact_dedup.DigestIndex(d.sparkSession, new_work_dir(d.sparkSession, "none")))])
 def test_empty_tables(spark, job):
     assert job(frame(spark, []).where(F.lit(True))).count() == 0
+
+
+def test_an_index_keeps_its_number_of_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "TEXTS_PER_BUCKET", 2)
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(80)], "doc_id long, text string")
+    index = exact_dedup.DigestIndex(spark, str(tmp_path), 80)
+    assert index.buckets == 40 and exact_dedup.deduplicate(docs, index).where("kept").count() == 50
+    again = exact_dedup.DigestIndex(spark, str(tmp_path), 10)
+    assert again.buckets == 40 and again.read().count() == 50
+    later = docs.union(spark.createDataFrame([(900, "new")], docs.schema)).withColumn("doc_id", F.col("doc_id") + 1000)
+    assert [r["doc_id"] for r in exact_dedup.deduplicate(later, again).where("kept").collect()] == [1900]
