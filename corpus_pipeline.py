@@ -54,7 +54,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, folder: str, keep: set[s
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, the first one."""
     rows = numbered(docs)
-    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest_index"))
+    index = exact_dedup.DigestIndex(spark, new_work_dir(spark, "digest_index"), rows.count())
     return without(rows, exact_dedup.deduplicate(rows, index, id_column=ROW).where(~F.col("kept")))
 
 
