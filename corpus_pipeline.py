@@ -25,9 +25,13 @@ ROW = "row_number_of_stage"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row that follows the order of the ids, written once so that it stays the same."""
+    """``docs`` with a number for each row that follows their order.
+
+    The documents of a stage lie in files, which every step reads in the same
+    pieces, so a row has the same number in all of them.
+    """
     configure(docs.sparkSession)
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
