@@ -139,7 +139,7 @@ def test_worker_health_and_page_counts(spark, folder):
     exp = defaultdict(lambda: [0] * 8)
     pages = defaultdict(lambda: [0, 0, 0])
     for worker, kind, status, html in caps:
-        title = Page(html, title_only=True).title if html is not None else None
+        title = Page(html).title if html is not None else None
         captcha = title is not None and "Je bent bijna op de pagina die" in title
         outage = kind == "search" and title is not None and "Storing" in title
         e = exp[worker]
@@ -181,7 +181,7 @@ def test_lost_blocked_urls(spark, folder):
     loaded = {r[0] for r in batch.clean_records(spark, folder).select("url").collect()}
     per = defaultdict(list)
     for url, status, at, html in caps:
-        title = Page(html, title_only=True).title if html is not None else None
+        title = Page(html).title if html is not None else None
         blocked = html is None or status in (403, 429) or (title is not None and "Je bent bijna op de pagina die" in title)
         per[url].append((blocked, at))
     expected = {(u, len(v), max(a for _, a in v)) for u, v in per.items()
