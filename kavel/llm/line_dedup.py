@@ -1,9 +1,12 @@
 """Removal of repeated groups of lines, in DataFrame operations only.
 
-A group of two lines or more stands earlier in the corpus exactly when each of
-its pairs of neighbouring lines does so there.  Every pair therefore gets a short
-hash; those whose hash occurs more than once get a SHA-256 digest, and all lines
-that later pairs cover go.  No passage is too short for this, wherever it stands.
+Texts are cut into chunks of a few lines where a rolling hash over the hashes of
+their lines says so, so a line added or lost moves the borders near it only.
+Chunks that stand earlier in the corpus, compared byte by byte, go whole.  A
+repeated passage seldom begins and ends at borders, and a short one may hold no
+whole chunk: what the chunks leave is compared by pairs of neighbouring lines in the
+same way.  A group of two lines or more stands earlier exactly when each of its
+pairs does, so no passage is too short, wherever it stands.
 """
 
 from __future__ import annotations
@@ -19,23 +22,62 @@ def computed(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items()))))
 
 
-def line_pairs(texts: DataFrame) -> DataFrame:
-    """``(id, at, hash)`` of each pair of neighbouring lines; ``at`` counts lines from 0."""
+def line_hashes(texts: DataFrame) -> DataFrame:
+    """``(id, lines)``, a hash of each line, of the texts with more than one."""
     hashed = texts.select("id", computed(lines=F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x))))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.get("lines", i), F.get("lines", i + 1)).alias("hash")))
-    return hashed.where(F.size("lines") > 1).select("id", F.inline(pairs))
+    return hashed.where(F.size("lines") > 1)
 
 
-def pair_digests(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(id, at, digest)`` of the pairs at ``places``; equal digests mean equal lines."""
-    wanted = places.groupBy("id").agg(F.collect_set("at").alias("places"))
-    split = texts.join(wanted, "id").select("id", "places", computed(lines=F.split("text", "\n", -1)))
-    return split.select("id", F.inline(F.transform("places", lambda i: F.struct(i.alias("at"), F.unhex(F.sha2(
-        F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1)), 256)).alias("digest")))))
+def line_chunks(hashed: DataFrame, mean_lines: int) -> DataFrame:
+    """``(id, at, size, hash)`` of content-defined chunks; ``at`` counts lines from 0.
+
+    A cyclic hash over the last two lines puts a border behind one line in
+    ``mean_lines``.  Each chunk also holds the first line of the next one, so
+    every pair of neighbouring lines stands in exactly one chunk.
+    """
+    last = F.size("lines") - 1
+    before, here = (lambda i: F.get("lines", i - 1)), (lambda i: F.get("lines", i))
+    turned = lambda h: F.shiftleft(h, 1).bitwiseOR(F.shiftrightunsigned(h, 63))
+    border = lambda i: F.pmod(turned(before(i)).bitwiseXOR(here(i)), F.lit(mean_lines)) == 0
+    borders = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (i == last) | border(i))
+    cut = hashed.select("id", "lines", computed(borders=borders))
+    chunks = F.transform(F.slice("borders", 1, F.size("borders") - 1), lambda at, k: F.struct(
+        at.alias("at"), (F.get("borders", k + 1) - at + 1).alias("size")))
+    return cut.select("id", "lines", F.inline(chunks)).select(
+        "id", "at", "size", F.xxhash64(F.slice("lines", F.col("at") + 1, F.col("size"))).alias("hash"))
+
+
+def line_pairs(hashed: DataFrame, known: DataFrame) -> DataFrame:
+    """``(id, at, size, hash)`` of the pairs of neighbouring lines outside the ``known`` groups."""
+    pairs = F.sequence(F.lit(0), F.size("lines") - 2)
+    open_pairs = hashed.join(covered_pairs(known), "id", "left").select("id", "lines", F.explode(
+        F.when(F.col("covered").isNull(), pairs).otherwise(F.array_except(pairs, "covered"))).alias("at"))
+    return open_pairs.select("id", "at", F.lit(2).alias("size"), F.xxhash64(
+        F.get("lines", F.col("at")), F.get("lines", F.col("at") + 1)).alias("hash"))
+
+
+def covered_pairs(groups: DataFrame) -> DataFrame:
+    """``(id, covered)``: the first lines of all pairs inside the groups, in order."""
+    inside = F.sequence("at", F.col("at") + F.col("size") - 2)
+    return groups.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(inside)))).alias("covered"))
+
+
+def later_copies(texts: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """``(id, at, size)`` of the groups whose lines, byte for byte, are those of an earlier one."""
+    groups = stored(groups, name)
+    # Written out, so that the joins below shuffle both sides and Spark can split a hot group.
+    often = stored(groups.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), f"{name}_repeated")
+    places = groups.join(often, "hash").groupBy("id").agg(F.collect_set(F.struct("at", "size", "hash")).alias("places"))
+    split = texts.join(places, "id").select("id", "places", computed(lines=F.split("text", "\n", -1)))
+    found = stored(split.select("id", "lines", F.inline("places")).select("id", "at", "size", "hash", F.array_join(
+        F.slice("lines", F.col("at") + 1, F.col("size")), "\n").alias("lines")), f"{name}_found")
+    firsts = stored(found.groupBy("hash", "lines").agg(F.min(F.struct("id", "at")).alias("first")), f"{name}_first")
+    return stored(found.join(firsts, ["hash", "lines"]).where(F.struct("id", "at") != F.col("first")).select(
+        "id", "at", "size"), f"{name}_later")
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                          mean_lines: int = 4) -> DataFrame:
     """Each text without the groups of two lines or more that stand earlier in the corpus.
 
     Returns ``doc_id, n_lines, n_removed, kept``.  The first copy, in the
@@ -43,19 +85,18 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     of one line many times in a row the first stays.  Lines are judged on the
     input, not on what is left.  They end with a line feed; what stays is joined
     by line feeds.  A single line between others than before is never removed,
-    so a text without a line feed stays whole.  A null text counts as empty,
-    one empty line.  A null id counts as the smallest id, rows repeated with
-    their id are one document, other columns are ignored, and an empty table
-    gives an empty result.
+    so a text without a line feed stays whole.  ``mean_lines`` sets the size of
+    the chunks compared first and has no effect on the result.  A null text
+    counts as empty, one empty line.  A null id counts as the smallest id, rows
+    repeated with their id are one document, other columns are ignored, and an
+    empty table gives an empty result.
     """
     texts = keyed(docs, id_column, text_column)
-    pairs = stored(line_pairs(texts), "line_pairs")
-    # Written out, so that the joins below shuffle both sides and Spark can split a hot pair.
-    often = stored(pairs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_hashes")
-    found = stored(pair_digests(texts, pairs.join(often, "hash")), "repeated_pairs")
-    firsts = stored(found.groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first")), "first_pairs")
-    later = found.join(firsts, "digest").where(F.struct("id", "at") != F.col("first"))
-    removed = later.groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    hashed = stored(line_hashes(texts), "line_hashes")
+    chunks = later_copies(texts, line_chunks(hashed, mean_lines), "line_chunks")
+    # A later copy of a chunk holds the first copy of none of its pairs, so the rest can do without it.
+    pairs = later_copies(texts, line_pairs(hashed, chunks), "line_pairs")
+    removed = covered_pairs(chunks.union(pairs)).withColumnRenamed("covered", "at")
     split = texts.join(removed, "id", "left").select("id", computed(
         lines=F.split("text", "\n", -1), at=F.coalesce("at", F.array().cast("array<int>"))))
     # Pairs that overlap make one span; where a span ends, the next lines stay up to the start of another one.
