@@ -1,6 +1,6 @@
 """Personal data in texts and the terms that give it away, in DataFrame operations only.
 
-Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
+Patterns find e-mail addresses, IP addresses, card numbers, phone numbers and credentials.
 Each distinct value is a protected entity.  A term that keeps standing in the
 same documents as one entity may reveal it even where the entity itself is
 masked.  How strongly is estimated from the corpus: the pointwise mutual
@@ -24,13 +24,21 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+# Access key ids, tokens with a known prefix, headers of private keys, and values given to a name like "password".
+SECRET = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}+"
+          r"|-----BEGIN (?:[A-Z]++ ){0,3}PRIVATE KEY-----"
+          r"|(?i:password|passwd|pwd|secret|api[_-]?key|access[_-]?key|token)[\x20]?[=:][\x20]?"
+          r"(?=[^\s0-9]{0,64}[0-9])[^\s,;]{8,}+)")
 #: Each kind with its pattern and a quick test that every text with a match passes.
 KINDS = (("email", EMAIL, lambda t: F.contains(t, F.lit("@"))),
          ("ip", IP, lambda t: t.rlike(r"[0-9]\.[0-9]")),
          ("card", CARD, lambda t: t.rlike(r"[0-9](?:[\x20-]?[0-9]){15}")),
-         ("phone", PHONE, lambda t: F.contains(t, F.lit("+"))))
+         ("phone", PHONE, lambda t: F.contains(t, F.lit("+"))),
+         ("secret", SECRET, lambda t: t.rlike(SECRET)))
 TERM = "term"
 ORDER = [name for name, _, _ in KINDS] + [TERM]
+#: The kinds that are personal data by their form alone.
+PERSONAL = ORDER[:4]
 #: Words in a run by which copies of a text are known.
 RUN = 3
 
@@ -59,15 +67,16 @@ def entities(texts: DataFrame) -> DataFrame:
     digits = F.regexp_replace("hit", "[^0-9]", "")
     part = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     valid = {"email": F.lit(True), "ip": F.col("hit").rlike(rf"^{part}(?:\.{part}){{3}}$"),
-             "card": F.length(digits).between(16, 19) & F.call_function("luhn_check", digits), "phone": F.length(digits).between(8, 15)}
+             "card": F.length(digits).between(16, 19) & F.call_function("luhn_check", digits), "phone": F.length(digits).between(8, 15),
+             "secret": F.lit(True)}
     kind = F.col("kind")
     return rows.where(F.coalesce(*(F.when(kind == name, test) for name, test in valid.items())))
 
 
 def words(text: Column) -> Column:
-    """The words of four letters or more in lower case, without those of e-mail addresses."""
+    """The words in lower case, without those of e-mail addresses."""
     plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
-    return F.regexp_extract_all(F.lower(plain), F.lit(r"\p{L}{4,}+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(plain), F.lit(r"\p{L}++"), F.lit(0))
 
 
 def least_run(seed: int) -> Column:
@@ -116,7 +125,7 @@ def personal_spans(docs: DataFrame, threshold: float = 0.8, id_column: str = "do
     """The spans of personal data in each whole text and of the terms that reveal it.
 
     Returns ``doc_id, spans``, an array of ``kind, start, end`` by kind (email,
-    ip, card, phone, term) and start; positions count characters from 0 and
+    ip, card, phone, secret, term) and start; positions count characters from 0 and
     ``end`` is exclusive.  A null or empty text has no spans.  A null id counts
     as the smallest id, rows repeated with their id are one document, other
     columns are ignored, and an empty table gives an empty result.
@@ -159,6 +168,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     of = lambda name: F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
-    return found.select("doc_id", *map(of, ORDER[:4]),
-                        F.sha2(written(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
-                        written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(of, PERSONAL),
+                        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(PERSONAL))), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"), of("secret"), of(TERM),
+                        F.size("spans").cast("long").alias("n_spans"))

@@ -138,6 +138,23 @@ def test_terms_anywhere_in_a_few_documents_reveal_an_entity(spark):
     assert terms == [["Jorven"]] * 2 + [["Maldis"]] * 2 + [[]] * 204
 
 
+def test_credentials_and_short_names(spark):
+    # Keys, passwords, addresses and names made up for the test.
+    rng = random.Random(8)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+    some = lambda n: " ".join(rng.choices(common, k=n))
+    key, token = "AKIA" + "EXAMPLE7" * 2, "ghp_" + "a1B2" * 9
+    texts = [f"{some(9)} {key} {some(9)}", f"x {token}.", "my_password = abc123def; next", "API-KEY: 0123456789",
+             "-----BEGIN RSA PRIVATE KEY-----", f"{key}9", "password: unknown to us", "the secret: 12", "tokens=abcdef123456"]
+    texts += [f"{some(30)} Amy {some(30)} b.z@mail.example" for _ in range(3)] + [some(40) for _ in range(200)]
+    found = personal_data.personal_spans(frame(spark, texts)).collect()
+    got = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["spans"]] for r in found}
+    assert [got[i] for i in range(5)] == [[("secret", x)] for x in (
+        key, token, "password = abc123def", "API-KEY: 0123456789", "-----BEGIN RSA PRIVATE KEY-----")]
+    assert all(got[i] == [("email", "b.z@mail.example"), ("term", "Amy")] for i in range(9, 12))
+    assert not any(got[i] for i in (*range(5, 9), *range(12, 212)))
+
+
 @pytest.mark.parametrize("job", [
     personal_data.personal_spans,
     lambda d: language_id.identify(d, language_id.LanguageModel((), {}, {})),
