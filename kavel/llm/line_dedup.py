@@ -4,8 +4,8 @@ Texts are cut into chunks of a few lines where a rolling hash over the hashes of
 their lines says so, so a line added or lost moves the borders near it only.
 Chunks that stand earlier in the corpus, compared byte by byte, go whole.  A
 repeated passage seldom begins and ends at borders, and a short one may hold no
-whole chunk: what the chunks leave is compared by pairs of neighbouring lines in the
-same way.  A group of two lines or more stands earlier exactly when each of its
+whole chunk: of what the chunks leave, pairs of neighbouring lines are compared by
+128 bits of their SHA-256 digests.  A group of two lines or more stands earlier exactly when each of its
 pairs does, so no passage is too short, wherever it stands.
 """
 
@@ -23,9 +23,11 @@ def computed(**columns: Column) -> Column:
 
 
 def line_hashes(texts: DataFrame) -> DataFrame:
-    """``(id, lines)``, a hash of each line, of the texts with more than one."""
-    hashed = texts.select("id", computed(lines=F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(x))))
-    return hashed.where(F.size("lines") > 1)
+    """``(id, lines, pairs)`` of texts with more than one line: a hash of each line, a digest of each neighbouring pair."""
+    split = texts.where(F.contains("text", F.lit("\n"))).select("id", computed(lines=F.split("text", "\n", -1)))
+    digest = lambda i: F.substring(F.unhex(F.sha2(F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1)), 256)), 1, 16)
+    return split.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
+                        F.transform(F.sequence(F.lit(0), F.size("lines") - 2), digest).alias("pairs"))
 
 
 def line_chunks(hashed: DataFrame, mean_lines: int) -> DataFrame:
@@ -47,33 +49,40 @@ def line_chunks(hashed: DataFrame, mean_lines: int) -> DataFrame:
         "id", "at", "size", F.xxhash64(F.slice("lines", F.col("at") + 1, F.col("size"))).alias("hash"))
 
 
-def line_pairs(hashed: DataFrame, known: DataFrame) -> DataFrame:
-    """``(id, at, size, hash)`` of the pairs of neighbouring lines outside the ``known`` groups."""
-    pairs = F.sequence(F.lit(0), F.size("lines") - 2)
-    open_pairs = hashed.join(covered_pairs(known), "id", "left").select("id", "lines", F.explode(
-        F.when(F.col("covered").isNull(), pairs).otherwise(F.array_except(pairs, "covered"))).alias("at"))
-    return open_pairs.select("id", "at", F.lit(2).alias("size"), F.xxhash64(
-        F.get("lines", F.col("at")), F.get("lines", F.col("at") + 1)).alias("hash"))
-
-
 def covered_pairs(groups: DataFrame) -> DataFrame:
     """``(id, covered)``: the first lines of all pairs inside the groups, in order."""
     inside = F.sequence("at", F.col("at") + F.col("size") - 2)
     return groups.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(inside)))).alias("covered"))
 
 
-def later_copies(texts: DataFrame, groups: DataFrame, name: str) -> DataFrame:
-    """``(id, at, size)`` of the groups whose lines, byte for byte, are those of an earlier one."""
-    groups = stored(groups, name)
-    # Written out, so that the joins below shuffle both sides and Spark can split a hot group.
-    often = stored(groups.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), f"{name}_repeated")
-    places = groups.join(often, "hash").groupBy("id").agg(F.collect_set(F.struct("at", "size", "hash")).alias("places"))
+def later_chunks(texts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``(id, at, size)`` of the chunks whose lines, byte for byte, are those of an earlier one."""
+    chunks = stored(chunks, "line_chunks")
+    # Written out, so that the joins below shuffle both sides and Spark can split a hot chunk.
+    often = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated_hashes")
+    places = chunks.join(often, "hash").groupBy("id").agg(F.collect_set(F.struct("at", "size", "hash")).alias("places"))
     split = texts.join(places, "id").select("id", "places", computed(lines=F.split("text", "\n", -1)))
     found = stored(split.select("id", "lines", F.inline("places")).select("id", "at", "size", "hash", F.array_join(
-        F.slice("lines", F.col("at") + 1, F.col("size")), "\n").alias("lines")), f"{name}_found")
-    firsts = stored(found.groupBy("hash", "lines").agg(F.min(F.struct("id", "at")).alias("first")), f"{name}_first")
+        F.slice("lines", F.col("at") + 1, F.col("size")), "\n").alias("lines")), "repeated_chunks")
+    firsts = stored(found.groupBy("hash", "lines").agg(F.min(F.struct("id", "at")).alias("first")), "first_chunks")
     return stored(found.join(firsts, ["hash", "lines"]).where(F.struct("id", "at") != F.col("first")).select(
-        "id", "at", "size"), f"{name}_later")
+        "id", "at", "size"), "later_chunks")
+
+
+def later_pairs(hashed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``(id, at, size)`` of the pairs of neighbouring lines outside ``chunks`` that stand earlier too.
+
+    A later copy of a chunk holds the first copy of none of its pairs, so the
+    others can do without it.
+    """
+    places = F.sequence(F.lit(0), F.size("pairs") - 1)
+    left = hashed.select("id", "pairs").join(covered_pairs(chunks), "id", "left").select("id", "pairs", F.explode(
+        F.when(F.col("covered").isNull(), places).otherwise(F.array_except(places, "covered"))).alias("at"))
+    pairs = stored(left.select("id", "at", F.get("pairs", F.col("at")).alias("digest")), "line_pairs")
+    firsts = stored(pairs.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias(
+        "first")).where("n > 1").select("digest", "first"), "first_pairs")
+    return pairs.join(firsts, "digest").where(F.struct("id", "at") != F.col("first")).select(
+        "id", "at", F.lit(2).alias("size"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -93,9 +102,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     texts = keyed(docs, id_column, text_column)
     hashed = stored(line_hashes(texts), "line_hashes")
-    chunks = later_copies(texts, line_chunks(hashed, mean_lines), "line_chunks")
-    # A later copy of a chunk holds the first copy of none of its pairs, so the rest can do without it.
-    pairs = later_copies(texts, line_pairs(hashed, chunks), "line_pairs")
+    chunks = later_chunks(texts, line_chunks(hashed, mean_lines))
+    pairs = later_pairs(hashed, chunks)
     removed = covered_pairs(chunks.union(pairs)).withColumnRenamed("covered", "at")
     split = texts.join(removed, "id", "left").select("id", computed(
         lines=F.split("text", "\n", -1), at=F.coalesce("at", F.array().cast("array<int>"))))
