@@ -146,6 +146,19 @@ def test_long_chains_are_one_component(spark):
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 200: 100}
 
 
+def test_an_added_line_moves_only_near_chunk_borders(spark):
+    lines = [f"line {i}" for i in range(400)]
+    texts = frame(spark, [(0, "\n".join(lines)), (1, "\n".join(lines[:200] + ["added"] + lines[200:]))])
+    hashed = line_dedup.line_hashes(line_dedup.keyed(texts, "doc_id", "text"))
+    chunks = {0: {}, 1: {}}
+    for r in line_dedup.line_chunks(hashed, 4).collect():
+        chunks[r["id"]][r["at"]] = (r["size"], r["hash"])
+    for i, n in ((0, 400), (1, 401)):  # each pair of lines stands in one chunk
+        assert [at for at, (size, _) in sorted(chunks[i].items()) for at in range(at, at + size - 1)] == list(range(n - 1))
+    assert 50 < len(chunks[0]) < 200
+    assert len(set(chunks[0].values()) - set(chunks[1].values())) <= 3
+
+
 def test_repeated_line_groups_match_brute_force(spark):
     rng = random.Random(12)
     passages = [[f"passage {p} line {i}" for i in range(n)] for p, n in enumerate([1, 2, 2, 3, 4, 6, 120])]
